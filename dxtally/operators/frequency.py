@@ -48,14 +48,18 @@ def label_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _coded(df).groupBy(*by, "code", "label").agg(F.count("label").alias("label_n"))
 
 
-def code_frequency(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The unsorted frequency table ``(*by, code, n, label)`` in one scan.
+def frequency_from_label_counts(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Frequency table ``(*by, code, n, label)`` from per-(code, label) counts.
 
     Per-label counts are summed into per-code counts, which are joined back on
     the code. The per-code table has one row per code; adaptive execution
     broadcasts it when its measured size is small and otherwise falls back to
     a sort-merge join whose skewed partitions it splits.
     """
-    pairs = label_counts(df, by)
-    per_code = pairs.groupBy(*by, "code").agg(F.sum("label_n").alias("n"))
+    per_code = pairs.groupBy(*by, "code").agg(F.sum("label_n").cast("bigint").alias("n"))
     return pairs.join(per_code, [*by, "code"], "inner").select(*by, "code", "n", "label")
+
+
+def code_frequency(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The unsorted frequency table ``(*by, code, n, label)`` in one scan of ``df``."""
+    return frequency_from_label_counts(label_counts(df, by), by)

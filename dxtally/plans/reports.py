@@ -76,12 +76,17 @@ def category_report(
 ) -> DataFrame:
     """The ranked category report of each ``by`` group (see the module docstring).
 
-    ``encounters`` must already hold only valid rows. With
+    ``encounters`` must already hold only valid rows. With no ``by`` keys all
+    rows form one group. With
     ``with_position=False`` the ``pos`` column and its distributed sort are
     skipped, for consumers that need only the values.
     """
+    pooled = not by
+    if pooled:
+        encounters = encounters.withColumn("_pool", F.lit(0))
+        by = ("_pool",)
     report = shares_table(categorised_frequency(encounters, firsts, by), by, matched_only)
-    if not with_position:
-        return report
-    order = matched_order() if matched_only else report_order()
-    return rank_rows(report, order, by).select(*by, "pos", *REPORT_FIELDS)
+    if with_position:
+        order = matched_order() if matched_only else report_order()
+        report = rank_rows(report, order, by).select(*by, "pos", *REPORT_FIELDS)
+    return report.drop("_pool") if pooled else report
