@@ -27,7 +27,7 @@ from dxtally.plans.catalogue_jobs import catalogue_lookup_table
 from dxtally.plans.reports import shares_table
 from dxtally.profiles import SERVICES, ServiceProfile
 from dxtally.sources.tables import file_schema, normalise, table_location
-from dxtally.workspace import table_path
+from dxtally.workspace import run_path
 
 BY = ("service",)
 
@@ -119,8 +119,9 @@ def start_category_report(
 
 def streaming_code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the four extracts to completion and return the frequency table it keeps."""
-    output = table_path(spark, "streaming_code_frequency/table")
-    query = start_code_frequency(spark, data_dir, output, table_path(spark, "streaming_code_frequency/checkpoint"))
+    run = run_path(spark, "streaming_code_frequency")
+    output = f"{run}/table"
+    query = start_code_frequency(spark, data_dir, output, f"{run}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(output).select("service", "code", "label", "n")
 
@@ -128,9 +129,10 @@ def streaming_code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the four extracts to completion and return the category report it keeps."""
     lookup = catalogue_lookup_table(spark, data_dir)
-    output = table_path(spark, "streaming_category_report/table")
+    run = run_path(spark, "streaming_category_report")
+    output = f"{run}/table"
     query = start_category_report(
-        spark, data_dir, lookup, output, table_path(spark, "streaming_category_report/checkpoint")
+        spark, data_dir, lookup, output, f"{run}/checkpoint"
     )
     query.awaitTermination()
     return spark.read.parquet(output).select(

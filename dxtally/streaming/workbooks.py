@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dxtally.sources.workbooks import INGEST_SCHEMA, ship_decoder, ingest_partition
-from dxtally.workspace import table_path
+from dxtally.workspace import run_path
 
 INGEST_COLUMNS = ("source_file", "source_row", "service", "flag", "code", "label")
 
@@ -57,7 +57,8 @@ def start_ingest(listing: DataFrame, output: str, checkpoint: str, once: bool =
 
 def streaming_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored workbook listing to completion and return the ingested table."""
-    output = table_path(spark, "streaming_workbook_ingest/table")
-    query = start_ingest(listing_stream(spark, data_dir), output, table_path(spark, "streaming_workbook_ingest/checkpoint"))
+    run = run_path(spark, "streaming_workbook_ingest")
+    output = f"{run}/table"
+    query = start_ingest(listing_stream(spark, data_dir), output, f"{run}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(output).select(*INGEST_COLUMNS)

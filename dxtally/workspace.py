@@ -11,6 +11,7 @@ the executors.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +54,8 @@ def output_root(spark: SparkSession) -> str:
 def table_path(spark: SparkSession, name: str) -> str:
     """Path of the job table ``name`` for this application."""
     return f"{output_root(spark)}/{name}"
+
+
+def run_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of job ``name``, such as a one-shot stream's checkpoint."""
+    return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex}"
