@@ -224,9 +224,9 @@ def code_frequency(spark: SparkSession, data_dir: str, service: str = DEFAULT_SE
 
 
 def _report(spark: SparkSession, data_dir: str, service: str, matched_only: bool, regrouped: bool) -> DataFrame:
-    profile = service_profile(service)
+    encounters = valid_encounters(spark, data_dir, service_profile(service))
     lookup = catalogue_lookup_table(spark, data_dir, regrouped=regrouped)
-    return build_report(valid_encounters(spark, data_dir, profile), lookup, matched_only=matched_only, by=BY)
+    return build_report(encounters, lookup, matched_only=matched_only, by=BY)
 
 
 def category_report(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
