@@ -56,8 +56,13 @@ def frequency_from_label_counts(pairs: DataFrame, by: Sequence[str] = ()) -> Dat
     broadcasts it when its measured size is small and otherwise falls back to
     a sort-merge join whose skewed partitions it splits.
     """
-    per_code = pairs.groupBy(*by, "code").agg(F.sum("label_n").cast("bigint").alias("n"))
-    return pairs.join(per_code, [*by, "code"], "inner").select(*by, "code", "n", "label")
+    per_code = pairs.groupBy(*by, "code").agg(F.sum("label_n").cast("bigint").alias("code_n"))
+    joined = pairs.join(per_code, [*by, "code"], "inner")
+    # A code's count is never below one label's count, so this is code_n. It keeps
+    # label_n referenced, so both sides of the join share one scan and one shuffle
+    # of the label counts instead of a second pass over the encounters.
+    n = F.greatest(F.col("code_n"), F.col("label_n")).alias("n")
+    return joined.select(*by, "code", n, "label")
 
 
 def code_frequency(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dxtally.functions.shares import category_share_of_total, share_within_category
@@ -54,6 +54,40 @@ def attach_total(df: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFra
     return df.join(F.broadcast(totals), list(by), "inner")
 
 
+def report_totals(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Category and grand totals of each group from one small aggregate.
+
+    One row per group and category, the null category included:
+    ``sum_count`` (null for the null category) and the group's
+    ``total_count``. The grand total is a window over this table, which has
+    at most one row per catalogue category and group.
+    """
+    sums = df.groupBy(*by, "category").agg(F.sum("n").cast("bigint").alias("_category_sum"))
+    return sums.select(
+        *by,
+        "category",
+        F.when(F.col("category").isNotNull(), F.col("_category_sum")).alias("sum_count"),
+        F.sum("_category_sum").over(Window.partitionBy(*by)).cast("bigint").alias("total_count"),
+    )
+
+
+def attach_report_totals(df: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Put ``sum_count`` and ``total_count`` on every row in one broadcast join.
+
+    The category key is compared null-safe, so uncategorised rows find the
+    group's null-category row and get its grand total with a null
+    ``sum_count``.
+    """
+    t = totals.select(
+        *[F.col(b).alias(f"_t_{b}") for b in by],
+        F.col("category").alias("_t_category"),
+        "sum_count",
+        "total_count",
+    )
+    keys = [df[b] == t[f"_t_{b}"] for b in by] + [df["category"].eqNullSafe(t["_t_category"])]
+    return df.join(F.broadcast(t), keys, "inner").drop(*[f"_t_{b}" for b in by], "_t_category")
+
+
 def with_shares(df: DataFrame) -> DataFrame:
     """Add ``percentage_group`` (row in category) and ``group_percentage`` (category in total)."""
     return df.withColumns(

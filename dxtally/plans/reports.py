@@ -18,7 +18,7 @@ with every total, share and position computed within the ``by`` groups
 
 The plan aggregates before it joins: the encounters shrink to one row per
 (code, label) by partial aggregation, and only that table meets the
-catalogue, the category totals and the grand totals, all broadcast.
+catalogue and one small table of category and grand totals, both broadcast.
 """
 
 from __future__ import annotations
@@ -31,13 +31,7 @@ from pyspark.sql import functions as F
 from dxtally.operators.catalogue import catalogue_lookup
 from dxtally.operators.frequency import code_frequency
 from dxtally.operators.layout import matched_order, rank_rows, report_order
-from dxtally.operators.shares import (
-    attach_category_totals,
-    attach_total,
-    category_totals,
-    grand_totals,
-    with_shares,
-)
+from dxtally.operators.shares import attach_report_totals, report_totals, with_shares
 
 REPORT_FIELDS = (
     "code",
@@ -60,10 +54,8 @@ def categorised_frequency(encounters: DataFrame, firsts: DataFrame, by: Sequence
 def shares_table(categorised: DataFrame, by: Sequence[str], matched_only: bool = False) -> DataFrame:
     """Add category totals, grand totals and both shares to a categorised table."""
     rows = categorised.where(F.col("category").isNotNull()) if matched_only else categorised
-    totals = category_totals(rows, by)
-    with_sum = attach_category_totals(rows, totals, by)
-    with_total = attach_total(with_sum, grand_totals(rows, by), by)
-    return with_shares(with_total).select(*by, *REPORT_FIELDS)
+    with_totals = attach_report_totals(rows, report_totals(rows, by), by)
+    return with_shares(with_totals).select(*by, *REPORT_FIELDS)
 
 
 def category_report(
