@@ -219,3 +219,39 @@ def approx_top_codes(spark: SparkSession, data_dir: str, k: int = 10, tracked: i
     # At most k rows per service.
     ranked = rank_small(items, (F.col("est_n").desc(), F.col("code").asc()), BY, "rank")
     return ranked.where(F.col("rank") <= k).select("service", "rank", "code", "est_n")
+
+
+def repeated_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service: rows exported more than once (same record number) and what they add.
+
+    Rows sharing a record number are copies of one encounter. ``records`` is
+    the number of distinct record numbers, ``extra_rows`` the rows beyond the
+    first copy of each, and ``extra_counted`` how many of those extra rows the
+    reports count (valid, coded, with a non-null label), which is how much
+    copies inflate ``n``. Work is one aggregation per record number, then one
+    per service.
+    """
+    parts = []
+    for p in SERVICES:
+        raw = read_columns(spark, table_location(data_dir, p.table), [p.record_column, *p.columns], p.table)
+        counted = (
+            (quoted(p.flag_column) == F.lit(p.keep_value))
+            & quoted(p.code_column).isNotNull()
+            & quoted(p.label_column).isNotNull()
+        )
+        per_record = raw.groupBy(quoted(p.record_column).alias("record_id")).agg(
+            F.count(F.lit(1)).alias("copies"), F.count(F.when(counted, True)).alias("counted_copies")
+        )
+        parts.append(
+            per_record.agg(
+                F.count(F.lit(1)).alias("records"),
+                F.sum("copies").cast("bigint").alias("rows"),
+                F.count(F.when(F.col("copies") > 1, True)).alias("repeated_records"),
+                F.sum(F.col("copies") - 1).cast("bigint").alias("extra_rows"),
+                F.sum(F.greatest(F.col("counted_copies") - 1, F.lit(0))).cast("bigint").alias("extra_counted"),
+            ).select(F.lit(p.name).alias("service"), "*")
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.fillna(0, ["rows", "extra_rows", "extra_counted"])

@@ -82,6 +82,13 @@ def hospital_wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("pos", *REPORT_FIELDS)
 
 
+def hospital_wide_report_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matched-only report over the valid encounters of all services pooled together."""
+    pooled = all_valid_encounters(spark, data_dir).withColumn("service", F.lit("hospital"))
+    report = category_report(pooled, catalogue_lookup_table(spark, data_dir), matched_only=True, by=BY)
+    return report.select("pos", *REPORT_FIELDS)
+
+
 def all_services_run_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge spans of every service's full report, ``pos`` per service."""
     report = services_report(spark, data_dir)

@@ -86,6 +86,7 @@ FROM totals
 ALL_SERVICES_REPORT_SQL = _report(False)
 ALL_SERVICES_REPORT_MATCHED_SQL = _report(True)
 HOSPITAL_WIDE_REPORT_SQL = _report(False, pooled=True)
+HOSPITAL_WIDE_REPORT_MATCHED_SQL = _report(True, pooled=True)
 STREAMING_CATEGORY_REPORT_SQL = _report(False, position=False)
 
 ALL_SERVICES_CODE_FREQUENCY_SQL = FREQ_CTES + """
@@ -181,3 +182,16 @@ SELECT service, record_id, flag, code, label,
 FROM enc JOIN keep USING (service)
 WHERE flag IS NULL OR flag <> keep_value OR code IS NULL
 """
+
+REPEATED_EXPORT_AUDIT_SQL = ENCOUNTERS_CTE + """, per_record AS (
+  SELECT service, record_id, count(*) AS copies,
+         count(*) FILTER (WHERE flag = keep_value AND code IS NOT NULL AND label IS NOT NULL) AS counted_copies
+  FROM enc JOIN keep USING (service)
+  GROUP BY service, record_id
+)
+SELECT service, count(*) AS records, CAST(sum(copies) AS BIGINT) AS rows,
+       count(*) FILTER (WHERE copies > 1) AS repeated_records,
+       CAST(sum(copies - 1) AS BIGINT) AS extra_rows,
+       CAST(sum(greatest(counted_copies - 1, 0)) AS BIGINT) AS extra_counted
+FROM per_record GROUP BY service
+"""

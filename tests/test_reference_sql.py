@@ -64,6 +64,11 @@ CASES = {
     ),
     "report_sink": (hospital_jobs.report_sink, hospital_sql.ALL_SERVICES_REPORT_SQL),
     "hospital_wide_report": (hospital_jobs.hospital_wide_report, hospital_sql.HOSPITAL_WIDE_REPORT_SQL),
+    "hospital_wide_report_matched": (
+        hospital_jobs.hospital_wide_report_matched,
+        hospital_sql.HOSPITAL_WIDE_REPORT_MATCHED_SQL,
+    ),
+    "repeated_export_audit": (audit_jobs.repeated_export_audit, hospital_sql.REPEATED_EXPORT_AUDIT_SQL),
     "top_codes_per_service": (hospital_jobs.top_codes_per_service, hospital_sql.TOP_CODES_PER_SERVICE_SQL),
     "category_summary_all_services": (
         hospital_jobs.category_summary_all_services,
