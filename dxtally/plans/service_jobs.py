@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dxtally.functions.shares import category_share_of_total as category_share
+from dxtally.functions.shares import share_within_category as row_share
 from dxtally.operators.catalogue import catalogue_lookup as lookup_codes
 from dxtally.operators.frequency import attach_labels as attach_label_counts
-from dxtally.operators.frequency import count_by_code as code_counts
 from dxtally.operators.frequency import code_frequency as frequency_table
+from dxtally.operators.frequency import count_by_code as code_counts
 from dxtally.operators.frequency import distinct_code_labels as code_label_pairs
-from dxtally.operators.layout import (
-    blank_repeats as blank_repeated_values,
-)
+from dxtally.operators.layout import blank_repeats as blank_repeated_values
 from dxtally.operators.layout import (
     category_totals_order,
     count_order,
@@ -32,20 +32,17 @@ from dxtally.operators.layout import (
 from dxtally.operators.layout import run_spans as find_run_spans
 from dxtally.operators.prepare import keep_columns as keep_wanted_columns
 from dxtally.operators.prepare import valid_rows as keep_valid_rows
-from dxtally.operators.shares import (
-    attach_category_totals,
-    attach_total as attach_grand_total,
-    grand_total as total_of,
-    grand_totals,
-    join_category_totals as pair_with_category_totals,
-    with_shares,
-)
+from dxtally.operators.shares import attach_category_totals, grand_totals, with_shares
+from dxtally.operators.shares import attach_total as attach_grand_total
 from dxtally.operators.shares import category_totals as totals_per_category
+from dxtally.operators.shares import join_category_totals as pair_with_category_totals
 from dxtally.plans.catalogue_jobs import catalogue_lookup_table
-from dxtally.plans.reports import REPORT_FIELDS, category_report as build_report
+from dxtally.plans.reports import REPORT_FIELDS
+from dxtally.plans.reports import category_report as build_report
 from dxtally.profiles import EMERGENCY, service_profile
 from dxtally.sources.storage import read_service_results, write_service_results
 from dxtally.sources.tables import file_schema, read_extract, table_location, valid_encounters
+from dxtally.sources.tables import normalized_extract as resolve_extract
 from dxtally.workspace import table_path
 
 DEFAULT_SERVICE = EMERGENCY.name
@@ -76,9 +73,7 @@ def _stored(spark: SparkSession, df: DataFrame, name: str, service: str) -> Data
 
 def normalized_extract(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
     """Every row of the service's extract as ``service, flag, code, label``."""
-    from dxtally.sources.tables import normalized_extract as resolve
-
-    return resolve(spark, data_dir, service)
+    return resolve_extract(spark, data_dir, service)
 
 
 def keep_columns(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
@@ -160,21 +155,17 @@ def attach_total(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERV
 
 def share_within_category(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
     """Each row's percentage of its category total."""
-    from dxtally.functions.shares import share_within_category as share
-
     summed = _with_category_sums(_categorised(spark, data_dir, service))
-    return summed.select("code", "label", "category", "n", "sum_count", share("n", "sum_count").alias("percentage_group"))
+    return summed.select("code", "label", "category", "n", "sum_count", row_share("n", "sum_count").alias("percentage_group"))
 
 
 def category_share_of_total(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
     """Each category's percentage of the service's grand total (uncategorised rows in the total)."""
-    from dxtally.functions.shares import category_share_of_total as share
-
     cat = _categorised(spark, data_dir, service)
     totals = totals_per_category(cat, BY)
     out = attach_grand_total(totals, grand_totals(cat, BY), BY)
     return out.select(
-        "category", "sum_count", "total_count", share("sum_count", "total_count").alias("group_percentage")
+        "category", "sum_count", "total_count", category_share("sum_count", "total_count").alias("group_percentage")
     )
 
 
@@ -320,36 +311,3 @@ def stage_snapshots(
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
-
-
-__all__ = [
-    "attach_labels",
-    "attach_total",
-    "blank_repeats",
-    "catalogue_lookup",
-    "category_report",
-    "category_report_matched",
-    "category_share_of_total",
-    "category_totals",
-    "category_window_sum",
-    "code_frequency",
-    "count_by_code",
-    "distinct_code_labels",
-    "grand_total",
-    "join_category_totals",
-    "keep_columns",
-    "merged_layout_report",
-    "normalized_extract",
-    "order_by_category",
-    "order_by_count",
-    "order_by_total_and_count",
-    "order_category_totals",
-    "regrouped_category_report",
-    "regrouped_report_matched",
-    "run_spans",
-    "share_within_category",
-    "stage_snapshots",
-    "top_codes",
-    "total_of",
-    "valid_rows",
-]

@@ -54,7 +54,6 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _INT = re.compile(r"^[+-]?\d+$")
-_REF = re.compile(r"^([A-Za-z]+)")
 _BATCH_ROWS = 8192
 
 # (flag header, service, code header, label header) of each layout.
@@ -120,14 +119,23 @@ def _locate(zf: zipfile.ZipFile) -> tuple[str | None, str | None]:
     return _resolve(base, rels[first_id][1]), sst
 
 
+_DIGITS = "0123456789"
+_COLUMNS: dict[str, int] = {}
+
+
 def _column_index(ref: str | None) -> int | None:
-    m = _REF.match(ref or "")
-    if not m:
+    """0-based column of a cell reference such as ``AB12``; None without one."""
+    letters = (ref or "").rstrip(_DIGITS)
+    if not letters:
         return None
-    idx = 0
-    for ch in m.group(1).upper():
-        idx = idx * 26 + (ord(ch) - 64)
-    return idx - 1
+    idx = _COLUMNS.get(letters)
+    if idx is None:
+        idx = 0
+        for ch in letters.upper():
+            idx = idx * 26 + (ord(ch) - 64)
+        idx -= 1
+        _COLUMNS[letters] = idx
+    return idx
 
 
 def _number_text(raw: str) -> str:
@@ -168,6 +176,7 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str | None]]]:
     shared = _shared_strings(zf, sst)
     parent = None
     counter = 0
+    cell_tag, value_tag, inline_tag = f"{_MAIN}c", f"{_MAIN}v", f"{_MAIN}is"
     for event, el in iterparse(zf.open(sheet), events=("start", "end")):
         if event == "start":
             if el.tag == f"{_MAIN}sheetData":
@@ -178,17 +187,18 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str | None]]]:
         counter = int(el.get("r")) if el.get("r") else counter + 1
         cells: dict[int, str | None] = {}
         position = -1
-        for c in el.iter(f"{_MAIN}c"):
+        for c in el:
+            if c.tag != cell_tag:
+                continue
             idx = _column_index(c.get("r"))
             position = idx if idx is not None else position + 1
-            v = c.find(f"{_MAIN}v")
-            inline = c.find(f"{_MAIN}is")
-            cells[position] = cell_text(
-                c.get("t"),
-                v.text if v is not None else None,
-                _text_of(inline) if inline is not None else None,
-                shared,
-            )
+            value = inline = None
+            for part in c:
+                if part.tag == value_tag:
+                    value = part.text
+                elif part.tag == inline_tag:
+                    inline = _text_of(part)
+            cells[position] = cell_text(c.get("t"), value, inline, shared)
         yield counter, cells
         el.clear()
         if parent is not None:
