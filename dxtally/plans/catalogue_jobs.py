@@ -7,30 +7,57 @@ from pyspark.sql import functions as F
 
 from dxtally.operators.catalogue import clean_catalogue, first_per_code, lookup_table
 from dxtally.profiles import CATALOGUE
-from dxtally.sources.storage import load_catalogue, store_catalogue
-from dxtally.sources.tables import read_raw_catalogue
+from dxtally.sources.storage import load_catalogue, load_table, store_catalogue
+from dxtally.sources.tables import read_raw_catalogue, table_location
 from dxtally.workspace import table_path
 
 CLEAN_CATALOGUE = "clean_catalogue"
 REGROUPED_CATALOGUE = "clean_catalogue_regrouped"
 
 
-def prepared_catalogue(spark: SparkSession, data_dir: str, regrouped: bool = False) -> tuple[DataFrame, int]:
+# Saved clean catalogues of this process: (application, source, regrouped) ->
+# (source signature, saved path, row count), and which key last wrote a path.
+_SAVED: dict[tuple[str, str, bool], tuple[tuple[int, int], str, int]] = {}
+_WRITER: dict[str, tuple[str, str, bool]] = {}
+
+
+def _signature(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Modification time and total size of a stored table, from the file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (fs.getFileStatus(hadoop_path).getModificationTime(), fs.getContentSummary(hadoop_path).getLength())
+
+
+def prepared_catalogue(
+    spark: SparkSession, data_dir: str, regrouped: bool = False, reuse: bool = False
+) -> tuple[DataFrame, int]:
     """Build and save the clean catalogue, then read the saved table back.
 
     ``regrouped`` puts the suggested grouping in place of the category.
-    Returns the saved table and its row count (from Parquet footers).
+    With ``reuse``, a clean catalogue this application already saved from the
+    same, unchanged raw catalogue is read again instead of rebuilt. Returns the
+    saved table and its row count (from Parquet footers).
     """
+    source = table_location(data_dir, CATALOGUE.table)
+    key = (spark.sparkContext.applicationId, source, regrouped)
+    signature = _signature(spark, source)
+    saved = _SAVED.get(key)
+    if reuse and saved is not None and saved[0] == signature and _WRITER.get(saved[1]) == key:
+        return load_table(spark, saved[1]), saved[2]
     category = CATALOGUE.grouping if regrouped else CATALOGUE.category
     raw = read_raw_catalogue(spark, data_dir, [CATALOGUE.order, CATALOGUE.code, category, CATALOGUE.subcategory])
     path = table_path(spark, REGROUPED_CATALOGUE if regrouped else CLEAN_CATALOGUE)
     store_catalogue(clean_catalogue(raw, category), path)
-    return load_catalogue(spark, path)
+    clean, rows = load_catalogue(spark, path)
+    _SAVED[key] = (signature, path, rows)
+    _WRITER[path] = key
+    return clean, rows
 
 
 def catalogue_lookup_table(spark: SparkSession, data_dir: str, regrouped: bool = False) -> DataFrame:
     """First row per code of the saved clean catalogue, broadcast when its size allows."""
-    clean, rows = prepared_catalogue(spark, data_dir, regrouped)
+    clean, rows = prepared_catalogue(spark, data_dir, regrouped, reuse=True)
     return lookup_table(clean, rows)
 
 

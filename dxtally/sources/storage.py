@@ -1,10 +1,9 @@
 """Saved tables: the clean catalogue, per-service results and stage snapshots.
 
 Per-service results live in one table partitioned by ``service``. A run
-replaces only the partitions of the services it wrote (dynamic partition
-overwrite). A service whose new result is empty would keep its old rows
-under dynamic overwrite, so its own partition folder is overwritten
-statically with an empty result instead.
+replaces only the partitions of the services it wrote. A service whose new
+result is empty would keep its old rows under dynamic partition overwrite, so
+its own partition folder is overwritten statically instead.
 """
 
 from __future__ import annotations
@@ -55,16 +54,22 @@ def write_service_results(
 ) -> None:
     """Store per-service results, replacing only the partitions of ``services``.
 
-    ``df`` holds the new rows of exactly those services. Each requested
-    service's partition is first overwritten with an empty result, then the
-    rows are written with dynamic partition overwrite; a service without rows
-    in this run is left empty, and services not requested are untouched.
+    ``df`` holds the new rows of exactly those services. One service is
+    written straight into its own partition folder with a static overwrite,
+    which also clears it when the result is empty. Several services are
+    written with dynamic partition overwrite, after each requested service's
+    folder is cleared, so a service without rows in this run is left empty.
+    Services not requested are untouched.
     """
     spark = df.sparkSession
+    folders = {s: f"{path.rstrip('/')}/{partition_folder(spark, column, s)}" for s in services}
+    if len(folders) == 1:
+        ((service, folder),) = folders.items()
+        df.where(F.col(column) == F.lit(service)).drop(column).write.mode("overwrite").format(fmt).save(folder)
+        return
     empty = df.where(F.lit(False)).drop(column)
-    for service in services:
-        target = f"{path.rstrip('/')}/{partition_folder(spark, column, service)}"
-        empty.coalesce(1).write.mode("overwrite").format(fmt).save(target)
+    for folder in folders.values():
+        empty.coalesce(1).write.mode("overwrite").format(fmt).save(folder)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
