@@ -60,7 +60,7 @@ def workbook_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     service pool together.
     """
     listing = read_listing(spark, data_dir)
-    bad = [r["source_file"] for r in rejected_files(validate_workbooks(listing)).select("source_file").collect()]
+    bad = [r["source_file"] for r in rejected_files(validate_workbooks(listing, count_rows=False)).select("source_file").collect()]
     if bad:
         warnings.warn(f"workbooks left out (unknown layout or missing headers): {', '.join(bad)}", stacklevel=2)
         listing = listing.where(~F.col("path").isin(bad))

@@ -253,17 +253,23 @@ def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
         )
 
 
-def check_workbook(path: str, content: bytes) -> tuple:
-    """``(source_file, service, data_rows, missing_columns)`` of one workbook."""
+def check_workbook(path: str, content: bytes, count_rows: bool = True) -> tuple:
+    """``(source_file, service, data_rows, missing_columns)`` of one workbook.
+
+    Without ``count_rows`` parsing stops after the header and ``data_rows``
+    is null.
+    """
     header = None
     data_rows = 0
     for number, cells in sheet_rows(content):
         if number == 1:
             header = cells
+            if not count_rows:
+                break
         elif number > 1:
             data_rows += 1
     service, _, missing = _layout(header or {})
-    return (path, service, data_rows, missing)
+    return (path, service, data_rows if count_rows else None, missing)
 
 
 _INGEST_FIELDS = ("source_file", "source_row", "service", "flag", "code", "label")
@@ -309,13 +315,16 @@ def ingest_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield _to_batch(pending, _INGEST_ARROW)
 
 
-def _check_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = batch.column("path")
-        contents = batch.column("content")
-        rows = [check_workbook(paths[i].as_py(), contents[i].as_py()) for i in range(batch.num_rows)]
-        if rows:
-            yield _to_batch(rows, _VALIDATION_ARROW)
+def _checker(count_rows: bool):
+    def check_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = batch.column("path")
+            contents = batch.column("content")
+            rows = [check_workbook(paths[i].as_py(), contents[i].as_py(), count_rows) for i in range(batch.num_rows)]
+            if rows:
+                yield _to_batch(rows, _VALIDATION_ARROW)
+
+    return check_partition
 
 
 def ship_decoder() -> None:
@@ -340,10 +349,14 @@ def ingest_workbooks(listing: DataFrame) -> DataFrame:
     return spread_files(listing).mapInArrow(ingest_partition, INGEST_SCHEMA)
 
 
-def validate_workbooks(listing: DataFrame) -> DataFrame:
-    """One row per workbook: its service layout, data rows and missing needed headers."""
+def validate_workbooks(listing: DataFrame, count_rows: bool = True) -> DataFrame:
+    """One row per workbook: its service layout, data rows and missing needed headers.
+
+    ``count_rows=False`` reads only each first sheet's header row, which is
+    all a check of layouts needs.
+    """
     ship_decoder()
-    return spread_files(listing).mapInArrow(_check_partition, VALIDATION_SCHEMA)
+    return spread_files(listing).mapInArrow(_checker(count_rows), VALIDATION_SCHEMA)
 
 
 def rejected_files(validation: DataFrame) -> DataFrame:
