@@ -31,17 +31,20 @@ from dxtally.operators.layout import (
 )
 from dxtally.operators.layout import run_spans as find_run_spans
 from dxtally.operators.prepare import keep_columns as keep_wanted_columns
+from dxtally.operators.prepare import rename_columns
 from dxtally.operators.prepare import valid_rows as keep_valid_rows
 from dxtally.operators.shares import attach_category_totals, grand_totals, with_shares
 from dxtally.operators.shares import attach_total as attach_grand_total
 from dxtally.operators.shares import category_totals as totals_per_category
 from dxtally.operators.shares import join_category_totals as pair_with_category_totals
-from dxtally.plans.catalogue_jobs import catalogue_lookup_table
+from dxtally.plans.catalogue_jobs import CLEAN_CATALOGUE, catalogue_lookup_table, prepared_catalogue
 from dxtally.plans.reports import REPORT_FIELDS
 from dxtally.plans.reports import category_report as build_report
-from dxtally.profiles import EMERGENCY, service_profile
+from dxtally.profiles import EMERGENCY, REPORT_HEADERS, service_profile
 from dxtally.sources.storage import read_service_results, write_service_results
 from dxtally.sources.tables import file_schema, read_extract, table_location, valid_encounters
+from dxtally.sources.tables import CLEAN_CATALOGUE_NAME
+from dxtally.sources.tables import named_scan as scan_dataset
 from dxtally.sources.tables import normalized_extract as resolve_extract
 from dxtally.workspace import table_path
 
@@ -311,3 +314,20 @@ def stage_snapshots(
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def named_scan(spark: SparkSession, data_dir: str, name: str = DEFAULT_SERVICE) -> DataFrame:
+    """The whole table a dataset name stands for: a service extract or a catalogue."""
+    if name == CLEAN_CATALOGUE_NAME:
+        prepared_catalogue(spark, data_dir, reuse=True)
+        return scan_dataset(spark, data_dir, name, table_path(spark, CLEAN_CATALOGUE))
+    return scan_dataset(spark, data_dir, name)
+
+
+def report_with_workbook_headers(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
+    """The category report under the headers of the original workbook report.
+
+    ``code`` becomes ``Codigo_Diagnostico``, ``n`` ``Count``, ``label``
+    ``Diagnostico`` and so on; ``pos`` keeps its name so the order survives.
+    """
+    return rename_columns(category_report(spark, data_dir, service), REPORT_HEADERS)

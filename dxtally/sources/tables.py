@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 
 from dxtally.functions.columns import quoted
 from dxtally.operators.prepare import require_columns, valid_rows
-from dxtally.profiles import CATALOGUE, SERVICES, ServiceProfile, service_profile
+from dxtally.profiles import CATALOGUE, SERVICE_NAMES, SERVICES, ServiceProfile, service_profile
 
 ENCOUNTER_COLUMNS = ("service", "flag", "code", "label")
+SERVICE_NAMES_SET = frozenset(SERVICE_NAMES)
 
 
 def table_location(data_dir: str, table: str) -> str:
@@ -114,3 +115,25 @@ def read_raw_catalogue(spark: SparkSession, data_dir: str, columns: Sequence[str
     path = table_location(data_dir, CATALOGUE.table)
     wanted = list(columns) if columns is not None else list(CATALOGUE_COLUMNS)
     return read_columns(spark, path, wanted, CATALOGUE.table)
+
+
+CLEAN_CATALOGUE_NAME = "clean_catalogue"
+
+
+def named_scan(spark: SparkSession, data_dir: str, name: str, clean_catalogue_path: str | None = None) -> DataFrame:
+    """Resolve a dataset name to its table and read it whole.
+
+    Names: the four service names (their stored extracts), ``diagnosis_catalogue``
+    (the raw catalogue) and ``clean_catalogue`` (the saved clean catalogue at
+    ``clean_catalogue_path``). Any other name raises ``ValueError`` before a read.
+    """
+    if name in SERVICE_NAMES_SET:
+        return spark.read.parquet(table_location(data_dir, service_profile(name).table))
+    if name == CATALOGUE.table:
+        return spark.read.parquet(table_location(data_dir, CATALOGUE.table))
+    if name == CLEAN_CATALOGUE_NAME:
+        if clean_catalogue_path is None:
+            raise ValueError("the clean catalogue needs the path it was saved to")
+        return spark.read.parquet(clean_catalogue_path)
+    known = ", ".join([*sorted(SERVICE_NAMES_SET), CATALOGUE.table, CLEAN_CATALOGUE_NAME])
+    raise ValueError(f"unknown dataset {name!r}; expected one of {known}")

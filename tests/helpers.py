@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     return v
 
 
 def normalised(rows) -> list[tuple]:
-    """Rows as sortable tuples, floats rounded to nine places, NaN as null."""
+    """Rows as sortable tuples: floats rounded to nine places, NaN as null, times in naive UTC."""
     out = [tuple(_norm(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))

@@ -85,3 +85,19 @@ def test_valid_rows_is_exact(spark):
 
     assert [r.f for r in valid_rows(df, "f", "Urgencias").collect()] == ["Urgencias"]
     assert valid_rows(df, "f", "Urgencias").where(F.col("f").isNull()).count() == 0
+
+
+def test_named_scan_resolves_every_dataset(spark, sf001):
+    assert service_jobs.named_scan(spark, sf001, "Cirugia").columns[0] == "nro_cirugia"
+    assert "cod_4" in service_jobs.named_scan(spark, sf001, "diagnosis_catalogue").columns
+    assert service_jobs.named_scan(spark, sf001, "clean_catalogue").columns == ["source_row", "code", "category", "subcategory"]
+    with pytest.raises(ValueError, match="unknown dataset"):
+        service_jobs.named_scan(spark, sf001, "Pediatria")
+
+
+def test_report_under_workbook_headers(spark, sf001):
+    cols = service_jobs.report_with_workbook_headers(spark, sf001).columns
+    assert cols == [
+        "pos", "Codigo_Diagnostico", "Count", "Diagnostico", "CATEGORÍA", "SUBCATEGORÍA",
+        "SUM_COUNT", "PERCENTAGE_GROUP", "TOTAL_COUNT", "GROUP_PERCENTAGE",
+    ]
