@@ -30,6 +30,11 @@ from dxtally.sources.tables import file_schema, normalise, table_location
 from dxtally.workspace import run_path
 
 BY = ("service",)
+FREQUENCY_SCHEMA = "service string, code string, label string, n bigint"
+REPORT_SCHEMA = (
+    "service string, code string, n bigint, label string, category string, subcategory string, "
+    "sum_count bigint, percentage_group double, total_count bigint, group_percentage double"
+)
 
 
 def extract_stream(
@@ -123,7 +128,7 @@ def streaming_code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     output = f"{run}/table"
     query = start_code_frequency(spark, data_dir, output, f"{run}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(output).select("service", "code", "label", "n")
+    return spark.read.schema(FREQUENCY_SCHEMA).parquet(output)
 
 
 def streaming_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +140,4 @@ def streaming_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, lookup, output, f"{run}/checkpoint"
     )
     query.awaitTermination()
-    return spark.read.parquet(output).select(
-        "service", "code", "n", "label", "category", "subcategory",
-        "sum_count", "percentage_group", "total_count", "group_percentage",
-    )
+    return spark.read.schema(REPORT_SCHEMA).parquet(output)

@@ -101,3 +101,23 @@ def test_report_under_workbook_headers(spark, sf001):
         "pos", "Codigo_Diagnostico", "Count", "Diagnostico", "CATEGORÍA", "SUBCATEGORÍA",
         "SUM_COUNT", "PERCENTAGE_GROUP", "TOTAL_COUNT", "GROUP_PERCENTAGE",
     ]
+
+
+def test_empty_service_gives_empty_stored_report(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="dxtally-empty-")
+    for name in os.listdir(sf001):
+        if name.endswith(".parquet") and name != "emergency_extract.parquet":
+            os.symlink(os.path.join(sf001, name), os.path.join(folder, name))
+    # Made-up emergency rows whose flags never pass.
+    spark.read.parquet(os.path.join(sf001, "emergency_extract.parquet")).withColumn(
+        "clase_de_consulta", F.lit("urgencias")
+    ).write.parquet(os.path.join(folder, "emergency_extract.parquet"))
+    report = service_jobs.category_report(spark, folder)
+    assert report.count() == 0
+    assert report.columns == [
+        "pos", "code", "n", "label", "category", "subcategory",
+        "sum_count", "percentage_group", "total_count", "group_percentage",
+    ]
+    every = hospital_jobs.all_services_report(spark, folder)
+    assert every.where(F.col("service") == "Urgencias").count() == 0
+    assert every.where(F.col("service") == "Cirugia").count() > 0
