@@ -72,6 +72,12 @@ def encounter_streams(
     return out
 
 
+def _read_result(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """A result table read back by its declared schema (empty when no rows were written)."""
+    declared = T.StructType.fromDDL(schema)
+    return spark.read.schema(declared).parquet(output).select(*declared.fieldNames())
+
+
 def _run(
     counts: DataFrame, refresh: Callable[[DataFrame, int], None], checkpoint: str, once: bool
 ) -> StreamingQuery:
@@ -128,7 +134,7 @@ def streaming_code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     output = f"{run}/table"
     query = start_code_frequency(spark, data_dir, output, f"{run}/checkpoint")
     query.awaitTermination()
-    return spark.read.schema(FREQUENCY_SCHEMA).parquet(output)
+    return _read_result(spark, output, FREQUENCY_SCHEMA)
 
 
 def streaming_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,4 +146,4 @@ def streaming_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, lookup, output, f"{run}/checkpoint"
     )
     query.awaitTermination()
-    return spark.read.schema(REPORT_SCHEMA).parquet(output)
+    return _read_result(spark, output, REPORT_SCHEMA)
