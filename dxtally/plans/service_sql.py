@@ -93,7 +93,10 @@ FROM cat
 
 # The default service of the one-service jobs is the emergency extract.
 VALID_ROWS_SQL = valid_sql(EMERGENCY)
-NAMED_SCAN_SQL = "SELECT * FROM emergency_extract"
+NAMED_SCAN_SQL = (
+    "SELECT nro_atencion, CAST(fecha_atencion AS TIMESTAMP) AS fecha_atencion, historia_clinica, "
+    "clase_de_consulta, triage, cod_diag_princl, diag_princ, destino FROM emergency_extract"
+)
 KEEP_COLUMNS_SQL = "SELECT clase_de_consulta, cod_diag_princl, diag_princ FROM emergency_extract"
 COUNT_BY_CODE_SQL = frequency_ctes(EMERGENCY) + "\nSELECT code, n FROM counts\n"
 DISTINCT_CODE_LABELS_SQL = frequency_ctes(EMERGENCY) + "\nSELECT code, label FROM pairs\n"
