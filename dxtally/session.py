@@ -6,8 +6,10 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins from measured
 # sizes (broadcast when small, split skewed partitions otherwise) and
-# coalesces small shuffle partitions; UTC keeps timestamps stable.
+# coalesces small shuffle partitions; UTC keeps timestamps stable; checkpoint
+# files of sorted reports are removed once nothing refers to them.
 DEFAULT_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
