@@ -325,7 +325,7 @@ def named_scan(spark: SparkSession, data_dir: str, name: str = DEFAULT_SERVICE)
 
 
 def report_with_workbook_headers(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
-    """The category report under the headers of the original workbook report.
+    """The category report under the headers of the workbook report layout.
 
     ``code`` becomes ``Codigo_Diagnostico``, ``n`` ``Count``, ``label``
     ``Diagnostico`` and so on; ``pos`` keeps its name so the order survives.

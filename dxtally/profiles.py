@@ -100,8 +100,8 @@ class CatalogueLayout:
 
 CATALOGUE = CatalogueLayout()
 
-# Engine column of each report column, and the header the original workbook
-# report used for it, in report order.
+# Engine column of each report column, and its header in the workbook
+# report layout, in report order.
 REPORT_HEADERS: dict[str, str] = {
     "code": "Codigo_Diagnostico",
     "n": "Count",

@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 
 from dxtally.profiles import SERVICES
 
-# Cell texts read as null: the default missing-value markers of the
-# spreadsheet reader the original reports used.
+# Cell texts read as null: pandas' default missing-value markers, which the
+# workbook reports have always treated as empty.
 NULL_TOKENS = frozenset(
     [
         "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
