@@ -254,3 +254,25 @@ def repeated_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.fillna(0, ["rows", "extra_rows", "extra_counted"])
+
+
+def code_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service, codes written in several spellings that differ only by case, a dot or spaces.
+
+    The reports keep every spelling apart (``J069``, ``j069``, ``J06.9`` and
+    ``J069 `` are four codes). This groups valid coded rows by the spelling
+    upper-cased with dots and surrounding spaces removed, and lists the groups
+    with two or more spellings: how many spellings, valid rows and non-null
+    labels they hold together.
+    """
+    valid = all_valid_encounters(spark, data_dir).where(F.col("code").isNotNull())
+    per_spelling = valid.groupBy("service", "code").agg(
+        F.count(F.lit(1)).alias("valid_rows"), F.count("label").alias("n")
+    )
+    key = F.upper(F.trim(F.regexp_replace("code", r"\.", ""))).alias("normalised_code")
+    grouped = per_spelling.groupBy("service", key).agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("valid_rows").cast("bigint").alias("valid_rows"),
+        F.sum("n").cast("bigint").alias("n"),
+    )
+    return grouped.where(F.col("spellings") >= 2).select("service", "normalised_code", "spellings", "valid_rows", "n")

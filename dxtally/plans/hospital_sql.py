@@ -195,3 +195,14 @@ SELECT service, count(*) AS records, CAST(sum(copies) AS BIGINT) AS rows,
        CAST(sum(greatest(counted_copies - 1, 0)) AS BIGINT) AS extra_counted
 FROM per_record GROUP BY service
 """
+
+CODE_SPELLING_VARIANTS_SQL = ENCOUNTERS_CTE + """, per_spelling AS (
+  SELECT service, code, count(*) AS valid_rows, count(label) AS n
+  FROM valid WHERE code IS NOT NULL GROUP BY service, code
+)
+SELECT service, upper(trim(replace(code, '.', ''), ' ')) AS normalised_code, count(*) AS spellings,
+       CAST(sum(valid_rows) AS BIGINT) AS valid_rows, CAST(sum(n) AS BIGINT) AS n
+FROM per_spelling
+GROUP BY service, upper(trim(replace(code, '.', ''), ' '))
+HAVING count(*) >= 2
+"""
