@@ -19,9 +19,11 @@ from dxtally.operators.layout import category_totals_order, count_order, rank_ro
 from dxtally.operators.layout import run_spans as find_run_spans
 from dxtally.plans.catalogue_jobs import catalogue_lookup_table
 from dxtally.plans.reports import REPORT_FIELDS, categorised_frequency, category_report
-from dxtally.profiles import SERVICE_NAMES, service_profile
+from dxtally.functions.columns import quoted
+from dxtally.operators.catalogue import catalogue_lookup
+from dxtally.profiles import SERVICE_NAMES, SERVICES, service_profile
 from dxtally.sources.storage import read_service_results, write_service_results
-from dxtally.sources.tables import all_valid_encounters, valid_encounters
+from dxtally.sources.tables import all_valid_encounters, read_columns, table_location, valid_encounters
 from dxtally.workspace import table_path
 
 BY = ("service",)
@@ -133,3 +135,37 @@ def report_sink(spark: SparkSession, data_dir: str, runs: Sequence[str] | None =
         report = category_report(valid_encounters(spark, data_dir, service_profile(name)), lookup, by=BY)
         write_service_results(report, path, [name])
     return read_service_results(spark, path).select("service", "pos", *REPORT_FIELDS)
+
+
+def category_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service, encounter month and category: how many valid encounters count.
+
+    ``counted`` is the number of valid rows with a code and a non-null label,
+    each counted once (no per-label repetition), so monthly figures add up to
+    the encounters a service counted. The month is the first day of the
+    encounter date's month in the session time zone; late rows fall in the
+    month of their own date. The category comes from the code's first
+    catalogue row; a null category is its own group. Aggregation comes first,
+    one row per (service, month, code), before the broadcast catalogue lookup.
+    """
+    parts = []
+    for p in SERVICES:
+        raw = read_columns(
+            spark, table_location(data_dir, p.table), [p.date_column, *p.columns], p.table
+        ).where(quoted(p.flag_column) == F.lit(p.keep_value))
+        parts.append(
+            raw.where(quoted(p.code_column).isNotNull()).select(
+                F.lit(p.name).alias("service"),
+                F.trunc(F.to_date(quoted(p.date_column)), "month").alias("month"),
+                quoted(p.code_column).cast("string").alias("code"),
+                quoted(p.label_column).cast("string").alias("label"),
+            )
+        )
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    per_code = rows.groupBy("service", "month", "code").agg(F.count("label").alias("counted"))
+    categorised = catalogue_lookup(per_code, catalogue_lookup_table(spark, data_dir))
+    return categorised.groupBy("service", "month", "category").agg(
+        F.sum("counted").cast("bigint").alias("counted")
+    )

@@ -206,3 +206,18 @@ FROM per_spelling
 GROUP BY service, upper(trim(replace(code, '.', ''), ' '))
 HAVING count(*) >= 2
 """
+
+CATEGORY_TREND_BY_MONTH_SQL = "WITH dated AS (\n" + "\n  UNION ALL\n".join(
+    f"  SELECT {_lit(p.name)} AS service, CAST(date_trunc('month', timezone('UTC', {_q(p.date_column)})) AS DATE) AS month, "
+    f"{_q(p.code_column)} AS code, {_q(p.label_column)} AS label FROM {p.table} "
+    f"WHERE {_q(p.flag_column)} = {_lit(p.keep_value)} AND {_q(p.code_column)} IS NOT NULL"
+    for p in SERVICES
+) + """
+), firsts AS (
+  SELECT cod_4 AS code, categoria AS category FROM diagnosis_catalogue
+  QUALIFY row_number() OVER (PARTITION BY cod_4 ORDER BY source_row) = 1
+)
+SELECT service, month, category, CAST(count(label) AS BIGINT) AS counted
+FROM dated LEFT JOIN firsts USING (code)
+GROUP BY service, month, category
+"""

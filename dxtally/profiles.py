@@ -26,6 +26,7 @@ class ServiceProfile:
     flag_header: str
     code_header: str
     label_header: str
+    date_column: str = ""
 
     @property
     def columns(self) -> tuple[str, str, str]:
@@ -39,31 +40,36 @@ class ServiceProfile:
 
 
 # The four services: name, stored table, record number column, flag, code and
-# label columns, keep value, then the exported workbook headers of flag, code
-# and label. Strings are exact, accents, dots and case included.
+# label columns, keep value, the exported workbook headers of flag, code and
+# label, and the encounter date column. Strings are exact, accents, dots and
+# case included.
 SURGERY = ServiceProfile(
     "Cirugia", "surgery_extract", "nro_cirugia",
     "validar_repetidos", "codigo_dx_principal", "diagnostico_principal",
     "NO REPETIDO",
     "VALIDAR REPETIDOS", "Codigo DX Principal", "Diagnostico Principal",
+    "fecha_cirugia",
 )
 OUTPATIENT = ServiceProfile(
     "Consulta externa", "outpatient_extract", "nro_atencion",
     "validacion_junta_directiva_y_produccion_ambulatorio", "cod_diag_princl", "diag_princ",
     "TENER EN CUENTA J. DIRECTIVA",
     "VALIDACIÓN JUNTA DIRECTIVA Y PRODUCCIÓN AMBULATORIO", "Cod Diag Princl", "Diag.Princ",
+    "fecha_atencion",
 )
 INPATIENT = ServiceProfile(
     "Internacion", "inpatient_extract", "nro_ingreso",
     "validacion_internacion", "codigo_diagnostico_alta", "texto_diagnostico_alta",
     "INTERNACION",
     "VALIDACION INTERNACION", "Código diagnóstico alta", "Texto diagnóstico alta",
+    "fecha_ingreso",
 )
 EMERGENCY = ServiceProfile(
     "Urgencias", "emergency_extract", "nro_atencion",
     "clase_de_consulta", "cod_diag_princl", "diag_princ",
     "Urgencias",
     "Clase de consulta", "Cod Diag Princl", "Diag.Princ",
+    "fecha_atencion",
 )
 
 SERVICES: tuple[ServiceProfile, ...] = (SURGERY, OUTPATIENT, INPATIENT, EMERGENCY)

@@ -69,6 +69,7 @@ CASES = {
         hospital_sql.HOSPITAL_WIDE_REPORT_MATCHED_SQL,
     ),
     "repeated_export_audit": (audit_jobs.repeated_export_audit, hospital_sql.REPEATED_EXPORT_AUDIT_SQL),
+    "category_trend_by_month": (hospital_jobs.category_trend_by_month, hospital_sql.CATEGORY_TREND_BY_MONTH_SQL),
     "code_spelling_variants": (audit_jobs.code_spelling_variants, hospital_sql.CODE_SPELLING_VARIANTS_SQL),
     "top_codes_per_service": (hospital_jobs.top_codes_per_service, hospital_sql.TOP_CODES_PER_SERVICE_SQL),
     "category_summary_all_services": (
