@@ -71,7 +71,8 @@ def rank_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), po
     )
     before = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn(_OFFSET, F.coalesce(F.sum(_ROWS).over(before), F.lit(0))).drop(_ROWS)
-    # One row per (partition, group): bounded by the partition count times the groups.
+    # One row per (partition, group) present. Rows are sorted by group first, so
+    # each partition holds a contiguous run of groups: at most partitions + groups rows.
     ranked = numbered.join(F.broadcast(blocks), [_PART, *by], "inner")
     position = (F.col(_SEQ) - F.col(_FIRST) + F.col(_OFFSET) + F.lit(1)).cast("int")
     return ranked.withColumn(pos, position).drop(_PART, _SEQ, _FIRST, _OFFSET)

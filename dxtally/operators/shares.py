@@ -71,12 +71,13 @@ def report_totals(df: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def attach_report_totals(df: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Put ``sum_count`` and ``total_count`` on every row in one broadcast join.
+def attach_report_totals(df: DataFrame, totals: DataFrame, by: Sequence[str], broadcast: bool = True) -> DataFrame:
+    """Put ``sum_count`` and ``total_count`` on every row in one join.
 
     The category key is compared null-safe, so uncategorised rows find the
     group's null-category row and get its grand total with a null
-    ``sum_count``.
+    ``sum_count``. With ``broadcast`` (for few groups, where the totals table
+    is bounded by catalogue categories times groups) the totals are broadcast.
     """
     t = totals.select(
         *[F.col(b).alias(f"_t_{b}") for b in by],
@@ -85,7 +86,7 @@ def attach_report_totals(df: DataFrame, totals: DataFrame, by: Sequence[str]) ->
         "total_count",
     )
     keys = [df[b] == t[f"_t_{b}"] for b in by] + [df["category"].eqNullSafe(t["_t_category"])]
-    return df.join(F.broadcast(t), keys, "inner").drop(*[f"_t_{b}" for b in by], "_t_category")
+    return df.join(F.broadcast(t) if broadcast else t, keys, "inner").drop(*[f"_t_{b}" for b in by], "_t_category")
 
 
 def with_shares(df: DataFrame) -> DataFrame:

@@ -51,10 +51,17 @@ def categorised_frequency(encounters: DataFrame, firsts: DataFrame, by: Sequence
     return catalogue_lookup(code_frequency(encounters, by), firsts)
 
 
-def shares_table(categorised: DataFrame, by: Sequence[str], matched_only: bool = False) -> DataFrame:
-    """Add category totals, grand totals and both shares to a categorised table."""
+def shares_table(
+    categorised: DataFrame, by: Sequence[str], matched_only: bool = False, few_groups: bool = True
+) -> DataFrame:
+    """Add category totals, grand totals and both shares to a categorised table.
+
+    ``few_groups`` says the ``by`` groups are few (such as services), which
+    bounds the totals table by catalogue categories times groups and lets it
+    be broadcast; otherwise the join strategy is left to the adaptive planner.
+    """
     rows = categorised.where(F.col("category").isNotNull()) if matched_only else categorised
-    with_totals = attach_report_totals(rows, report_totals(rows, by), by)
+    with_totals = attach_report_totals(rows, report_totals(rows, by), by, broadcast=few_groups)
     return with_shares(with_totals).select(*by, *REPORT_FIELDS)
 
 
@@ -65,19 +72,21 @@ def category_report(
     matched_only: bool = False,
     by: Sequence[str] = ("service",),
     with_position: bool = True,
+    few_groups: bool = True,
 ) -> DataFrame:
     """The ranked category report of each ``by`` group (see the module docstring).
 
     ``encounters`` must already hold only valid rows. With no ``by`` keys all
     rows form one group. With
     ``with_position=False`` the ``pos`` column and its distributed sort are
-    skipped, for consumers that need only the values.
+    skipped, for consumers that need only the values. ``few_groups=False``
+    is for ``by`` keys with many values (see ``shares_table``).
     """
     pooled = not by
     if pooled:
         encounters = encounters.withColumn("_pool", F.lit(0))
         by = ("_pool",)
-    report = shares_table(categorised_frequency(encounters, firsts, by), by, matched_only)
+    report = shares_table(categorised_frequency(encounters, firsts, by), by, matched_only, few_groups)
     if with_position:
         order = matched_order() if matched_only else report_order()
         report = rank_rows(report, order, by).select(*by, "pos", *REPORT_FIELDS)

@@ -56,14 +56,22 @@ def workbook_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-service category reports from the workbooks, stored partitioned by service.
 
     Workbooks with an unknown layout or missing code or label headers are
-    named in a warning and left out before reporting. Rows of all files of a
-    service pool together.
+    left out before reporting: they are stored in a ``rejected_workbooks``
+    table and named in a warning. Rows of all files of a service pool
+    together.
     """
     listing = read_listing(spark, data_dir)
-    bad = [r["source_file"] for r in rejected_files(validate_workbooks(listing, count_rows=False)).select("source_file").collect()]
-    if bad:
-        warnings.warn(f"workbooks left out (unknown layout or missing headers): {', '.join(bad)}", stacklevel=2)
-        listing = listing.where(~F.col("path").isin(bad))
+    rejected_path = table_path(spark, "rejected_workbooks")
+    save_table(rejected_files(validate_workbooks(listing, count_rows=False)), rejected_path)
+    rejected = load_table(spark, rejected_path)
+    count = rejected.count()
+    if count:
+        names = ", ".join(r.source_file for r in rejected.select("source_file").limit(20).collect())
+        warnings.warn(
+            f"{count} workbook(s) left out (unknown layout or missing headers), listed in {rejected_path}: {names}",
+            stacklevel=2,
+        )
+        listing = listing.join(rejected.select(F.col("source_file").alias("path")), "path", "left_anti")
     rows = ingested_table(spark, listing)
     valid = rows.where(F.col("flag") == keep_value_of(F.col("service")))
     report = category_report(valid, catalogue_lookup_table(spark, data_dir), by=("service",))

@@ -15,6 +15,7 @@ from dxtally.plans.reports import category_report
 from dxtally.operators.catalogue import first_per_code
 from dxtally.functions.services import keep_value_of
 from dxtally.sources.workbooks import NULL_TOKENS, ingest_workbooks, validate_workbooks
+from dxtally.plans import workbook_jobs
 from dxtally.plans.workbook_jobs import read_landing_folder
 
 from xlsx_builder import build_xlsx
@@ -115,3 +116,13 @@ def test_workbook_report_equals_parquet_report(spark, files):
     assert report[("Urgencias", "J069", "IRA")].category == "Resp"
     assert report[("Cirugia", "A090", "Diarrea")].total_count == 1
     assert ("Urgencias", "123", " con espacio ") not in report
+
+
+def test_workbook_report_leaves_out_rejected_files(spark, files, sf001):
+    folder = tempfile.mkdtemp(prefix="dxtally-wb-report-")
+    _listing(spark, files).write.parquet(os.path.join(folder, "extract_workbooks.parquet"))
+    os.symlink(os.path.join(sf001, "diagnosis_catalogue.parquet"), os.path.join(folder, "diagnosis_catalogue.parquet"))
+    with pytest.warns(UserWarning, match="2 workbook"):
+        report = workbook_jobs.workbook_category_report(spark, folder).collect()
+    assert {r.service for r in report} == {"Urgencias", "Cirugia"}
+    assert sorted((r.code, r.label) for r in report if r.service == "Urgencias") == [("J069", "IRA"), ("J189", "Neumonía")]
