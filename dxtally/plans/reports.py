@@ -77,10 +77,10 @@ def category_report(
     """The ranked category report of each ``by`` group (see the module docstring).
 
     ``encounters`` must already hold only valid rows. With no ``by`` keys all
-    rows form one group. With
-    ``with_position=False`` the ``pos`` column and its distributed sort are
-    skipped, for consumers that need only the values. ``few_groups=False``
-    is for ``by`` keys with many values (see ``shares_table``).
+    rows form one group. With ``with_position=False`` the ``pos`` column and
+    its distributed sort are skipped, for consumers that need only the
+    values. ``few_groups=False`` is for ``by`` keys with many values (see
+    ``shares_table``).
     """
     pooled = not by
     if pooled:
