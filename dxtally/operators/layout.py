@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from dxtally.workspace import checkpoint_dir
 
 # Sort keys of the reports. Text compares by code point and nulls go last.
+
+
 def count_order() -> tuple[Column, ...]:
     """Most frequent first, then code, then label."""
     return (
@@ -53,10 +55,10 @@ def rank_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), po
     """Add ``pos``: the 1-based rank of each row by ``order`` within its ``by`` group.
 
     ``order`` must be a total order (ties broken down to unique keys) so the
-    numbering is deterministic, and the ``by`` keys must not be null. The sorted, locally numbered rows are
-    checkpointed to the session's reliable checkpoint folder, so both the
-    count table and the final join read the same materialised partitions,
-    also after a lost executor.
+    numbering is deterministic, and the ``by`` keys must not be null. The
+    sorted, locally numbered rows are checkpointed to the session's reliable
+    checkpoint folder, so both the count table and the final join read the
+    same materialised partitions, also after a lost executor.
     """
     checkpoint_dir(df.sparkSession)
     keys = [F.col(b).asc_nulls_last() for b in by] + list(order)
