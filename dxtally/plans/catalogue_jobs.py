@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dxtally.operators.catalogue import clean_catalogue, first_per_code, lookup_table
+from dxtally.operators.catalogue import BROADCAST_ROW_LIMIT, clean_catalogue, first_per_code
 from dxtally.profiles import CATALOGUE
-from dxtally.sources.storage import load_catalogue, load_table, store_catalogue
+from dxtally.sources.storage import load_catalogue, load_table, save_table, store_catalogue
 from dxtally.sources.tables import read_raw_catalogue, table_location
 from dxtally.workspace import table_path
 
@@ -50,15 +50,30 @@ def prepared_catalogue(
     path = table_path(spark, REGROUPED_CATALOGUE if regrouped else CLEAN_CATALOGUE)
     store_catalogue(clean_catalogue(raw, category), path)
     clean, rows = load_catalogue(spark, path)
+    save_table(first_per_code(clean), lookup_location(path))
     _SAVED[key] = (signature, path, rows)
     _WRITER[path] = key
     return clean, rows
 
 
+def lookup_location(clean_path: str) -> str:
+    """Where the first row per code of a saved clean catalogue is kept."""
+    return f"{clean_path}_first_rows"
+
+
 def catalogue_lookup_table(spark: SparkSession, data_dir: str, regrouped: bool = False) -> DataFrame:
-    """First row per code of the saved clean catalogue, broadcast when its size allows."""
-    clean, rows = prepared_catalogue(spark, data_dir, regrouped, reuse=True)
-    return lookup_table(clean, rows)
+    """First row per code of the saved clean catalogue, broadcast when its size allows.
+
+    The deduplicated rows are saved next to the clean catalogue when it is
+    built, so every report of the session reads them instead of
+    deduplicating again. They are never more than the catalogue's rows, whose
+    count bounds the broadcast.
+    """
+    prepared_catalogue(spark, data_dir, regrouped, reuse=True)
+    key = (spark.sparkContext.applicationId, table_location(data_dir, CATALOGUE.table), regrouped)
+    _, path, rows = _SAVED[key]
+    firsts = load_table(spark, lookup_location(path))
+    return F.broadcast(firsts) if rows <= BROADCAST_ROW_LIMIT else firsts
 
 
 def prepare_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
