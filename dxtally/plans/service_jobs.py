@@ -277,39 +277,42 @@ STAGES = ("frequency", "categorised", "ordered", "totalled")
 STAGE_COLUMNS = ("code", "n", "label", "category", "subcategory", "sum_count", "percentage_group", "total_count")
 
 
+def _snapshot(stage: DataFrame) -> DataFrame:
+    """A stage under the common snapshot columns; columns it lacks are null."""
+    present = set(stage.columns)
+    types = {"n": "bigint", "sum_count": "bigint", "total_count": "bigint", "percentage_group": "double"}
+    cols = [
+        (F.col(c) if c in present else F.lit(None)).cast(types.get(c, "string")).alias(c) for c in STAGE_COLUMNS
+    ]
+    return stage.select("service", *cols)
+
+
 def stage_snapshots(
     spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE, write: bool = True
 ) -> DataFrame:
     """The four intermediate stages of the report, unioned with a ``stage`` column.
 
-    With ``write`` each stage is also stored as its own table, partitioned by
-    service; without it nothing is written.
+    With ``write`` each stage is stored as its own table, partitioned by
+    service, and the next stage is built from the stored one, so no stage is
+    computed twice. Without it nothing is written.
     """
-    valid = _valid(spark, data_dir, service)
-    freq = frequency_table(valid, BY)
-    categorised = lookup_codes(freq, catalogue_lookup_table(spark, data_dir))
-    ordered = _with_category_sums(categorised)
+    lookup = catalogue_lookup_table(spark, data_dir)
+
+    def keep(name: str, stage: DataFrame) -> DataFrame:
+        if not write:
+            return stage
+        stored = _stored(spark, _snapshot(stage), f"stage_{name}", service).withColumn("service", F.lit(service))
+        return stored.select("service", *[c for c in STAGE_COLUMNS if c in stage.columns])
+
+    freq = keep("frequency", frequency_table(_valid(spark, data_dir, service), BY))
+    categorised = keep("categorised", lookup_codes(freq, lookup))
+    ordered = keep("ordered", _with_category_sums(categorised))
     totalled = attach_grand_total(ordered, grand_totals(ordered, BY), BY)
-    totalled = with_shares(totalled).drop("group_percentage")
-    stages = dict(zip(STAGES, (freq, categorised, ordered, totalled)))
-    parts = []
-    for name, stage in stages.items():
-        present = set(stage.columns)
-        cols = [F.col(c) if c in present else F.lit(None).alias(c) for c in STAGE_COLUMNS]
-        snapshot = stage.select("service", *cols)
-        snapshot = snapshot.withColumns(
-            {
-                "n": F.col("n").cast("bigint"),
-                "category": F.col("category").cast("string"),
-                "subcategory": F.col("subcategory").cast("string"),
-                "sum_count": F.col("sum_count").cast("bigint"),
-                "percentage_group": F.col("percentage_group").cast("double"),
-                "total_count": F.col("total_count").cast("bigint"),
-            }
-        )
-        if write:
-            snapshot = _stored(spark, snapshot, f"stage_{name}", service).withColumn("service", F.lit(service))
-        parts.append(snapshot.select(F.lit(name).alias("stage"), *STAGE_COLUMNS))
+    totalled = keep("totalled", with_shares(totalled).drop("group_percentage"))
+    parts = [
+        _snapshot(stage).select(F.lit(name).alias("stage"), *STAGE_COLUMNS)
+        for name, stage in zip(STAGES, (freq, categorised, ordered, totalled))
+    ]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
