@@ -18,7 +18,7 @@ from dxtally.plans.reports import REPORT_FIELDS, category_report
 from dxtally.profiles import SERVICE_NAMES
 from dxtally.sources.storage import load_table, read_service_results, save_table, write_service_results
 from dxtally.sources.tables import table_location
-from dxtally.sources.workbooks import ingest_workbooks, rejected_files, validate_workbooks
+from dxtally.sources.workbooks import ingest_workbooks, one_file_per_batch, rejected_files, validate_workbooks
 from dxtally.workspace import table_path
 
 WORKBOOK_TABLE = "extract_workbooks"
@@ -38,7 +38,8 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 def ingested_table(spark: SparkSession, listing: DataFrame, name: str = "ingested_workbooks") -> DataFrame:
     """Decode every workbook once into a Parquet table and read it back."""
     path = table_path(spark, name)
-    save_table(ingest_workbooks(listing), path)
+    with one_file_per_batch(spark):
+        save_table(ingest_workbooks(listing), path)
     return load_table(spark, path).select(*INGEST_COLUMNS)
 
 
@@ -49,7 +50,10 @@ def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per workbook: the service layout found, its data rows and any missing needed headers."""
-    return validate_workbooks(read_listing(spark, data_dir))
+    path = table_path(spark, "workbook_validation")
+    with one_file_per_batch(spark):
+        save_table(validate_workbooks(read_listing(spark, data_dir)), path)
+    return load_table(spark, path)
 
 
 def workbook_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +66,8 @@ def workbook_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     listing = read_listing(spark, data_dir)
     rejected_path = table_path(spark, "rejected_workbooks")
-    save_table(rejected_files(validate_workbooks(listing, count_rows=False)), rejected_path)
+    with one_file_per_batch(spark):
+        save_table(rejected_files(validate_workbooks(listing, count_rows=False)), rejected_path)
     rejected = load_table(spark, rejected_path)
     count = rejected.count()
     if count:

@@ -3,8 +3,8 @@
 Input is a binary-file listing (``path, content``), as
 ``spark.read.format("binaryFile")`` gives it or as stored in a table. Each
 workbook is decoded inside ``mapInArrow`` with the standard library's
-``zipfile`` and a streaming XML parser; a file is never split, and files
-are spread about one per task. Only the first sheet in workbook order is
+``zipfile`` and a streaming XML parser; a file is never split, files are
+spread about one per task, and each Arrow batch carries one file. Only the first sheet in workbook order is
 read; row 1 is the header, whose flag header tells the service:
 
     VALIDAR REPETIDOS -> Cirugia
@@ -26,11 +26,12 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 from xml.etree.ElementTree import iterparse
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dxtally.profiles import SERVICES
@@ -332,19 +333,47 @@ def ship_decoder() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def spread_files(listing: DataFrame) -> DataFrame:
-    """Listing cut to ``path, content`` and spread about one file per task.
+def spread_files(listing: DataFrame, max_tasks: int | None = None) -> DataFrame:
+    """Listing cut to ``path, content`` and spread over tasks by path.
 
-    The file count comes from the ``path`` column alone; the contents move
-    once, in the hash repartition by path.
+    With no more files than ``max_tasks`` (default: four per core of the
+    cluster) each file gets a task of its own; beyond that files share tasks
+    and are decoded one after another. The file count comes from the
+    ``path`` column alone; the contents move once, in the repartition.
     """
     files = listing.select("path", "content")
     count = listing.select("path").count()
-    return files.repartition(max(1, count), "path")
+    limit = max_tasks or 4 * listing.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(1, min(count, limit)), "path")
+
+
+ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def one_file_per_batch(spark: SparkSession) -> Iterator[None]:
+    """Send workbooks to the decoder one file per Arrow batch while the block runs.
+
+    A task then holds one whole workbook in memory at a time, however many
+    files it decodes. Wrap the action that runs an ingest (a write or a count).
+    """
+    before = spark.conf.get(ARROW_BATCH_ROWS, None)
+    spark.conf.set(ARROW_BATCH_ROWS, "1")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(ARROW_BATCH_ROWS)
+        else:
+            spark.conf.set(ARROW_BATCH_ROWS, before)
 
 
 def ingest_workbooks(listing: DataFrame) -> DataFrame:
-    """One row per data row of each workbook's first sheet (see the module docstring)."""
+    """One row per data row of each workbook's first sheet (see the module docstring).
+
+    Run the action on the result inside ``one_file_per_batch`` to bound
+    executor memory by the largest workbook.
+    """
     ship_decoder()
     return spread_files(listing).mapInArrow(ingest_partition, INGEST_SCHEMA)
 

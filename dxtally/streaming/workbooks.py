@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dxtally.sources.workbooks import INGEST_SCHEMA, ship_decoder, ingest_partition
+from dxtally.sources.workbooks import INGEST_SCHEMA, ingest_partition, one_file_per_batch, ship_decoder
 from dxtally.workspace import run_path
 
 INGEST_COLUMNS = ("source_file", "source_row", "service", "flag", "code", "label")
@@ -52,7 +52,9 @@ def start_ingest(listing: DataFrame, output: str, checkpoint: str, once: bool =
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    # The stream keeps the settings in force when it starts: one file per Arrow batch.
+    with one_file_per_batch(listing.sparkSession):
+        return writer.start()
 
 
 def streaming_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
