@@ -126,3 +126,19 @@ def test_workbook_report_leaves_out_rejected_files(spark, files, sf001):
         report = workbook_jobs.workbook_category_report(spark, folder).collect()
     assert {r.service for r in report} == {"Urgencias", "Cirugia"}
     assert sorted((r.code, r.label) for r in report if r.service == "Urgencias") == [("J069", "IRA"), ("J189", "Neumonía")]
+
+
+def test_one_file_per_arrow_batch(spark):
+    import pyarrow as pa
+
+    from dxtally.sources.workbooks import one_file_per_batch
+
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_pydict({"n": [b.num_rows]})
+
+    out = spark.range(6).coalesce(1).mapInArrow(sizes, "n long")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with one_file_per_batch(spark):
+        assert [r.n for r in out.collect()] == [1] * 6
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
