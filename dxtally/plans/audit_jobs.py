@@ -27,7 +27,7 @@ from dxtally.sources.tables import (
     file_schema,
     read_columns,
     read_raw_catalogue,
-    table_location,
+    stored_table,
 )
 from dxtally.workspace import table_path
 
@@ -66,7 +66,7 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     parts = []
     for p in SERVICES:
-        path = table_location(data_dir, p.table)
+        path = stored_table(spark, data_dir, p.table)
         raw = read_columns(spark, path, [p.record_column, *p.columns], p.table)
         flag = quoted(p.flag_column).cast("string")
         code = quoted(p.code_column).cast("string")
@@ -175,10 +175,10 @@ def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     needs = []
     for p in SERVICES:
-        actual = file_schema(spark, table_location(data_dir, p.table)).fieldNames()
+        actual = file_schema(spark, stored_table(spark, data_dir, p.table)).fieldNames()
         for role, column in zip(("flag", "code", "label"), p.columns):
             needs.append((p.table, role, column, actual))
-    actual = file_schema(spark, table_location(data_dir, CATALOGUE.table)).fieldNames()
+    actual = file_schema(spark, stored_table(spark, data_dir, CATALOGUE.table)).fieldNames()
     catalogue_roles = (
         ("order", CATALOGUE.order),
         ("code", CATALOGUE.code),
@@ -232,7 +232,7 @@ def repeated_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     parts = []
     for p in SERVICES:
-        raw = read_columns(spark, table_location(data_dir, p.table), [p.record_column, *p.columns], p.table)
+        raw = read_columns(spark, stored_table(spark, data_dir, p.table), [p.record_column, *p.columns], p.table)
         counted = (
             (quoted(p.flag_column) == F.lit(p.keep_value))
             & quoted(p.code_column).isNotNull()

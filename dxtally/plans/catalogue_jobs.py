@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dxtally.operators.catalogue import BROADCAST_ROW_LIMIT, clean_catalogue, first_per_code
 from dxtally.profiles import CATALOGUE
 from dxtally.sources.storage import load_catalogue, load_table, save_table, store_catalogue
-from dxtally.sources.tables import read_raw_catalogue, table_location
+from dxtally.sources.tables import read_raw_catalogue, stored_table
 from dxtally.workspace import table_path
 
 CLEAN_CATALOGUE = "clean_catalogue"
@@ -39,7 +39,7 @@ def prepared_catalogue(
     same, unchanged raw catalogue is read again instead of rebuilt. Returns the
     saved table and its row count (from Parquet footers).
     """
-    source = table_location(data_dir, CATALOGUE.table)
+    source = stored_table(spark, data_dir, CATALOGUE.table)
     key = (spark.sparkContext.applicationId, source, regrouped)
     signature = _signature(spark, source)
     saved = _SAVED.get(key)
@@ -70,7 +70,7 @@ def catalogue_lookup_table(spark: SparkSession, data_dir: str, regrouped: bool =
     count bounds the broadcast.
     """
     prepared_catalogue(spark, data_dir, regrouped, reuse=True)
-    key = (spark.sparkContext.applicationId, table_location(data_dir, CATALOGUE.table), regrouped)
+    key = (spark.sparkContext.applicationId, stored_table(spark, data_dir, CATALOGUE.table), regrouped)
     _, path, rows = _SAVED[key]
     firsts = load_table(spark, lookup_location(path))
     return F.broadcast(firsts) if rows <= BROADCAST_ROW_LIMIT else firsts

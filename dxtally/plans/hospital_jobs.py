@@ -23,7 +23,7 @@ from dxtally.functions.columns import quoted
 from dxtally.operators.catalogue import catalogue_lookup
 from dxtally.profiles import SERVICE_NAMES, SERVICES, service_profile
 from dxtally.sources.storage import read_service_results, write_service_results
-from dxtally.sources.tables import all_valid_encounters, read_columns, table_location, valid_encounters
+from dxtally.sources.tables import all_valid_encounters, read_columns, stored_table, valid_encounters
 from dxtally.workspace import table_path
 
 BY = ("service",)
@@ -151,7 +151,7 @@ def category_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for p in SERVICES:
         raw = read_columns(
-            spark, table_location(data_dir, p.table), [p.date_column, *p.columns], p.table
+            spark, stored_table(spark, data_dir, p.table), [p.date_column, *p.columns], p.table
         ).where(quoted(p.flag_column) == F.lit(p.keep_value))
         parts.append(
             raw.where(quoted(p.code_column).isNotNull()).select(

@@ -42,7 +42,7 @@ from dxtally.plans.reports import REPORT_FIELDS
 from dxtally.plans.reports import category_report as build_report
 from dxtally.profiles import EMERGENCY, REPORT_HEADERS, service_profile
 from dxtally.sources.storage import read_service_results, write_service_results
-from dxtally.sources.tables import file_schema, read_extract, table_location, valid_encounters
+from dxtally.sources.tables import read_extract, read_stored, stored_table, valid_encounters
 from dxtally.sources.tables import CLEAN_CATALOGUE_NAME
 from dxtally.sources.tables import named_scan as scan_dataset
 from dxtally.sources.tables import normalized_extract as resolve_extract
@@ -82,9 +82,7 @@ def normalized_extract(spark: SparkSession, data_dir: str, service: str = DEFAUL
 def keep_columns(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
     """The extract cut to its flag, code and label columns under their own names."""
     profile = service_profile(service)
-    path = table_location(data_dir, profile.table)
-    file_schema(spark, path)
-    return keep_wanted_columns(spark.read.parquet(path), profile.columns)
+    return keep_wanted_columns(read_stored(spark, stored_table(spark, data_dir, profile.table)), profile.columns)
 
 
 def valid_rows(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:

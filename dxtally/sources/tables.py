@@ -1,7 +1,9 @@
 """Named scans of the stored extracts and the raw catalogue.
 
-Extracts are read with a declared schema of just the needed columns, so the
-Parquet scan reads three columns and the flag filter is pushed into it.
+Input tables are Parquet by default, or CSV with a header row when the
+session setting ``dxtally.input.format`` is ``csv``. Extracts are read with a
+declared schema of just the needed columns, so a Parquet scan reads three
+columns and the flag filter is pushed into it.
 Needed columns are checked against the file schema first, naming every
 missing one before any data is read; a declared schema alone would turn a
 missing column into silent nulls.
@@ -23,24 +25,55 @@ ENCOUNTER_COLUMNS = ("service", "flag", "code", "label")
 SERVICE_NAMES_SET = frozenset(SERVICE_NAMES)
 
 
-def table_location(data_dir: str, table: str) -> str:
+INPUT_FORMAT_KEY = "dxtally.input.format"
+INPUT_FORMATS = ("parquet", "csv")
+
+
+def input_format(spark: SparkSession) -> str:
+    """Format of the stored input tables: ``parquet`` (default) or ``csv``."""
+    fmt = spark.conf.get(INPUT_FORMAT_KEY, "parquet")
+    if fmt not in INPUT_FORMATS:
+        raise ValueError(f"{INPUT_FORMAT_KEY} must be one of {', '.join(INPUT_FORMATS)}, not {fmt!r}")
+    return fmt
+
+
+def table_location(data_dir: str, table: str, fmt: str = "parquet") -> str:
     """Path of a stored table inside a data folder."""
-    return f"{data_dir.rstrip('/')}/{table}.parquet"
+    return f"{data_dir.rstrip('/')}/{table}.{fmt}"
+
+
+def stored_table(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Path of a stored input table in the session's input format."""
+    return table_location(data_dir, table, input_format(spark))
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A stored input table, every column.
+
+    CSV files are read with a header row and every column as text (an empty
+    field is null; quotes are doubled inside quoted fields).
+    """
+    if path.endswith(".csv"):
+        return spark.read.option("header", True).option("escape", '"').csv(path)
+    return spark.read.parquet(path)
 
 
 def file_schema(spark: SparkSession, path: str) -> T.StructType:
-    """Schema of a stored table, from its file footers only."""
-    return spark.read.parquet(path).schema
+    """Schema of a stored table, from Parquet footers or a CSV header."""
+    return read_stored(spark, path).schema
 
 
 def read_columns(spark: SparkSession, path: str, columns: Sequence[str], table: str) -> DataFrame:
-    """Read exactly ``columns`` of a Parquet table by a declared schema.
+    """Read exactly ``columns`` of a stored table by a declared schema.
 
-    Columns stored as text are declared as strings; other types keep their
-    stored type and are cast to text only where a caller asks for it.
+    Missing columns are named before any data is read. Parquet columns keep
+    their stored types and only they are read; CSV columns are text and the
+    parser materialises only the selected ones.
     """
     stored = file_schema(spark, path)
     require_columns(stored.fieldNames(), columns, table)
+    if path.endswith(".csv"):
+        return read_stored(spark, path).select(*[quoted(c) for c in columns])
     fields = {f.name: f for f in stored.fields}
     declared = T.StructType([T.StructField(c, fields[c].dataType, True) for c in columns])
     return spark.read.schema(declared).parquet(path)
@@ -48,7 +81,7 @@ def read_columns(spark: SparkSession, path: str, columns: Sequence[str], table:
 
 def read_extract(spark: SparkSession, data_dir: str, profile: ServiceProfile) -> DataFrame:
     """The service's flag, code and label columns under their stored names."""
-    return read_columns(spark, table_location(data_dir, profile.table), profile.columns, profile.table)
+    return read_columns(spark, stored_table(spark, data_dir, profile.table), profile.columns, profile.table)
 
 
 def normalise(df: DataFrame, profile: ServiceProfile) -> DataFrame:
@@ -112,7 +145,7 @@ CATALOGUE_COLUMNS = (
 
 def read_raw_catalogue(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The raw grouped catalogue, with the given (default: all needed) columns."""
-    path = table_location(data_dir, CATALOGUE.table)
+    path = stored_table(spark, data_dir, CATALOGUE.table)
     wanted = list(columns) if columns is not None else list(CATALOGUE_COLUMNS)
     return read_columns(spark, path, wanted, CATALOGUE.table)
 
@@ -128,9 +161,9 @@ def named_scan(spark: SparkSession, data_dir: str, name: str, clean_catalogue_pa
     ``clean_catalogue_path``). Any other name raises ``ValueError`` before a read.
     """
     if name in SERVICE_NAMES_SET:
-        return spark.read.parquet(table_location(data_dir, service_profile(name).table))
+        return read_stored(spark, stored_table(spark, data_dir, service_profile(name).table))
     if name == CATALOGUE.table:
-        return spark.read.parquet(table_location(data_dir, CATALOGUE.table))
+        return read_stored(spark, stored_table(spark, data_dir, CATALOGUE.table))
     if name == CLEAN_CATALOGUE_NAME:
         if clean_catalogue_path is None:
             raise ValueError("the clean catalogue needs the path it was saved to")

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dxtally.operators.prepare import keep_columns, require_columns
-from dxtally.plans import hospital_jobs, service_jobs
+from dxtally.plans import audit_jobs, hospital_jobs, service_jobs
 from dxtally.sources.storage import read_service_results, write_service_results
 from dxtally.sources.tables import normalized_extract, read_columns
 
+from helpers import normalised
+
 
 def test_rewrite_replaces_only_own_partition(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="dxtally-sink-"), "results")
@@ -121,3 +123,34 @@ def test_empty_service_gives_empty_stored_report(spark, sf001):
     every = hospital_jobs.all_services_report(spark, folder)
     assert every.where(F.col("service") == "Urgencias").count() == 0
     assert every.where(F.col("service") == "Cirugia").count() > 0
+
+
+def test_csv_inputs_give_the_same_reports(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="dxtally-csv-")
+    tables = [
+        "surgery_extract", "outpatient_extract", "inpatient_extract", "emergency_extract", "diagnosis_catalogue",
+    ]
+    for table in tables:
+        (
+            spark.read.parquet(os.path.join(sf001, f"{table}.parquet"))
+            .write.option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(os.path.join(folder, f"{table}.csv"))
+        )
+    expected = {
+        "report": normalised(hospital_jobs.all_services_report(spark, sf001).collect()),
+        "rejected": normalised(audit_jobs.rejected_rows(spark, sf001).collect()),
+        "coverage": normalised(audit_jobs.catalogue_coverage(spark, sf001).collect()),
+    }
+    spark.conf.set("dxtally.input.format", "csv")
+    try:
+        got = {
+            "report": normalised(hospital_jobs.all_services_report(spark, folder).collect()),
+            "rejected": normalised(audit_jobs.rejected_rows(spark, folder).collect()),
+            "coverage": normalised(audit_jobs.catalogue_coverage(spark, folder).collect()),
+        }
+    finally:
+        spark.conf.unset("dxtally.input.format")
+    assert got == expected
