@@ -40,7 +40,7 @@ def _services(services: Sequence[str] | None) -> list[str]:
 def _stored(spark: SparkSession, df: DataFrame, name: str, services: Sequence[str]) -> DataFrame:
     path = table_path(spark, name)
     write_service_results(df, path, services)
-    stored = read_service_results(spark, path).where(F.col("service").isin(list(services)))
+    stored = read_service_results(spark, path, schema=df.schema).where(F.col("service").isin(list(services)))
     return stored.select("service", *[c for c in df.columns if c != "service"])
 
 
@@ -134,7 +134,7 @@ def report_sink(spark: SparkSession, data_dir: str, runs: Sequence[str] | None =
     for name in order:
         report = category_report(valid_encounters(spark, data_dir, service_profile(name)), lookup, by=BY)
         write_service_results(report, path, [name])
-    return read_service_results(spark, path).select("service", "pos", *REPORT_FIELDS)
+    return read_service_results(spark, path, schema=report.schema).select("service", "pos", *REPORT_FIELDS)
 
 
 def category_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

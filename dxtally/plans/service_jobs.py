@@ -71,7 +71,8 @@ def _stored(spark: SparkSession, df: DataFrame, name: str, service: str) -> Data
     """Write ``df`` as this service's result in table ``name`` and read it back."""
     path = table_path(spark, name)
     write_service_results(df, path, [service])
-    return read_service_results(spark, path).where(F.col("service") == service).drop("service")
+    stored = read_service_results(spark, path, schema=df.schema)
+    return stored.where(F.col("service") == service).drop("service")
 
 
 def normalized_extract(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:

@@ -82,4 +82,4 @@ def workbook_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = category_report(valid, catalogue_lookup_table(spark, data_dir), by=("service",))
     path = table_path(spark, "workbook_category_report")
     write_service_results(report, path, list(SERVICE_NAMES))
-    return read_service_results(spark, path).select("service", "pos", *REPORT_FIELDS)
+    return read_service_results(spark, path, schema=report.schema).select("service", "pos", *REPORT_FIELDS)

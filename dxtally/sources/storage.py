@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def save_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -45,11 +46,36 @@ def partition_folder(spark: SparkSession, column: str, value: str) -> str:
     return f"{utils.escapePathName(column)}={utils.escapePathName(value)}"
 
 
+OUTPUT_FORMAT_KEY = "dxtally.output.format"
+OUTPUT_FORMATS = ("parquet", "csv")
+
+
+def output_format(spark: SparkSession) -> str:
+    """Format of per-service result tables: ``parquet`` (default) or ``csv``."""
+    fmt = spark.conf.get(OUTPUT_FORMAT_KEY, "parquet")
+    if fmt not in OUTPUT_FORMATS:
+        raise ValueError(f"{OUTPUT_FORMAT_KEY} must be one of {', '.join(OUTPUT_FORMATS)}, not {fmt!r}")
+    return fmt
+
+
+def _writer(df: DataFrame, fmt: str):
+    writer = df.write.format(fmt)
+    if fmt == "csv":
+        # A header row, doubled quotes, and spaces kept as they are.
+        writer = (
+            writer.option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
+    return writer
+
+
 def write_service_results(
     df: DataFrame,
     path: str,
     services: Sequence[str],
-    fmt: str = "parquet",
+    fmt: str | None = None,
     column: str = "service",
 ) -> None:
     """Store per-service results, replacing only the partitions of ``services``.
@@ -59,26 +85,37 @@ def write_service_results(
     which also clears it when the result is empty. Several services are
     written with dynamic partition overwrite, after each requested service's
     folder is cleared, so a service without rows in this run is left empty.
-    Services not requested are untouched.
+    Services not requested are untouched. ``fmt`` defaults to the session's
+    ``dxtally.output.format``.
     """
     spark = df.sparkSession
+    fmt = fmt or output_format(spark)
     folders = {s: f"{path.rstrip('/')}/{partition_folder(spark, column, s)}" for s in services}
     if len(folders) == 1:
         ((service, folder),) = folders.items()
-        df.where(F.col(column) == F.lit(service)).drop(column).write.mode("overwrite").format(fmt).save(folder)
+        _writer(df.where(F.col(column) == F.lit(service)).drop(column), fmt).mode("overwrite").save(folder)
         return
     empty = df.where(F.lit(False)).drop(column)
     for folder in folders.values():
-        empty.coalesce(1).write.mode("overwrite").format(fmt).save(folder)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .format(fmt)
-        .save(path)
-    )
-
-
-def read_service_results(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a per-service result table back, ``service`` restored from the folders."""
-    return spark.read.format(fmt).option("basePath", path).load(path)
+        _writer(empty.coalesce(1), fmt).mode("overwrite").save(folder)
+    _writer(df, fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).save(path)
+
+
+def read_service_results(
+    spark: SparkSession, path: str, fmt: str | None = None, schema: T.StructType | None = None
+) -> DataFrame:
+    """Read a per-service result table back, ``service`` restored from the folders.
+
+    CSV results need the ``schema`` they were written with (the partition
+    column included) to get their types back.
+    """
+    fmt = fmt or output_format(spark)
+    reader = spark.read.format(fmt).option("basePath", path)
+    if fmt == "csv":
+        if schema is None:
+            raise ValueError("reading CSV results needs their schema")
+        data = [f for f in schema.fields if f.name != "service"]
+        service = [f for f in schema.fields if f.name == "service"]
+        reader = reader.schema(T.StructType(data + service)).option("header", True).option("escape", '"')
+        return reader.load(path).select(*schema.fieldNames())
+    return reader.load(path)

@@ -154,3 +154,22 @@ def test_csv_inputs_give_the_same_reports(spark, sf001):
     finally:
         spark.conf.unset("dxtally.input.format")
     assert got == expected
+
+
+def test_csv_results_read_back_with_their_types(spark, sf001):
+    expected = normalised(hospital_jobs.all_services_report(spark, sf001).collect())
+    one = normalised(service_jobs.category_report(spark, sf001).collect())
+    before = spark.conf.get("dxtally.output.dir", None)
+    spark.conf.set("dxtally.output.dir", tempfile.mkdtemp(prefix="dxtally-csv-out-"))
+    spark.conf.set("dxtally.output.format", "csv")
+    try:
+        report = hospital_jobs.all_services_report(spark, sf001)
+        assert dict(report.dtypes)["pos"] == "int" and dict(report.dtypes)["percentage_group"] == "double"
+        assert normalised(report.collect()) == expected
+        assert normalised(service_jobs.category_report(spark, sf001).collect()) == one
+    finally:
+        spark.conf.unset("dxtally.output.format")
+        if before is None:
+            spark.conf.unset("dxtally.output.dir")
+        else:
+            spark.conf.set("dxtally.output.dir", before)
