@@ -8,7 +8,7 @@ casts and the ``row_number`` deduplication.
 
 from __future__ import annotations
 
-from dxtally.profiles import EMERGENCY, ServiceProfile
+from dxtally.profiles import EMERGENCY, REPORT_HEADERS, ServiceProfile
 
 
 def _q(name: str) -> str:
@@ -201,3 +201,10 @@ SELECT * FROM runs
 UNION ALL
 SELECT 'total', NULL, 1, CAST(count(*) AS INTEGER) FROM r HAVING count(*) > 0
 """
+
+# The full report under the workbook report headers.
+REPORT_WITH_WORKBOOK_HEADERS_SQL = (
+    "SELECT pos, "
+    + ", ".join(f"{engine} AS {_q(header)}" for engine, header in REPORT_HEADERS.items())
+    + " FROM (" + CATEGORY_REPORT_SQL + ")"
+)

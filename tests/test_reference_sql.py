@@ -78,7 +78,10 @@ CASES = {
     ),
     "all_services_run_spans": (hospital_jobs.all_services_run_spans, hospital_sql.ALL_SERVICES_RUN_SPANS_SQL),
     "named_scan": (service_jobs.named_scan, service_sql.NAMED_SCAN_SQL),
-    "report_with_workbook_headers": (service_jobs.report_with_workbook_headers, service_sql.CATEGORY_REPORT_SQL),
+    "report_with_workbook_headers": (
+        service_jobs.report_with_workbook_headers,
+        service_sql.REPORT_WITH_WORKBOOK_HEADERS_SQL,
+    ),
     "normalized_extract": (service_jobs.normalized_extract, hospital_sql.NORMALIZED_EXTRACT_SQL),
     "unmatched_codes": (audit_jobs.unmatched_codes, hospital_sql.UNMATCHED_CODES_SQL),
     "catalogue_coverage": (audit_jobs.catalogue_coverage, hospital_sql.CATALOGUE_COVERAGE_SQL),
