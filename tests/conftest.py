@@ -5,14 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from dxtally.session import build_session
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from helpers import data_root
 
 
 @pytest.fixture(scope="session")
@@ -36,12 +32,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with one view per stored table of ``data_dir``."""
-    con = duckdb.connect()
-    for name in os.listdir(data_dir):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{data_dir}/{name}'")
-    return con

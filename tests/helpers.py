@@ -1,9 +1,26 @@
-"""Comparison helpers for result rows."""
+"""Test data location, DuckDB views and comparison helpers for result rows."""
 
 from __future__ import annotations
 
 import datetime
 import math
+import os
+
+import duckdb
+
+
+def data_root() -> str:
+    """The folder holding the sf0.001, sf0.01 and sf0.1 tables."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with one view per stored table of ``data_dir``."""
+    con = duckdb.connect()
+    for name in os.listdir(data_dir):
+        if name.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{data_dir}/{name}'")
+    return con
 
 
 def _norm(v):

@@ -13,8 +13,7 @@ from dxtally.plans import audit_jobs, service_jobs, workbook_jobs
 from dxtally.plans.service_sql import CATEGORY_REPORT_SQL
 from dxtally.sources.workbooks import check_workbook, decode_workbook
 
-from conftest import duck
-from helpers import normalised
+from helpers import duck, normalised
 
 
 def _exact_code_counts(sf001):

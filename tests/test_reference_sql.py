@@ -13,8 +13,7 @@ import pytest
 from dxtally.plans import audit_jobs, catalogue_jobs, hospital_jobs, hospital_sql, service_jobs, service_sql
 from dxtally.streaming import reports as streaming_reports
 
-from conftest import data_root, duck
-from helpers import normalised
+from helpers import data_root, duck, normalised
 
 CASES = {
     "valid_rows": (service_jobs.valid_rows, service_sql.VALID_ROWS_SQL),
