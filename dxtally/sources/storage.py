@@ -40,6 +40,19 @@ def load_catalogue(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     return clean, clean.count()
 
 
+def stored_services(spark: SparkSession, path: str, column: str = "service") -> set[str]:
+    """Values of ``column`` that have a partition folder under ``path`` (a listing, no job)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return set()
+    utils = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    prefix = f"{utils.escapePathName(column)}="
+    names = [st.getPath().getName() for st in fs.listStatus(hadoop_path) if st.isDirectory()]
+    return {utils.unescapePathName(n[len(prefix):]) for n in names if n.startswith(prefix)}
+
+
 def partition_folder(spark: SparkSession, column: str, value: str) -> str:
     """Folder name Spark gives the partition ``column=value``."""
     utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
@@ -82,10 +95,11 @@ def write_service_results(
 
     ``df`` holds the new rows of exactly those services. One service is
     written straight into its own partition folder with a static overwrite,
-    which also clears it when the result is empty. Several services are
-    written with dynamic partition overwrite, after each requested service's
-    folder is cleared, so a service without rows in this run is left empty.
-    Services not requested are untouched. ``fmt`` defaults to the session's
+    which also clears it when the result is empty. Several services replace
+    the whole table in one static overwrite when it holds no other service;
+    otherwise they are written with dynamic partition overwrite, after each
+    requested service's folder is cleared, so a service without rows in this
+    run is left empty. Services not requested are untouched. ``fmt`` defaults to the session's
     ``dxtally.output.format``.
     """
     spark = df.sparkSession
@@ -95,6 +109,11 @@ def write_service_results(
         ((service, folder),) = folders.items()
         _writer(df.where(F.col(column) == F.lit(service)).drop(column), fmt).mode("overwrite").save(folder)
         return
+    if stored_services(spark, path, column) <= set(services):
+        # Nothing else is stored: one static overwrite replaces the table and
+        # leaves services without rows empty.
+        _writer(df, fmt).mode("overwrite").partitionBy(column).save(path)
+        return
     empty = df.where(F.lit(False)).drop(column)
     for folder in folders.values():
         _writer(empty.coalesce(1), fmt).mode("overwrite").save(folder)

@@ -173,3 +173,15 @@ def test_csv_results_read_back_with_their_types(spark, sf001):
             spark.conf.unset("dxtally.output.dir")
         else:
             spark.conf.set("dxtally.output.dir", before)
+
+
+def test_several_services_keep_others_untouched(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="dxtally-sink-"), "results")
+    schema = "service string, v int"
+    write_service_results(spark.createDataFrame([("A", 1), ("B", 2), ("C", 3)], schema), path, ["A", "B", "C"])
+    write_service_results(spark.createDataFrame([("A", 7)], schema), path, ["A", "B"])
+    got = sorted(tuple(r) for r in read_service_results(spark, path).select("service", "v").collect())
+    assert got == [("A", 7), ("C", 3)]
+    write_service_results(spark.createDataFrame([("B", 5), ("C", 6)], schema), path, ["A", "B", "C"])
+    got = sorted(tuple(r) for r in read_service_results(spark, path).select("service", "v").collect())
+    assert got == [("B", 5), ("C", 6)]
