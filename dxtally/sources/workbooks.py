@@ -140,10 +140,14 @@ def _column_index(ref: str | None) -> int | None:
 
 
 def _number_text(raw: str) -> str:
+    """A numeric cell as text: whole numbers without decimals; anything unparsable as stored."""
     s = raw.strip()
     if _INT.match(s):
         return str(int(s))
-    value = float(s)
+    try:
+        value = float(s)
+    except ValueError:
+        return raw
     if value.is_integer() and abs(value) < 1e17:
         return str(int(value))
     return repr(value)
@@ -156,7 +160,8 @@ def cell_text(kind: str | None, value: str | None, inline: str | None, shared: l
     if kind == "inlineStr":
         text = inline
     elif kind == "s":
-        text = shared[int(value)] if value is not None else None
+        index = (value or "").strip()
+        text = shared[int(index)] if index.isdigit() and int(index) < len(shared) else None
     elif kind == "str":
         text = value
     elif kind == "b":

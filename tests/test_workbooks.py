@@ -142,3 +142,21 @@ def test_one_file_per_arrow_batch(spark):
     with one_file_per_batch(spark):
         assert [r.n for r in out.collect()] == [1] * 6
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
+def test_odd_cells():
+    from dxtally.sources.workbooks import cell_text
+
+    shared = ["a", "NA"]
+    assert cell_text("s", "0", None, shared) == "a"
+    assert cell_text("s", "1", None, shared) is None
+    assert cell_text("s", "", None, shared) is None
+    assert cell_text("s", "7", None, shared) is None
+    assert cell_text(None, "12.0", None, shared) == "12"
+    assert cell_text(None, "1.5E3", None, shared) == "1500"
+    assert cell_text(None, "0.25", None, shared) == "0.25"
+    assert cell_text(None, "n/a?", None, shared) == "n/a?"
+    assert cell_text("b", "1", None, shared) == "True"
+    assert cell_text("e", "#DIV/0!", None, shared) is None
+    assert cell_text("str", "", None, shared) is None
+    assert cell_text("inlineStr", None, " x ", shared) == " x "
