@@ -97,3 +97,13 @@ def test_run_spans_match_brute_force(spark, categories):
     if categories:
         expected.add(("total", None, 1, len(categories)))
     assert got == expected
+
+
+def test_rank_rows_on_one_large_group(spark):
+    # One group holds every row, so its rows span all range partitions.
+    df = spark.range(20000).select(F.lit("only").alias("g"), (F.col("id") * 7919 % 20011).alias("k"), "id")
+    ranked = rank_rows(df.repartition(5), (F.col("k").desc(), F.col("id").asc()), ("g",))
+    rows = ranked.select("k", "id", "pos").collect()
+    assert sorted(r.pos for r in rows) == list(range(1, 20001))
+    by_pos = sorted(rows, key=lambda r: r.pos)
+    assert all((a.k, -a.id) >= (b.k, -b.id) for a, b in zip(by_pos, by_pos[1:]))

@@ -80,3 +80,19 @@ def test_workbook_stream_ingests_each_file_once(spark, sf001):
     got = spark.read.parquet(output)
     expected = ingest_workbooks(listing)
     assert normalised(got.select(*expected.columns).collect()) == normalised(expected.collect())
+
+
+def test_category_report_stream_survives_restart(spark, sf001):
+    landing = tempfile.mkdtemp(prefix="dxtally-stream-")
+    work = tempfile.mkdtemp(prefix="dxtally-stream-out-")
+    output, checkpoint = os.path.join(work, "t"), os.path.join(work, "c")
+    for p in SERVICES:
+        spark.read.parquet(table_location(sf001, p.table)).limit(0).write.parquet(table_location(landing, p.table))
+    lookup = catalogue_lookup_table(spark, sf001)
+    _split_extracts(spark, sf001, landing, 4, first_only=True)
+    start_category_report(spark, landing, lookup, output, checkpoint, files_per_trigger=2).awaitTermination()
+    _split_extracts(spark, sf001, landing, 4, first_only=False)
+    start_category_report(spark, landing, lookup, output, checkpoint, files_per_trigger=2).awaitTermination()
+    expected = shares_table(categorised_frequency(all_valid_encounters(spark, sf001), lookup, ("service",)), ("service",))
+    got = spark.read.parquet(output).select(*expected.columns)
+    assert normalised(got.collect()) == normalised(expected.collect())
