@@ -185,3 +185,17 @@ def test_several_services_keep_others_untouched(spark):
     write_service_results(spark.createDataFrame([("B", 5), ("C", 6)], schema), path, ["A", "B", "C"])
     got = sorted(tuple(r) for r in read_service_results(spark, path).select("service", "v").collect())
     assert got == [("B", 5), ("C", 6)]
+
+
+def test_command_line_runs_a_job(spark, sf001):
+    from dxtally import cli
+
+    assert {"category_report", "all_services_report", "workbook_ingest", "rejected_rows"} <= set(cli.available_jobs())
+    out = os.path.join(tempfile.mkdtemp(prefix="dxtally-cli-"), "report")
+    cli.main(["category_report", sf001, "--service", "Cirugia", "--output", out])
+    stored = spark.read.parquet(out)
+    assert normalised(stored.collect()) == normalised(service_jobs.category_report(spark, sf001, "Cirugia").collect())
+    with pytest.raises(ValueError, match="unknown job"):
+        cli.run(spark, "no_such_job", sf001)
+    with pytest.raises(ValueError, match="takes no --service"):
+        cli.run(spark, "all_services_report", sf001, "Cirugia")
