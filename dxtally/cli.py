@@ -1,7 +1,7 @@
 """Run a job from the command line and store its result.
 
-    spark-submit dxtally/cli.py category_report /data/hospital --output /reports/urgencias
-    python -m dxtally.cli all_services_report /data/hospital --output /reports/all --format csv
+    python -m dxtally.cli category_report /data/hospital --output /reports/urgencias
+    spark-submit --py-files dxtally.zip dxtally/cli.py all_services_report /data/hospital --output /reports/all
 
 Without ``--output`` the first rows are printed. One-service jobs take
 ``--service`` (default: the emergency service).
