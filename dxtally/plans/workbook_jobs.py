@@ -48,6 +48,15 @@ def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested_table(spark, read_listing(spark, data_dir))
 
 
+def landing_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ``.xlsx`` workbook under the folder ``data_dir`` (searched recursively), ingested.
+
+    The same rows as ``workbook_ingest``, read straight from the files with
+    Spark's binary-file source instead of from a stored listing.
+    """
+    return ingested_table(spark, read_landing_folder(spark, data_dir), name="ingested_landing_folder")
+
+
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per workbook: the service layout found, its data rows and any missing needed headers."""
     path = table_path(spark, "workbook_validation")

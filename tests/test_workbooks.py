@@ -16,7 +16,6 @@ from dxtally.operators.catalogue import first_per_code
 from dxtally.functions.services import keep_value_of
 from dxtally.sources.workbooks import NULL_TOKENS, ingest_workbooks, validate_workbooks
 from dxtally.plans import workbook_jobs
-from dxtally.plans.workbook_jobs import read_landing_folder
 
 from xlsx_builder import build_xlsx
 
@@ -97,7 +96,7 @@ def test_landing_folder_matches_table_listing(spark, files):
     for path, content in files.items():
         with open(os.path.join(folder, os.path.basename(path)), "wb") as fh:
             fh.write(content)
-    from_folder = ingest_workbooks(read_landing_folder(spark, folder))
+    from_folder = workbook_jobs.landing_folder_ingest(spark, folder)
     strip = F.regexp_extract("source_file", r"([^/]+)$", 1)
     got = sorted(tuple(r) for r in from_folder.select(strip.alias("f"), "source_row", "service", "flag", "code", "label").collect())
     expected = sorted(
