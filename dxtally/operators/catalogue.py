@@ -19,7 +19,7 @@ CLEAN_COLUMNS = ("source_row", "code", "category", "subcategory")
 
 # Above this many catalogue rows the lookup table is not broadcast and the
 # join is left to the adaptive planner, which measures it at run time.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def clean_catalogue(raw: DataFrame, category_column: str = CATALOGUE.category) -> DataFrame:

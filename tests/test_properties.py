@@ -107,3 +107,11 @@ def test_rank_rows_on_one_large_group(spark):
     assert sorted(r.pos for r in rows) == list(range(1, 20001))
     by_pos = sorted(rows, key=lambda r: r.pos)
     assert all((a.k, -a.id) >= (b.k, -b.id) for a, b in zip(by_pos, by_pos[1:]))
+
+
+def test_large_catalogue_path_gives_the_same_report(spark, sf001, monkeypatch):
+    from dxtally.plans import catalogue_jobs
+
+    expected = normalised(service_jobs.category_report(spark, sf001).collect())
+    monkeypatch.setattr(catalogue_jobs, "BROADCAST_ROW_LIMIT", 0)
+    assert normalised(service_jobs.category_report(spark, sf001).collect()) == expected
