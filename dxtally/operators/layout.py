@@ -80,7 +80,9 @@ def rank_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), po
     return ranked.withColumn(pos, position).drop(_PART, _SEQ, _FIRST, _OFFSET)
 
 
-def top_per_group(df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] = (), pos: str = "pos") -> DataFrame:
+def top_per_group(
+    df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] = (), pos: str = "pos"
+) -> DataFrame:
     """The first ``k`` rows of each group by ``order``, with their ``pos``.
 
     A row-number filter lets Spark keep only ``k`` rows per group and input

@@ -19,7 +19,7 @@ from dxtally.operators.catalogue import BROADCAST_ROW_LIMIT, clean_catalogue, fi
 from dxtally.operators.frequency import label_counts
 from dxtally.operators.layout import rank_small
 from dxtally.operators.prepare import column_presence, flag_passes
-from dxtally.profiles import CATALOGUE, SERVICES
+from dxtally.profiles import CATALOGUE, CLEAN_SOURCE_COLUMNS, SERVICES
 from dxtally.sources.storage import load_table
 from dxtally.sources.tables import (
     all_extracts,
@@ -36,7 +36,7 @@ BY = ("service",)
 
 def _catalogue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
     """Clean catalogue and whether it is small enough to broadcast (row count from footers)."""
-    raw = read_raw_catalogue(spark, data_dir, [CATALOGUE.order, CATALOGUE.code, CATALOGUE.category, CATALOGUE.subcategory])
+    raw = read_raw_catalogue(spark, data_dir, CLEAN_SOURCE_COLUMNS)
     return clean_catalogue(raw), raw.count() <= BROADCAST_ROW_LIMIT
 
 
@@ -54,7 +54,8 @@ def flag_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service, every flag value (null included), how often, and whether it passes."""
     rows = all_extracts(spark, data_dir)
     counted = rows.groupBy("service", "flag").agg(F.count(F.lit(1)).alias("rows"))
-    return counted.select("service", "flag", "rows", flag_passes(F.col("flag"), keep_value_of(F.col("service"))).alias("kept"))
+    kept = flag_passes(F.col("flag"), keep_value_of(F.col("service"))).alias("kept")
+    return counted.select("service", "flag", "rows", kept)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:

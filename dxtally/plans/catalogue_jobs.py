@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dxtally.operators.catalogue import BROADCAST_ROW_LIMIT, clean_catalogue, first_per_code
-from dxtally.profiles import CATALOGUE
+from dxtally.profiles import CATALOGUE, CLEAN_SOURCE_COLUMNS
 from dxtally.sources.storage import load_catalogue, load_table, save_table, store_catalogue
 from dxtally.sources.tables import read_raw_catalogue, stored_table
 from dxtally.workspace import table_path
@@ -90,13 +90,13 @@ def prepare_catalogue_regrouped(spark: SparkSession, data_dir: str) -> DataFrame
 
 def first_per_code_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated catalogue: ``code, source_row, category, subcategory`` of each code's first row."""
-    raw = read_raw_catalogue(spark, data_dir, [CATALOGUE.order, CATALOGUE.code, CATALOGUE.category, CATALOGUE.subcategory])
+    raw = read_raw_catalogue(spark, data_dir, CLEAN_SOURCE_COLUMNS)
     return first_per_code(clean_catalogue(raw)).select("code", "source_row", "category", "subcategory")
 
 
 def catalogue_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes listed on two or more catalogue rows, the row that wins and how many categories compete."""
-    raw = read_raw_catalogue(spark, data_dir, [CATALOGUE.order, CATALOGUE.code, CATALOGUE.category, CATALOGUE.subcategory])
+    raw = read_raw_catalogue(spark, data_dir, CLEAN_SOURCE_COLUMNS)
     clean = clean_catalogue(raw)
     return (
         clean.groupBy("code")

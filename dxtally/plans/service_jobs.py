@@ -158,7 +158,8 @@ def attach_total(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERV
 def share_within_category(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
     """Each row's percentage of its category total."""
     summed = _with_category_sums(_categorised(spark, data_dir, service))
-    return summed.select("code", "label", "category", "n", "sum_count", row_share("n", "sum_count").alias("percentage_group"))
+    share = row_share("n", "sum_count").alias("percentage_group")
+    return summed.select("code", "label", "category", "n", "sum_count", share)
 
 
 def category_share_of_total(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:

@@ -32,7 +32,8 @@ def read_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A binary-file listing of the ``.xlsx`` files in a landing folder."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(folder)
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+    return reader.option("recursiveFileLookup", "true").load(folder)
 
 
 def ingested_table(spark: SparkSession, listing: DataFrame, name: str = "ingested_workbooks") -> DataFrame:

@@ -106,6 +106,9 @@ class CatalogueLayout:
 
 CATALOGUE = CatalogueLayout()
 
+# Raw catalogue columns the clean catalogue is built from.
+CLEAN_SOURCE_COLUMNS = (CATALOGUE.order, CATALOGUE.code, CATALOGUE.category, CATALOGUE.subcategory)
+
 # Engine column of each report column, and its header in the workbook
 # report layout, in report order.
 REPORT_HEADERS: dict[str, str] = {

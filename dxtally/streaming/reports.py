@@ -62,7 +62,10 @@ def extract_stream(
 
 
 def encounter_streams(
-    spark: SparkSession, folder: str, profiles: Sequence[ServiceProfile] = SERVICES, files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    profiles: Sequence[ServiceProfile] = SERVICES,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Valid rows of several services' extract streams in one normalised stream."""
     streams = [extract_stream(spark, folder, p, files_per_trigger=files_per_trigger) for p in profiles]
@@ -107,7 +110,12 @@ def report_refresher(output: str, lookup: DataFrame) -> Callable[[DataFrame, int
 
 
 def start_code_frequency(
-    spark: SparkSession, folder: str, output: str, checkpoint: str, once: bool = True, files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    checkpoint: str,
+    once: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start keeping the per-service frequency table at ``output`` current."""
     counts = label_counts(encounter_streams(spark, folder, files_per_trigger=files_per_trigger), BY)

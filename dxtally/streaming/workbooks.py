@@ -26,7 +26,9 @@ def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int | No
     return reader.load(folder)
 
 
-def listing_stream(spark: SparkSession, folder: str, table: str = "extract_workbooks", files_per_trigger: int | None = None) -> DataFrame:
+def listing_stream(
+    spark: SparkSession, folder: str, table: str = "extract_workbooks", files_per_trigger: int | None = None
+) -> DataFrame:
     """A stream of stored binary-file listings (``path, content`` rows) landing in ``folder``."""
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
