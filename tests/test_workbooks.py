@@ -9,12 +9,14 @@ import os
 import tempfile
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dxtally.plans.reports import category_report
 from dxtally.operators.catalogue import first_per_code
 from dxtally.functions.services import keep_value_of
-from dxtally.sources.workbooks import NULL_TOKENS, ingest_workbooks, validate_workbooks
+from dxtally.sources.workbooks import NULL_TOKENS, decode_workbook, ingest_workbooks, validate_workbooks
 from dxtally.plans import workbook_jobs
 
 from xlsx_builder import build_xlsx
@@ -159,3 +161,35 @@ def test_odd_cells():
     assert cell_text("e", "#DIV/0!", None, shared) is None
     assert cell_text("str", "", None, shared) is None
     assert cell_text("inlineStr", None, " x ", shared) == " x "
+
+
+cell_values = st.one_of(
+    st.none(),
+    st.text(alphabet="aZ ñÁ.-#/", max_size=6),
+    st.sampled_from(sorted(NULL_TOKENS)),
+    st.integers(-10**12, 10**12),
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(cell_values, cell_values, st.booleans()), min_size=1, max_size=12))
+def test_decoder_round_trip(rows):
+    # Made-up cell contents; each text goes in as a shared or an inline string.
+    header = [S("Clase de consulta"), S("Cod Diag Princl"), S("Diag.Princ")]
+    def cell(v, inline):
+        if v is None:
+            return None
+        if isinstance(v, int):
+            return ("n", str(v))
+        return I(v) if inline else S(v)
+    data = [[S("Urgencias"), cell(code, inline), cell(label, not inline)] for code, label, inline in rows]
+    decoded = [r[4:] for r in decode_workbook("file:/t.xlsx", build_xlsx([("Datos", [header, *data])]))]
+
+    def expect(v):
+        if v is None:
+            return None
+        if isinstance(v, int):
+            return str(v)
+        return None if v in NULL_TOKENS else v
+
+    assert decoded == [(expect(code), expect(label)) for code, label, _ in rows]
