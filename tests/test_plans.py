@@ -42,6 +42,12 @@ def test_encounters_are_scanned_once(spark, sf001):
     assert "ReusedExchange" in plan
 
 
+def test_each_extract_is_scanned_once_for_all_services(spark, sf001):
+    plan = _executed(_report(spark, sf001, services=True))
+    for table in ("surgery_extract", "outpatient_extract", "inpatient_extract", "emergency_extract"):
+        assert sum(1 for line in plan.splitlines() if "FileScan parquet" in line and table in line) == 1, table
+
+
 def test_lookup_and_totals_are_broadcast_without_nested_loops(spark, sf001):
     for services in (False, True):
         plan = _executed(_report(spark, sf001, services))
