@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from dxtally.operators.catalogue import BROADCAST_ROW_LIMIT, clean_catalogue, first_per_code
 from dxtally.profiles import CATALOGUE, CLEAN_SOURCE_COLUMNS
 from dxtally.sources.storage import load_catalogue, load_table, save_table, store_catalogue
-from dxtally.sources.tables import read_raw_catalogue, stored_table
+from dxtally.sources.tables import read_raw_catalogue, stored_table, table_signature
 from dxtally.workspace import table_path
 
 CLEAN_CATALOGUE = "clean_catalogue"
+LOOKUP_SCHEMA = "code string, source_row bigint, category string, subcategory string"
 REGROUPED_CATALOGUE = "clean_catalogue_regrouped"
 
 
@@ -21,14 +22,6 @@ _SAVED: dict[tuple[str, str, bool], tuple[tuple[int, int], str, int]] = {}
 _WRITER: dict[str, tuple[str, str, bool]] = {}
 
 
-def _signature(spark: SparkSession, path: str) -> tuple[int, int]:
-    """Modification time and total size of a stored table, from the file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return (fs.getFileStatus(hadoop_path).getModificationTime(), fs.getContentSummary(hadoop_path).getLength())
-
-
 def prepared_catalogue(
     spark: SparkSession, data_dir: str, regrouped: bool = False, reuse: bool = False
 ) -> tuple[DataFrame, int]:
@@ -39,23 +32,34 @@ def prepared_catalogue(
     same, unchanged raw catalogue is read again instead of rebuilt. Returns the
     saved table and its row count (from Parquet footers).
     """
+    if reuse:
+        path, rows = _saved_catalogue(spark, data_dir, regrouped)
+        return load_table(spark, path), rows
     source = stored_table(spark, data_dir, CATALOGUE.table)
-    key = (spark.sparkContext.applicationId, source, regrouped)
-    signature = _signature(spark, source)
-    saved = _SAVED.get(key)
-    if reuse and saved is not None and saved[0] == signature and _WRITER.get(saved[1]) == key:
-        return load_table(spark, saved[1]), saved[2]
+    signature = table_signature(spark, source)
     category = CATALOGUE.grouping if regrouped else CATALOGUE.category
     raw = read_raw_catalogue(spark, data_dir, [CATALOGUE.order, CATALOGUE.code, category, CATALOGUE.subcategory])
     path = table_path(spark, REGROUPED_CATALOGUE if regrouped else CLEAN_CATALOGUE)
     store_catalogue(clean_catalogue(raw, category), path)
     clean, rows = load_catalogue(spark, path)
     save_table(first_per_code(clean), lookup_location(path))
+    key = (spark.sparkContext.applicationId, source, regrouped)
     _SAVED[key] = (signature, path, rows)
     _WRITER[path] = key
     return clean, rows
 
 
+def _saved_catalogue(spark: SparkSession, data_dir: str, regrouped: bool) -> tuple[str, int]:
+    """Path and row count of this session's clean catalogue, built first if it is missing or stale."""
+    source = stored_table(spark, data_dir, CATALOGUE.table)
+    key = (spark.sparkContext.applicationId, source, regrouped)
+    saved = _SAVED.get(key)
+    if saved is None or saved[0] != table_signature(spark, source) or _WRITER.get(saved[1]) != key:
+        prepared_catalogue(spark, data_dir, regrouped)
+        saved = _SAVED[key]
+    return saved[1], saved[2]
+
+
 def lookup_location(clean_path: str) -> str:
     """Where the first row per code of a saved clean catalogue is kept."""
     return f"{clean_path}_first_rows"
@@ -69,10 +73,8 @@ def catalogue_lookup_table(spark: SparkSession, data_dir: str, regrouped: bool =
     deduplicating again. They are never more than the catalogue's rows, whose
     count bounds the broadcast.
     """
-    prepared_catalogue(spark, data_dir, regrouped, reuse=True)
-    key = (spark.sparkContext.applicationId, stored_table(spark, data_dir, CATALOGUE.table), regrouped)
-    _, path, rows = _SAVED[key]
-    firsts = load_table(spark, lookup_location(path))
+    path, rows = _saved_catalogue(spark, data_dir, regrouped)
+    firsts = spark.read.schema(LOOKUP_SCHEMA).parquet(lookup_location(path))
     return F.broadcast(firsts) if rows <= BROADCAST_ROW_LIMIT else firsts
 
 

@@ -125,16 +125,19 @@ def read_service_results(
 ) -> DataFrame:
     """Read a per-service result table back, ``service`` restored from the folders.
 
-    CSV results need the ``schema`` they were written with (the partition
-    column included) to get their types back.
+    ``schema`` is the schema the results were written with (the partition
+    column included); CSV results need it to get their types back, and
+    Parquet results skip reading footers with it.
     """
     fmt = fmt or output_format(spark)
     reader = spark.read.format(fmt).option("basePath", path)
     if fmt == "csv":
         if schema is None:
             raise ValueError("reading CSV results needs their schema")
-        data = [f for f in schema.fields if f.name != "service"]
-        service = [f for f in schema.fields if f.name == "service"]
-        reader = reader.schema(T.StructType(data + service)).option("header", True).option("escape", '"')
-        return reader.load(path).select(*schema.fieldNames())
-    return reader.load(path)
+        reader = reader.option("header", True).option("escape", '"')
+    if schema is None:
+        return reader.load(path)
+    # A known schema spares reading footers or headers; the partition column comes last.
+    data = [f for f in schema.fields if f.name != "service"]
+    service = [f for f in schema.fields if f.name == "service"]
+    return reader.schema(T.StructType(data + service)).load(path).select(*schema.fieldNames())

@@ -58,9 +58,28 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Schemas already read in this process, by path, modification time and size.
+_SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
+
+
+def table_signature(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Modification time and total size of a stored table, from the file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (fs.getFileStatus(hadoop_path).getModificationTime(), fs.getContentSummary(hadoop_path).getLength())
+
+
 def file_schema(spark: SparkSession, path: str) -> T.StructType:
-    """Schema of a stored table, from Parquet footers or a CSV header."""
-    return read_stored(spark, path).schema
+    """Schema of a stored table, from Parquet footers or a CSV header.
+
+    Remembered per path while the table's modification time and size stay
+    the same, so repeated jobs do not read the footers again.
+    """
+    key = (path, *table_signature(spark, path))
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = read_stored(spark, path).schema
+    return _SCHEMAS[key]
 
 
 def read_columns(spark: SparkSession, path: str, columns: Sequence[str], table: str) -> DataFrame:
