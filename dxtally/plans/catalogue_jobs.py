@@ -36,7 +36,7 @@ def prepared_catalogue(
         path, rows = _saved_catalogue(spark, data_dir, regrouped)
         return load_table(spark, path), rows
     source = stored_table(spark, data_dir, CATALOGUE.table)
-    signature = table_signature(spark, source)
+    signature = table_signature(spark, source, deep=True)
     category = CATALOGUE.grouping if regrouped else CATALOGUE.category
     raw = read_raw_catalogue(spark, data_dir, [CATALOGUE.order, CATALOGUE.code, category, CATALOGUE.subcategory])
     path = table_path(spark, REGROUPED_CATALOGUE if regrouped else CLEAN_CATALOGUE)
@@ -54,7 +54,7 @@ def _saved_catalogue(spark: SparkSession, data_dir: str, regrouped: bool) -> tup
     source = stored_table(spark, data_dir, CATALOGUE.table)
     key = (spark.sparkContext.applicationId, source, regrouped)
     saved = _SAVED.get(key)
-    if saved is None or saved[0] != table_signature(spark, source) or _WRITER.get(saved[1]) != key:
+    if saved is None or saved[0] != table_signature(spark, source, deep=True) or _WRITER.get(saved[1]) != key:
         prepared_catalogue(spark, data_dir, regrouped)
         saved = _SAVED[key]
     return saved[1], saved[2]

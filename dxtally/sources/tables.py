@@ -62,19 +62,26 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 _SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
 
 
-def table_signature(spark: SparkSession, path: str) -> tuple[int, int]:
-    """Modification time and total size of a stored table, from the file system."""
+def table_signature(spark: SparkSession, path: str, deep: bool = False) -> tuple[int, int]:
+    """Modification time and size of a stored table, from the file system.
+
+    By default only the path's own status is read (one call, whatever the
+    number of files). ``deep`` sums the sizes of every file below it, for
+    small tables whose rewrites must always be noticed.
+    """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return (fs.getFileStatus(hadoop_path).getModificationTime(), fs.getContentSummary(hadoop_path).getLength())
+    status = fs.getFileStatus(hadoop_path)
+    size = fs.getContentSummary(hadoop_path).getLength() if deep else status.getLen()
+    return (status.getModificationTime(), size)
 
 
 def file_schema(spark: SparkSession, path: str) -> T.StructType:
     """Schema of a stored table, from Parquet footers or a CSV header.
 
-    Remembered per path while the table's modification time and size stay
-    the same, so repeated jobs do not read the footers again.
+    Remembered per path while the path's modification time and size stay the
+    same, so repeated jobs do not read the footers again.
     """
     key = (path, *table_signature(spark, path))
     if key not in _SCHEMAS:
