@@ -31,12 +31,12 @@ def category_totals(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def attach_category_totals(df: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Put the category total on every row; null where the category is null."""
-    return df.join(F.broadcast(totals), [*by, "category"], "left")
+    return df.join(totals, [*by, "category"], "left")
 
 
 def join_category_totals(df: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pair categorised rows with their category total; rows without a category drop."""
-    return df.join(F.broadcast(totals), [*by, "category"], "inner")
+    return df.join(totals, [*by, "category"], "inner")
 
 
 def grand_totals(df: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -20,7 +20,6 @@ from dxtally.operators.frequency import label_counts
 from dxtally.operators.layout import rank_small
 from dxtally.operators.prepare import column_presence, flag_passes
 from dxtally.profiles import CATALOGUE, CLEAN_SOURCE_COLUMNS, SERVICES
-from dxtally.sources.storage import load_table
 from dxtally.sources.tables import (
     all_extracts,
     all_valid_encounters,
@@ -91,7 +90,8 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         rejected = rejected.unionByName(part)
     path = table_path(spark, "rejected_rows")
     rejected.write.mode("overwrite").partitionBy("service").parquet(path)
-    return load_table(spark, path).select("service", "record_id", "flag", "code", "label", "reason")
+    # The schema is declared because a run that rejects nothing leaves no file to infer it from.
+    return spark.read.schema(rejected.schema).parquet(path).select("service", "record_id", "flag", "code", "label", "reason")
 
 
 def _code_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from dxtally.functions.shares import category_share_of_total as category_share
 from dxtally.functions.shares import share_within_category as row_share
 from dxtally.operators.catalogue import catalogue_lookup as lookup_codes
-from dxtally.operators.frequency import attach_labels as attach_label_counts
 from dxtally.operators.frequency import code_frequency as frequency_table
 from dxtally.operators.frequency import count_by_code as code_counts
 from dxtally.operators.frequency import distinct_code_labels as code_label_pairs
@@ -57,9 +56,8 @@ def _valid(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
 
 
 def _categorised(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
-    """Unsorted frequency rows with catalogue category, as (code, label) pairs joined to counts."""
-    valid = _valid(spark, data_dir, service)
-    freq = attach_label_counts(code_counts(valid, BY), code_label_pairs(valid, BY), BY)
+    """Unsorted frequency rows with catalogue category."""
+    freq = frequency_table(_valid(spark, data_dir, service), BY)
     return lookup_codes(freq, catalogue_lookup_table(spark, data_dir))
 
 
@@ -110,8 +108,7 @@ def distinct_code_labels(spark: SparkSession, data_dir: str, service: str = DEFA
 
 def attach_labels(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
     """Each distinct (code, label) with its code's full count."""
-    valid = _valid(spark, data_dir, service)
-    return attach_label_counts(code_counts(valid, BY), code_label_pairs(valid, BY), BY).drop("service")
+    return frequency_table(_valid(spark, data_dir, service), BY).drop("service")
 
 
 def catalogue_lookup(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
@@ -174,15 +171,10 @@ def category_share_of_total(spark: SparkSession, data_dir: str, service: str = D
 
 def order_by_count(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
     """Frequency rows ranked by count, then code, then label."""
-    freq = attach_label_counts(*_counts_and_pairs(spark, data_dir, service), BY)
+    freq = frequency_table(_valid(spark, data_dir, service), BY)
     return rank_rows(freq, count_order(), BY).select("pos", "code", "n", "label")
 
 
-def _counts_and_pairs(spark: SparkSession, data_dir: str, service: str) -> tuple[DataFrame, DataFrame]:
-    valid = _valid(spark, data_dir, service)
-    return code_counts(valid, BY), code_label_pairs(valid, BY)
-
-
 def order_by_category(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
     """Category-summed rows ranked by category total, category, then count order."""
     summed = _with_category_sums(_categorised(spark, data_dir, service))
@@ -266,7 +258,7 @@ def blank_repeats(spark: SparkSession, data_dir: str, service: str = DEFAULT_SER
 def merged_layout_report(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
     """The full report in merged layout, stored with its span table as this service's result."""
     report = _report(spark, data_dir, service, matched_only=False, regrouped=False)
-    stored = _stored(spark, report.select("service", "pos", *REPORT_FIELDS), "category_report", service)
+    stored = _stored(spark, report.select("service", "pos", *REPORT_FIELDS), "merged_layout_source", service)
     spans = find_run_spans(stored.withColumn("service", F.lit(service)), BY)
     _stored(spark, spans, "merged_layout_spans", service)
     layout = blank_repeated_values(stored.withColumn("service", F.lit(service)), BY)
@@ -288,7 +280,7 @@ def _snapshot(stage: DataFrame) -> DataFrame:
 
 
 def stage_snapshots(
-    spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE, write: bool = True
+    spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE, write: bool = False
 ) -> DataFrame:
     """The four intermediate stages of the report, unioned with a ``stage`` column.
 

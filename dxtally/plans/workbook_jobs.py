@@ -83,7 +83,7 @@ def workbook_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     if count:
         names = ", ".join(r.source_file for r in rejected.select("source_file").limit(20).collect())
         warnings.warn(
-            f"{count} workbook(s) left out (unknown layout or missing headers), listed in {rejected_path}: {names}",
+            f"{count} workbook(s) left out (unknown layout or missing headers), all listed in {rejected_path}; the first are {names}",
             stacklevel=2,
         )
         listing = listing.join(rejected.select(F.col("source_file").alias("path")), "path", "left_anti")

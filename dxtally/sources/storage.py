@@ -72,7 +72,8 @@ def output_format(spark: SparkSession) -> str:
 
 
 def _writer(df: DataFrame, fmt: str):
-    writer = df.write.format(fmt)
+    # Explicit, because a session may make dynamic overwrites its default.
+    writer = df.write.format(fmt).option("partitionOverwriteMode", "static")
     if fmt == "csv":
         # A header row, doubled quotes, and spaces kept as they are.
         writer = (
@@ -134,7 +135,7 @@ def read_service_results(
     if fmt == "csv":
         if schema is None:
             raise ValueError("reading CSV results needs their schema")
-        reader = reader.option("header", True).option("escape", '"')
+        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
     if schema is None:
         return reader.load(path)
     # A known schema spares reading footers or headers; the partition column comes last.

@@ -54,7 +54,7 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     field is null; quotes are doubled inside quoted fields).
     """
     if path.endswith(".csv"):
-        return spark.read.option("header", True).option("escape", '"').csv(path)
+        return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
     return spark.read.parquet(path)
 
 

@@ -27,11 +27,12 @@ import sys
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from decimal import Decimal
 from xml.etree.ElementTree import iterparse
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dxtally.profiles import SERVICES
@@ -148,8 +149,8 @@ def _number_text(raw: str) -> str:
         value = float(s)
     except ValueError:
         return raw
-    if value.is_integer() and abs(value) < 1e17:
-        return str(int(value))
+    if value.is_integer():
+        return str(int(Decimal(s)))
     return repr(value)
 
 
@@ -174,8 +175,11 @@ def cell_text(kind: str | None, value: str | None, inline: str | None, shared: l
 
 
 def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str | None]]]:
-    """``(row number, {column index: text})`` for each row of the first sheet."""
-    zf = zipfile.ZipFile(io.BytesIO(content))
+    """``(row number, {column index: text})`` for each row of the first sheet; none if it is no whole workbook."""
+    try:
+        zf = zipfile.ZipFile(io.BytesIO(content))
+    except zipfile.BadZipFile:  # an upload cut off, or a lock file that only has the name of a workbook
+        return
     sheet, sst = _locate(zf)
     if sheet is None or sheet not in zf.namelist():
         return
@@ -338,18 +342,15 @@ def ship_decoder() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def spread_files(listing: DataFrame, max_tasks: int | None = None) -> DataFrame:
-    """Listing cut to ``path, content`` and spread over tasks by path.
+def spread_files(listing: DataFrame) -> DataFrame:
+    """Listing cut to ``path, content``, with one file per task.
 
-    With no more files than ``max_tasks`` (default: four per core of the
-    cluster) each file gets a task of its own; beyond that files share tasks
-    and are decoded one after another. The file count comes from the
-    ``path`` column alone; the contents move once, in the repartition.
+    Files are numbered by path, which takes their names alone, and each is placed
+    by its number. The contents move once, in the repartition.
     """
-    files = listing.select("path", "content")
-    count = listing.select("path").count()
-    limit = max_tasks or 4 * listing.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(1, min(count, limit)), "path")
+    numbers = listing.select("path").distinct().select("path", (F.row_number().over(Window.orderBy("path")) - 1).alias("number"))
+    files = listing.select("path", "content").join(numbers, "path")
+    return files.repartitionById(max(1, numbers.count()), F.col("number")).drop("number")
 
 
 ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"

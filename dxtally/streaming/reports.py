@@ -49,7 +49,7 @@ def extract_stream(
     The schema is declared from the service's three columns; ``file_glob``
     picks the service's files when several extracts share a folder.
     """
-    reader = spark.readStream.option("pathGlobFilter", file_glob or f"{profile.table}*.parquet")
+    reader = spark.readStream
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if file_glob is None:
@@ -57,7 +57,8 @@ def extract_stream(
     else:
         stored = {}
     declared = T.StructType([T.StructField(c, stored.get(c, T.StringType()), True) for c in profile.columns])
-    raw = reader.schema(declared).parquet(folder)
+    # The pattern is part of the path, so it finds single files and folders of part files alike.
+    raw = reader.schema(declared).parquet(f"{folder.rstrip('/')}/{file_glob or f'{profile.table}*.parquet'}")
     return normalise(raw.where(F.col(f"`{profile.flag_column}`") == F.lit(profile.keep_value)), profile)
 
 
@@ -84,7 +85,15 @@ def _read_result(spark: SparkSession, output: str, schema: str) -> DataFrame:
 def _run(
     counts: DataFrame, refresh: Callable[[DataFrame, int], None], checkpoint: str, once: bool
 ) -> StreamingQuery:
-    writer = counts.writeStream.outputMode("complete").foreachBatch(refresh).option("checkpointLocation", checkpoint)
+    def refresh_once(pairs: DataFrame, epoch_id: int) -> None:
+        # The refresh reads the counts several times; they come out of the state store once.
+        pairs.persist()
+        try:
+            refresh(pairs, epoch_id)
+        finally:
+            pairs.unpersist()
+
+    writer = counts.writeStream.outputMode("complete").foreachBatch(refresh_once).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

@@ -15,12 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from dxtally.sources.workbooks import INGEST_SCHEMA, ingest_partition, one_file_per_batch, ship_decoder
 from dxtally.workspace import run_path
 
+LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 INGEST_COLUMNS = ("source_file", "source_row", "service", "flag", "code", "label")
 
 
 def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """A stream of ``.xlsx`` files landing in ``folder``, as a binary-file listing."""
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+    reader = spark.readStream.format("binaryFile").schema(LISTING_SCHEMA).option("pathGlobFilter", "*.xlsx")
+    reader = reader.option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.load(folder)
@@ -31,10 +33,10 @@ def listing_stream(
 ) -> DataFrame:
     """A stream of stored binary-file listings (``path, content`` rows) landing in ``folder``."""
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def decode_stream(listing: DataFrame) -> DataFrame:
@@ -65,4 +67,4 @@ def streaming_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     output = f"{run}/table"
     query = start_ingest(listing_stream(spark, data_dir), output, f"{run}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(output).select(*INGEST_COLUMNS)
+    return spark.read.schema(INGEST_SCHEMA).parquet(output).select(*INGEST_COLUMNS)

@@ -39,20 +39,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Return the folder under which this application's jobs write their tables."""
+    """Return the folder under which jobs write their tables; later applications find them there."""
     base = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not base:
         base = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    if not base:
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         if not _is_local(spark):
             raise ValueError(f"set {OUTPUT_DIR_KEY} or {CHECKPOINT_DIR_KEY} to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="dxtally-output-")
         spark.conf.set(OUTPUT_DIR_KEY, base)
-    return f"{base.rstrip('/')}/dxtally-tables/{spark.sparkContext.applicationId}"
+    return f"{base.rstrip('/')}/dxtally-tables"
 
 
 def table_path(spark: SparkSession, name: str) -> str:
-    """Path of the job table ``name`` for this application."""
+    """Path of the job table ``name``."""
     return f"{output_root(spark)}/{name}"
 
 
