@@ -35,7 +35,7 @@ OWN_CLASSES, ENDINGS = 32, 32
 #: Contexts that features tell apart: frequent words, shapes of other words, and the beginning.
 CONTEXT_WORDS, SHAPES, PAIRS = 1024, 1024, 4096
 CLASSES, CONTEXTS = OWN_CLASSES + ENDINGS, CONTEXT_WORDS + SHAPES + 1
-ROUNDS, BATCH, RATE, SMOOTH = 2, 8192, 0.1, 0.1
+ROUNDS, BATCH, RATE, SMOOTH = 2, 2048, 0.1, 0.1
 END = 1
 
 
@@ -80,22 +80,28 @@ class Model:
         return np.stack([last, CONTEXTS + second, 2 * CONTEXTS + third, 3 * CONTEXTS + pair])
 
 
-def _log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    total = weights[-1] + sum(np.take(weights, own, axis=0) for own in rows)
+def _probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The probability of every class at each token."""
+    total = np.take(weights, rows[0], axis=0)
+    for own in rows[1:]:
+        total += np.take(weights, own, axis=0)
+    total += weights[-1]
     total -= total.max(1, keepdims=True)
-    return total - np.log(np.exp(total).sum(1, keepdims=True))
+    np.exp(total, out=total)
+    total /= total.sum(1, keepdims=True)
+    return total
 
 
 def follow_gradient(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
     """Move the weights along the gradient of the classes' log probability, a batch of tokens at a time."""
     for at in range(0, len(classes), BATCH):
         own, truth = rows[:, at : at + BATCH], classes[at : at + BATCH]
-        error = np.exp(_log_softmax(weights, own))
+        error = _probabilities(weights, own)
         error[np.arange(len(truth)), truth] -= 1
         for row in own:
-            order = np.argsort(row, kind="stable")
+            order = np.argsort(row.astype(np.uint16), kind="stable")  # 16 bits hold every row and sort fastest
             opens = np.flatnonzero(np.append(True, np.diff(row[order]) > 0))
-            touched, step = row[order[opens]], np.add.reduceat(error[order], opens, axis=0)
+            touched, step = row[order[opens]], np.add.reduceat(np.take(error, order, axis=0), opens, axis=0)
             squares[touched] += step**2
             weights[touched] -= RATE * step / np.sqrt(squares[touched])
         step = error.sum(0)
@@ -221,8 +227,8 @@ def score_texts(documents: DataFrame, model: Model, counts: DataFrame, doc_id: s
         gain = np.empty(len(word))
         for at in range(0, len(word), BATCH):
             own = classes[at : at + BATCH]
-            gain[at : at + BATCH] = _log_softmax(model.weights, rows[:, at : at + BATCH])[np.arange(len(own)), own]
-        gain = gain / np.log(10) - model.in_class[classes]
+            gain[at : at + BATCH] = _probabilities(model.weights, rows[:, at : at + BATCH])[np.arange(len(own)), own]
+        gain = np.log10(np.maximum(gain, 1e-30)) - model.in_class[classes]
         known, starts = count > 0, first[:-1]
         rare = np.append(0, np.cumsum(~known))[first]
         return pa.RecordBatch.from_arrays(

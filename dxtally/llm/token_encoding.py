@@ -58,6 +58,8 @@ class Encoder:
         # Each access to one of these parts makes a new wrapper, so they are taken once.
         normalizer, pre_tokenizer = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.normalize = normalizer.normalize_str if normalizer else str
+        # On ASCII letters a normalizer can at most change capitals, which Python does faster.
+        self.normalize_ascii = str.lower if self.normalize("aZ") == "az" else str
         self.split, self.merge = pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added) or r"(?!)")
@@ -79,8 +81,10 @@ class Encoder:
 
     def letters(self, word: str, spaced: bool) -> bytes:
         """The packed ids of a word of letters alone, with or without a space before it."""
-        plain = self.normalize(word)
-        if not plain.isascii():
+        if word.isascii():
+            plain = self.normalize_ascii(word)
+        else:
+            plain = self.normalize(word)
             if not plain.isalpha():  # a capital whose small form has a mark of its own
                 return self.pack(" " + word if spaced else word)
             plain = plain.encode().decode("latin-1").translate(_BYTE_LETTERS)
