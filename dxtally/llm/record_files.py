@@ -18,6 +18,7 @@ from __future__ import annotations
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -63,17 +64,22 @@ def masked(crc: int) -> int:
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
+@lru_cache(maxsize=1 << 16)
+def _header(size: int) -> bytes:
+    """A payload's length with its checksum; many records have the same."""
+    length = struct.pack("<Q", size)
+    return length + struct.pack("<I", masked(crc32c(length)))
+
+
 def frame(payload: bytes) -> bytes:
     """One record."""
-    length = struct.pack("<Q", len(payload))
-    return b"".join([length, struct.pack("<I", masked(crc32c(length))), payload, struct.pack("<I", masked(crc32c(payload)))])
+    return b"".join([_header(len(payload)), payload, struct.pack("<I", masked(crc32c(payload)))])
 
 
 def unframe(record: bytes) -> bytes:
     """A record's payload; raises ValueError if it is damaged."""
-    length = struct.unpack("<Q", record[:8])[0]
     payload = record[12:-4]
-    if length != len(payload) or record[8:12] + record[-4:] != struct.pack("<II", masked(crc32c(record[:8])), masked(crc32c(payload))):
+    if record[:12] != _header(len(payload)) or record[-4:] != struct.pack("<I", masked(crc32c(payload))):
         raise ValueError("damaged record")
     return payload
 
@@ -100,8 +106,8 @@ def write_records(documents: DataFrame, folder: str, tokenizer: str, end_id: int
         with store.open_output_stream(f"{path}/{name}") as out:
             while first is not None:
                 rows = []
-                for value in first.column("_text"):
-                    payload = own.packed(value.as_py()) + end
+                for value in first.column("_text").to_pylist():
+                    payload = own.packed(value) + end
                     record = frame(payload)
                     out.write(record)
                     rows.append((part, name, at, len(record), own.kind.itemsize, start, len(payload) // own.kind.itemsize))

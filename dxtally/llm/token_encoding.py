@@ -38,7 +38,7 @@ class _Words(dict):
         if len(self) >= CACHE_WORDS:
             self.clear()
         plain = _PLAIN.fullmatch(word)
-        if plain and plain[1].isalpha() and not self.encoder.added.search(word):
+        if plain and plain[1].isalpha() and not (self.encoder.added_in_plain and self.encoder.added.search(word)):
             ids = self.encoder.letters(plain[1], bool(self.before))
             if plain[2]:
                 ids += self.encoder.piece(plain[2])
@@ -61,8 +61,10 @@ class Encoder:
         # On ASCII letters a normalizer can at most change capitals, which Python does faster.
         self.normalize_ascii = str.lower if self.normalize("aZ") == "az" else str
         self.split, self.merge = pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = re.compile("|".join(added) or r"(?!)")
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        # Letters with punctuation behind them can't hold a token in which a letter follows punctuation.
+        self.added_in_plain = not all(re.search(r"[!-/:-@\[-`{-~][^\W\d_]", t) for t in added)
         self.space = self.split(self.normalize(" a"))[0][0][:-1]  # how a space before a word is written, if at all
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.kind = np.dtype(self.code)
