@@ -9,7 +9,7 @@ from dxtally.operators.catalogue import BROADCAST_ROW_LIMIT, clean_catalogue, fi
 from dxtally.profiles import CATALOGUE, CLEAN_SOURCE_COLUMNS
 from dxtally.sources.storage import load_catalogue, load_table, save_table, store_catalogue
 from dxtally.sources.tables import read_raw_catalogue, stored_table, table_signature
-from dxtally.workspace import table_path
+from dxtally.workspace import checkpoint_dir, run_path, table_path
 
 CLEAN_CATALOGUE = "clean_catalogue"
 LOOKUP_SCHEMA = "code string, source_row bigint, category string, subcategory string"
@@ -17,52 +17,51 @@ REGROUPED_CATALOGUE = "clean_catalogue_regrouped"
 
 
 # Saved clean catalogues of this process: (application, source, regrouped) ->
-# (source signature, saved path, row count), and which key last wrote a path.
-_SAVED: dict[tuple[str, str, bool], tuple[tuple[int, int], str, int]] = {}
+# (source signature, saved path, lookup path, row count), and which key last wrote a path.
+_SAVED: dict[tuple[str, str, bool], tuple[tuple[int, int], str, str, int]] = {}
 _WRITER: dict[str, tuple[str, str, bool]] = {}
 
 
 def prepared_catalogue(
     spark: SparkSession, data_dir: str, regrouped: bool = False, reuse: bool = False
 ) -> tuple[DataFrame, int]:
-    """Build and save the clean catalogue, then read the saved table back.
+    """Build and save the clean catalogue, and return its rows.
 
     ``regrouped`` puts the suggested grouping in place of the category.
     With ``reuse``, a clean catalogue this application already saved from the
     same, unchanged raw catalogue is read again instead of rebuilt. Returns the
-    saved table and its row count (from Parquet footers).
+    rows and their count. New rows are checkpointed first, and each save writes
+    a lookup table of its own, so what was returned earlier stays readable.
     """
     if reuse:
-        path, rows = _saved_catalogue(spark, data_dir, regrouped)
+        path, _, rows = _saved_catalogue(spark, data_dir, regrouped)
         return load_table(spark, path), rows
     source = stored_table(spark, data_dir, CATALOGUE.table)
     signature = table_signature(spark, source, deep=True)
     category = CATALOGUE.grouping if regrouped else CATALOGUE.category
     raw = read_raw_catalogue(spark, data_dir, [CATALOGUE.order, CATALOGUE.code, category, CATALOGUE.subcategory])
     path = table_path(spark, REGROUPED_CATALOGUE if regrouped else CLEAN_CATALOGUE)
-    store_catalogue(clean_catalogue(raw, category), path)
-    clean, rows = load_catalogue(spark, path)
-    save_table(first_per_code(clean), lookup_location(path))
+    checkpoint_dir(spark)
+    clean = clean_catalogue(raw, category).checkpoint()
+    store_catalogue(clean, path)
+    rows = load_catalogue(spark, path)[1]
+    lookup = run_path(spark, "catalogue_lookup")
+    save_table(first_per_code(clean), lookup)
     key = (spark.sparkContext.applicationId, source, regrouped)
-    _SAVED[key] = (signature, path, rows)
+    _SAVED[key] = (signature, path, lookup, rows)
     _WRITER[path] = key
     return clean, rows
 
 
-def _saved_catalogue(spark: SparkSession, data_dir: str, regrouped: bool) -> tuple[str, int]:
-    """Path and row count of this session's clean catalogue, built first if it is missing or stale."""
+def _saved_catalogue(spark: SparkSession, data_dir: str, regrouped: bool) -> tuple[str, str, int]:
+    """Path, lookup path and row count of this session's clean catalogue, built first if it is missing or stale."""
     source = stored_table(spark, data_dir, CATALOGUE.table)
     key = (spark.sparkContext.applicationId, source, regrouped)
     saved = _SAVED.get(key)
     if saved is None or saved[0] != table_signature(spark, source, deep=True) or _WRITER.get(saved[1]) != key:
         prepared_catalogue(spark, data_dir, regrouped)
         saved = _SAVED[key]
-    return saved[1], saved[2]
-
-
-def lookup_location(clean_path: str) -> str:
-    """Where the first row per code of a saved clean catalogue is kept."""
-    return f"{clean_path}_first_rows"
+    return saved[1:]
 
 
 def catalogue_lookup_table(spark: SparkSession, data_dir: str, regrouped: bool = False) -> DataFrame:
@@ -73,8 +72,8 @@ def catalogue_lookup_table(spark: SparkSession, data_dir: str, regrouped: bool =
     deduplicating again. They are never more than the catalogue's rows, whose
     count bounds the broadcast.
     """
-    path, rows = _saved_catalogue(spark, data_dir, regrouped)
-    firsts = spark.read.schema(LOOKUP_SCHEMA).parquet(lookup_location(path))
+    _, lookup, rows = _saved_catalogue(spark, data_dir, regrouped)
+    firsts = spark.read.schema(LOOKUP_SCHEMA).parquet(lookup)
     return F.broadcast(firsts) if rows <= BROADCAST_ROW_LIMIT else firsts
 
 

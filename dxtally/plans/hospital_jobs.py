@@ -37,11 +37,14 @@ def _services(services: Sequence[str] | None) -> list[str]:
     return names
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str, services: Sequence[str]) -> DataFrame:
-    path = table_path(spark, name)
-    write_service_results(df, path, services)
-    stored = read_service_results(spark, path, schema=df.schema).where(F.col("service").isin(list(services)))
-    return stored.select("service", *[c for c in df.columns if c != "service"])
+def _published(spark: SparkSession, ranked: DataFrame, name: str, services: Sequence[str]) -> DataFrame:
+    """Write ``ranked`` as the results of ``services`` in table ``name`` and return its rows.
+
+    Ranked rows are checkpointed, so the returned rows stay readable when a
+    later run replaces the table.
+    """
+    write_service_results(ranked, table_path(spark, name), services)
+    return ranked
 
 
 def services_report(
@@ -56,7 +59,7 @@ def services_report(
 def all_services_report(spark: SparkSession, data_dir: str, services: Sequence[str] | None = None) -> DataFrame:
     """The full category report per service, stored partitioned by service."""
     names = _services(services)
-    return _stored(spark, services_report(spark, data_dir, names), "all_services_report", names)
+    return _published(spark, services_report(spark, data_dir, names), "all_services_report", names)
 
 
 def all_services_report_matched(
@@ -65,7 +68,7 @@ def all_services_report_matched(
     """The matched-only category report per service, stored partitioned by service."""
     names = _services(services)
     report = services_report(spark, data_dir, names, matched_only=True)
-    return _stored(spark, report, "all_services_report_matched", names)
+    return _published(spark, report, "all_services_report_matched", names)
 
 
 def all_services_code_frequency(
@@ -75,7 +78,7 @@ def all_services_code_frequency(
     names = _services(services)
     freq = frequency_table(all_valid_encounters(spark, data_dir, names), BY)
     ranked = rank_rows(freq, count_order(), BY).select("service", "pos", "code", "n", "label")
-    return _stored(spark, ranked, "all_services_code_frequency", names)
+    return _published(spark, ranked, "all_services_code_frequency", names)
 
 
 def hospital_wide_report(spark: SparkSession, data_dir: str) -> DataFrame:

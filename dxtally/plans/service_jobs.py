@@ -73,6 +73,16 @@ def _stored(spark: SparkSession, df: DataFrame, name: str, service: str) -> Data
     return stored.where(F.col("service") == service).drop("service")
 
 
+def _published(spark: SparkSession, ranked: DataFrame, name: str, service: str) -> DataFrame:
+    """Write ``ranked`` as this service's result in table ``name`` and return its rows.
+
+    Ranked rows are checkpointed, so the returned rows stay readable when a
+    later run replaces the table.
+    """
+    write_service_results(ranked, table_path(spark, name), [service])
+    return ranked.drop("service")
+
+
 def normalized_extract(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
     """Every row of the service's extract as ``service, flag, code, label``."""
     return resolve_extract(spark, data_dir, service)
@@ -206,7 +216,7 @@ def code_frequency(spark: SparkSession, data_dir: str, service: str = DEFAULT_SE
     """The ranked frequency table, stored as this service's result."""
     freq = frequency_table(_valid(spark, data_dir, service), BY)
     ranked = rank_rows(freq, count_order(), BY).select("service", "pos", "code", "n", "label")
-    return _stored(spark, ranked, "code_frequency", service)
+    return _published(spark, ranked, "code_frequency", service)
 
 
 def _report(spark: SparkSession, data_dir: str, service: str, matched_only: bool, regrouped: bool) -> DataFrame:
@@ -218,25 +228,25 @@ def _report(spark: SparkSession, data_dir: str, service: str, matched_only: bool
 def category_report(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
     """The flagship report, uncategorised codes kept; stored as this service's result."""
     report = _report(spark, data_dir, service, matched_only=False, regrouped=False)
-    return _stored(spark, report, "category_report", service)
+    return _published(spark, report, "category_report", service)
 
 
 def category_report_matched(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
     """The report over categorised codes only; stored as this service's result."""
     report = _report(spark, data_dir, service, matched_only=True, regrouped=False)
-    return _stored(spark, report, "category_report_matched", service)
+    return _published(spark, report, "category_report_matched", service)
 
 
 def regrouped_category_report(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
     """The full report with codes grouped by the catalogue's suggested grouping."""
     report = _report(spark, data_dir, service, matched_only=False, regrouped=True)
-    return _stored(spark, report, "regrouped_category_report", service)
+    return _published(spark, report, "regrouped_category_report", service)
 
 
 def regrouped_report_matched(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
     """The matched-only report by suggested grouping; stored as this service's result."""
     report = _report(spark, data_dir, service, matched_only=True, regrouped=True)
-    return _stored(spark, report, "regrouped_report_matched", service)
+    return _published(spark, report, "regrouped_report_matched", service)
 
 
 def run_spans(
@@ -258,11 +268,9 @@ def blank_repeats(spark: SparkSession, data_dir: str, service: str = DEFAULT_SER
 def merged_layout_report(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
     """The full report in merged layout, stored with its span table as this service's result."""
     report = _report(spark, data_dir, service, matched_only=False, regrouped=False)
-    stored = _stored(spark, report.select("service", "pos", *REPORT_FIELDS), "merged_layout_source", service)
-    spans = find_run_spans(stored.withColumn("service", F.lit(service)), BY)
-    _stored(spark, spans, "merged_layout_spans", service)
-    layout = blank_repeated_values(stored.withColumn("service", F.lit(service)), BY)
-    return _stored(spark, layout.select("service", "pos", *REPORT_FIELDS), "merged_layout_report", service)
+    write_service_results(find_run_spans(report, BY), table_path(spark, "merged_layout_spans"), [service])
+    layout = blank_repeated_values(report, BY).select("service", "pos", *REPORT_FIELDS)
+    return _published(spark, layout, "merged_layout_report", service)
 
 
 STAGES = ("frequency", "categorised", "ordered", "totalled")

@@ -13,21 +13,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dxtally.functions.services import keep_value_of
+from dxtally.operators.catalogue import catalogue_lookup, lookup_table
+from dxtally.operators.frequency import code_frequency
 from dxtally.plans.catalogue_jobs import catalogue_lookup_table
 from dxtally.plans.reports import REPORT_FIELDS, category_report
 from dxtally.profiles import SERVICE_NAMES
-from dxtally.sources.storage import load_table, read_service_results, save_table, write_service_results
-from dxtally.sources.tables import table_location
-from dxtally.sources.workbooks import ingest_workbooks, one_file_per_batch, rejected_files, validate_workbooks
-from dxtally.workspace import table_path
+from dxtally.sources.storage import (
+    load_catalogue,
+    load_table,
+    read_service_results,
+    save_table,
+    store_catalogue,
+    write_service_results,
+)
+from dxtally.sources.tables import all_valid_encounters, table_location
+from dxtally.sources.workbooks import (
+    CATALOGUE_FILE,
+    identify_workbooks,
+    ingest_workbooks,
+    one_file_per_batch,
+    read_catalogue_workbook,
+    rejected_files,
+    validate_workbooks,
+)
+from dxtally.workspace import run_path, table_path
 
 WORKBOOK_TABLE = "extract_workbooks"
+FOLDER_TABLE = "monthly_workbooks"
+SAVED_CATALOGUE = "catalogue_from_workbook"
 INGEST_COLUMNS = ("source_file", "source_row", "service", "flag", "code", "label")
 
 
-def read_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored binary-file listing of the workbooks."""
-    return spark.read.parquet(table_location(data_dir, WORKBOOK_TABLE))
+def read_listing(spark: SparkSession, data_dir: str, table: str = WORKBOOK_TABLE) -> DataFrame:
+    """A stored binary-file listing of workbooks."""
+    return spark.read.parquet(table_location(data_dir, table))
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +112,100 @@ def workbook_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(spark, "workbook_category_report")
     write_service_results(report, path, list(SERVICE_NAMES))
     return read_service_results(spark, path, schema=report.schema).select("service", "pos", *REPORT_FIELDS)
+
+
+def _identified(spark: SparkSession, listing: DataFrame) -> DataFrame:
+    """What each file of a mixed folder holds, stored as one small row per file."""
+    path = run_path(spark, "workbook_contents")
+    with one_file_per_batch(spark):
+        save_table(identify_workbooks(listing), path)
+    return load_table(spark, path)
+
+
+def _warn_left_out(contents: DataFrame) -> None:
+    """Name every file that gives no rows, with the reason."""
+    left_out = contents.where(F.col("reason").isNotNull()).orderBy("source_file").toLocalIterator()
+    lines = [f"{r.source_file}: {r.reason}" for r in left_out]
+    if lines:
+        warnings.warn("workbooks left out:\n" + "\n".join(lines), stacklevel=3)
+
+
+def _folder_rows(spark: SparkSession, listing: DataFrame, contents: DataFrame) -> DataFrame:
+    """The valid encounters of all extract workbooks in a mixed folder, decoded once into a table of this run."""
+    extracts = contents.where(F.col("holds").isin(*SERVICE_NAMES)).select(F.col("source_file").alias("path"))
+    path = run_path(spark, "ingested_folder")
+    with one_file_per_batch(spark):
+        save_table(ingest_workbooks(listing.join(extracts, "path", "left_semi")), path)
+    return load_table(spark, path).where(F.col("flag") == keep_value_of(F.col("service")))
+
+
+def save_workbook_catalogue(spark: SparkSession, listing: DataFrame, contents: DataFrame | None = None) -> None:
+    """Save the clean catalogue from the catalogue workbook of a folder, replacing the one saved before.
+
+    A folder without a catalogue workbook leaves the saved one as it is. With
+    several, nothing is saved and a ``ValueError`` names them, because which
+    one is current can't be told.
+    """
+    contents = _identified(spark, listing) if contents is None else contents
+    names = [r.source_file for r in contents.where(F.col("holds") == CATALOGUE_FILE).toLocalIterator()]
+    if len(names) > 1:
+        raise ValueError(f"more than one catalogue workbook: {', '.join(sorted(names))}")
+    if names:
+        clean = read_catalogue_workbook(listing.where(F.col("path") == names[0]))
+        store_catalogue(clean, table_path(spark, SAVED_CATALOGUE))
+
+
+def load_workbook_catalogue(spark: SparkSession) -> DataFrame:
+    """The clean catalogue that this or an earlier application saved; no workbook is read."""
+    return load_catalogue(spark, table_path(spark, SAVED_CATALOGUE))[0]
+
+
+def catalogue_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the catalogue of a folder of workbooks for later runs, and load it as they do."""
+    save_workbook_catalogue(spark, read_listing(spark, data_dir, FOLDER_TABLE))
+    return load_workbook_catalogue(spark)
+
+
+def folder_reports(spark: SparkSession, listing: DataFrame) -> DataFrame:
+    """Every service's category report from one folder of workbooks, the catalogue among them.
+
+    Files are told apart by their header row. Those that are damaged, lack a
+    needed header or hold something else are named in a warning. The catalogue
+    is saved for later runs, and a folder without one uses the saved one. Each
+    service's report replaces its previous one in ``workbook_folder_reports``.
+    """
+    contents = _identified(spark, listing)
+    _warn_left_out(contents)
+    save_workbook_catalogue(spark, listing, contents)
+    clean, rows = load_catalogue(spark, table_path(spark, SAVED_CATALOGUE))
+    report = category_report(_folder_rows(spark, listing, contents), lookup_table(clean, rows), by=("service",))
+    write_service_results(report, table_path(spark, "workbook_folder_reports"), list(SERVICE_NAMES))
+    return report.select("service", "pos", *REPORT_FIELDS)
+
+
+def workbook_folder_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``folder_reports`` over the stored listing ``monthly_workbooks``."""
+    return folder_reports(spark, read_listing(spark, data_dir, FOLDER_TABLE))
+
+
+def workbook_vs_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the frequency table that differ between the workbooks and the stored extracts.
+
+    One row per service, code and label that only one side has or whose count
+    differs: ``workbook_n``, ``stored_n`` (null where the row is missing), their
+    ``difference`` and the code's ``category`` in the stored catalogue.
+    """
+    listing = read_listing(spark, data_dir, FOLDER_TABLE)
+    contents = _identified(spark, listing)
+    _warn_left_out(contents)
+    by = ("service",)
+    workbooks = code_frequency(_folder_rows(spark, listing, contents), by).withColumnRenamed("n", "workbook_n")
+    stored = code_frequency(all_valid_encounters(spark, data_dir), by).withColumnRenamed("n", "stored_n")
+    # Grouping, unlike a join, takes null labels as equal, and each side has a row at most once.
+    both = workbooks.unionByName(stored, allowMissingColumns=True).groupBy("service", "code", "label")
+    sides = both.agg(F.max("workbook_n").alias("workbook_n"), F.max("stored_n").alias("stored_n"))
+    differing = sides.where(~F.col("workbook_n").eqNullSafe(F.col("stored_n")))
+    difference = F.coalesce("workbook_n", F.lit(0)) - F.coalesce("stored_n", F.lit(0))
+    return catalogue_lookup(differing, catalogue_lookup_table(spark, data_dir)).select(
+        "service", "code", "label", "category", "workbook_n", "stored_n", difference.alias("difference")
+    )

@@ -109,6 +109,9 @@ CATALOGUE = CatalogueLayout()
 # Raw catalogue columns the clean catalogue is built from.
 CLEAN_SOURCE_COLUMNS = (CATALOGUE.order, CATALOGUE.code, CATALOGUE.category, CATALOGUE.subcategory)
 
+# Headers of the raw catalogue's code, category and subcategory when it arrives as a workbook.
+CATALOGUE_HEADERS = ("COD_4", "CATEGORÍA", "SUBCATEGORÍA")
+
 # Engine column of each report column, and its header in the workbook
 # report layout, in report order.
 REPORT_HEADERS: dict[str, str] = {

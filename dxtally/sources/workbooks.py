@@ -25,17 +25,19 @@ import posixpath
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from decimal import Decimal
-from xml.etree.ElementTree import iterparse
+from itertools import islice
+from xml.etree.ElementTree import ParseError, iterparse
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dxtally.profiles import SERVICES
+from dxtally.profiles import CATALOGUE_HEADERS, SERVICES
 
 # Cell texts read as null: pandas' default missing-value markers, which the
 # workbook reports have always treated as empty.
@@ -50,6 +52,9 @@ NULL_TOKENS = frozenset(
 INGEST_SCHEMA = (
     "source_file string, source_row bigint, service string, flag string, code string, label string"
 )
+CATALOGUE_SCHEMA = "source_row bigint, code string, category string, subcategory string"
+CONTENTS_SCHEMA = "source_file string, holds string, reason string"
+CATALOGUE_FILE = "catalogue"
 VALIDATION_SCHEMA = "source_file string, service string, data_rows bigint, missing_columns array<string>"
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -174,15 +179,28 @@ def cell_text(kind: str | None, value: str | None, inline: str | None, shared: l
     return None if text is None or text in NULL_TOKENS else text
 
 
-def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str | None]]]:
-    """``(row number, {column index: text})`` for each row of the first sheet; none if it is no whole workbook."""
+# What opening a file raises that is cut off, damaged, encrypted or no workbook at all.
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, ParseError, KeyError, NotImplementedError, RuntimeError, EOFError)
+
+
+def _open_book(content: bytes) -> tuple[zipfile.ZipFile, str, str | None] | None:
+    """The archive and the part names of its first sheet and shared strings; None if it is no whole workbook."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
-    except zipfile.BadZipFile:  # an upload cut off, or a lock file that only has the name of a workbook
-        return
-    sheet, sst = _locate(zf)
-    if sheet is None or sheet not in zf.namelist():
+        if zf.testzip() is not None:
+            return None
+        sheet, sst = _locate(zf)
+    except _UNREADABLE:
+        return None
+    return None if sheet is None or sheet not in zf.namelist() else (zf, sheet, sst)
+
+
+def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str | None]]]:
+    """``(row number, {column index: text})`` for each row of the first sheet; none if it is no whole workbook."""
+    book = _open_book(content)
+    if book is None:
         return
+    zf, sheet, sst = book
     shared = _shared_strings(zf, sst)
     parent = None
     counter = 0
@@ -263,6 +281,32 @@ def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
         )
 
 
+def decode_catalogue(content: bytes) -> Iterator[tuple]:
+    """Rows ``(source_row, code, category, subcategory)`` of a catalogue workbook; ``source_row`` starts at 1."""
+    columns: list[int] | None = None
+    for number, cells in sheet_rows(content):
+        if columns is not None:
+            yield (number - 1, *(cells.get(at) for at in columns))
+            continue
+        positions = _layout(cells)[1]
+        if number != 1 or not positions.keys() >= set(CATALOGUE_HEADERS):
+            return
+        columns = [positions[h] for h in CATALOGUE_HEADERS]
+
+
+def identify_workbook(path: str, content: bytes) -> tuple[str, str | None, str | None]:
+    """``(source_file, holds, reason)``: a service's name or ``catalogue``, or else why the file is of no use."""
+    if _open_book(content) is None:
+        return path, None, "not a whole workbook"
+    number, header = next(sheet_rows(content), (0, {}))
+    service, positions, missing = _layout(header if number == 1 else {})
+    if missing:
+        return path, None, f"{service} without {', '.join(missing)}"
+    if service is None and positions.keys() >= set(CATALOGUE_HEADERS):
+        return path, CATALOGUE_FILE, None
+    return path, service, None if service else "neither an extract nor a catalogue"
+
+
 def check_workbook(path: str, content: bytes, count_rows: bool = True) -> tuple:
     """``(source_file, service, data_rows, missing_columns)`` of one workbook.
 
@@ -301,6 +345,10 @@ _VALIDATION_ARROW = pa.schema(
         ("missing_columns", pa.list_(pa.string())),
     ]
 )
+_CATALOGUE_ARROW = pa.schema(
+    [("source_row", pa.int64()), ("code", pa.string()), ("category", pa.string()), ("subcategory", pa.string())]
+)
+_CONTENTS_ARROW = pa.schema([("source_file", pa.string()), ("holds", pa.string()), ("reason", pa.string())])
 
 
 def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -337,6 +385,20 @@ def _checker(count_rows: bool):
     return check_partition
 
 
+def _catalogue_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for content in batch.column("content"):
+            rows = decode_catalogue(content.as_py())
+            while block := list(islice(rows, _BATCH_ROWS)):
+                yield _to_batch(block, _CATALOGUE_ARROW)
+
+
+def _identify_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        files = zip(batch.column("path"), batch.column("content"))
+        yield _to_batch([identify_workbook(path.as_py(), content.as_py()) for path, content in files], _CONTENTS_ARROW)
+
+
 def ship_decoder() -> None:
     """Send this module's functions to executors by value, so workers need not import the package."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -394,6 +456,18 @@ def validate_workbooks(listing: DataFrame, count_rows: bool = True) -> DataFrame
     return spread_files(listing).mapInArrow(_checker(count_rows), VALIDATION_SCHEMA)
 
 
+def read_catalogue_workbook(listing: DataFrame) -> DataFrame:
+    """The clean catalogue of a listing that holds the one catalogue workbook, every data row in sheet order."""
+    ship_decoder()
+    return listing.select("path", "content").mapInArrow(_catalogue_partition, CATALOGUE_SCHEMA)
+
+
+def identify_workbooks(listing: DataFrame) -> DataFrame:
+    """One row per file: the service whose extract it holds, or ``catalogue``, or the reason to leave it out."""
+    ship_decoder()
+    return spread_files(listing).mapInArrow(_identify_partition, CONTENTS_SCHEMA)
+
+
 def rejected_files(validation: DataFrame) -> DataFrame:
     """Workbooks with an unknown layout or missing code or label headers."""
     return validation.where(F.col("service").isNull() | (F.size("missing_columns") > 0))

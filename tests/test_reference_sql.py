@@ -10,7 +10,16 @@ import os
 
 import pytest
 
-from dxtally.plans import audit_jobs, catalogue_jobs, hospital_jobs, hospital_sql, service_jobs, service_sql
+from dxtally.plans import (
+    audit_jobs,
+    catalogue_jobs,
+    encounter_jobs,
+    encounter_sql,
+    hospital_jobs,
+    hospital_sql,
+    service_jobs,
+    service_sql,
+)
 from dxtally.streaming import reports as streaming_reports
 
 from helpers import data_root, duck, normalised
@@ -88,6 +97,15 @@ CASES = {
     "flag_value_profile": (audit_jobs.flag_value_profile, hospital_sql.FLAG_VALUE_PROFILE_SQL),
     "rejected_rows": (audit_jobs.rejected_rows, hospital_sql.REJECTED_ROWS_SQL),
     "double_count_audit": (audit_jobs.double_count_audit, hospital_sql.DOUBLE_COUNT_AUDIT_SQL),
+    "encounter_based_report": (encounter_jobs.encounter_based_report, encounter_sql.ENCOUNTER_BASED_REPORT_SQL),
+    "readmissions_by_category": (
+        encounter_jobs.readmissions_by_category,
+        encounter_sql.READMISSIONS_BY_CATEGORY_SQL,
+    ),
+    "emergency_to_inpatient_categories": (
+        encounter_jobs.emergency_to_inpatient_categories,
+        encounter_sql.EMERGENCY_TO_INPATIENT_CATEGORIES_SQL,
+    ),
     "streaming_code_frequency": (
         streaming_reports.streaming_code_frequency,
         hospital_sql.STREAMING_CODE_FREQUENCY_SQL,
