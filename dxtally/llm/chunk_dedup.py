@@ -10,8 +10,8 @@ copy of every chunk always remains.
 
 A long run of words without a cut is cut every ``MAX_WORDS`` words. Words are
 separated by ASCII white space. Null texts and texts of fewer than ``min_words``
-words are left alone. Rows that share an id are taken for one document, and rows
-without an id are left alone.
+words are left alone, as are rows without an id. Rows that share an id and a text are
+one document; rows that share an id alone are documents of their own.
 """
 
 from __future__ import annotations
@@ -35,7 +35,9 @@ _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uin
 _CUT = np.uint32(0b11 << 14)
 
 _FIELDS = ["start", "end", "word", "last_word", "digest"]
-_CHUNKS = "id {}, start int, end int, word int, last_word int, digest bigint"
+_CHUNKS = "id {}, text_hash int, start int, end int, word int, last_word int, digest bigint"
+#: What tells a document from others: its id, and its text where ids repeat.
+_DOCUMENT = ["id", "text_hash"]
 
 
 def rolling_hash(data: np.ndarray) -> np.ndarray:
@@ -73,7 +75,7 @@ def chunks(column: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
 
 def _chunk_rows(documents: DataFrame, doc_id: str, text: str, min_words: int, seen: np.ndarray | None = None) -> DataFrame:
     """One row per run of chunks; with a filter, only for those that may occur more than once."""
-    rows = documents.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("_text"))
+    rows = documents.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"), F.hash(text).alias("text_hash"), F.col(text).alias("_text"))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = chunks(batch.column("_text"), min_words)
@@ -81,7 +83,8 @@ def _chunk_rows(documents: DataFrame, doc_id: str, text: str, min_words: int, se
             bit = found[-1].view(np.uint64) % np.uint64(FILTER_BITS)
             keep = seen[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
             found = [x[keep] for x in found]
-        return pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(found[0])), *map(pa.array, found[1:])], ["id", *_FIELDS])
+        owner = pa.array(found[0])
+        return pa.RecordBatch.from_arrays([*(batch.column(c).take(owner) for c in _DOCUMENT), *map(pa.array, found[1:])], [*_DOCUMENT, *_FIELDS])
 
     return map_texts(rows, "_text", _CHUNKS.format(documents.schema[doc_id].dataType.simpleString()), work)
 
@@ -97,17 +100,17 @@ def _filter_of(repeated: DataFrame) -> np.ndarray:
 
 
 def repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """The passages to remove: ``doc_id``, first and last byte ``start, end``, ``words``, and ``kept_in``.
+    """The passages to remove: ``doc_id``, first and last byte ``start, end``, ``words``, ``kept_in``, ``text_hash``.
 
-    ``kept_in`` lists the documents that hold the first occurrences.
+    ``kept_in`` lists the documents that hold the first occurrences, ``text_hash`` tells texts with the same id apart.
     """
     every = _chunk_rows(documents, doc_id, text, min_words)
-    repeated = every.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
+    repeated = every.groupBy("digest").agg(F.min(F.struct(*_DOCUMENT, "start")).alias("first"), F.count("*").alias("n"))
     repeated = stage(repeated.where("n > 1").select("digest", "first"), "repeated-chunks")
     again = _chunk_rows(documents, doc_id, text, min_words, _filter_of(repeated)).join(repeated, "digest")
-    again = again.where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
+    again = again.where(F.struct(*_DOCUMENT, "start") != F.col("first"))
     run = F.struct("start", "end", "word", "last_word", F.col("first.id").alias("kept_in"))
-    own = again.groupBy("id").agg(F.array_sort(F.collect_set(run)).alias("runs"))
+    own = again.groupBy(*_DOCUMENT).agg(F.array_sort(F.collect_set(run)).alias("runs"))
     kind = documents.schema[doc_id].dataType.simpleString()
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,23 +123,29 @@ def repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
             opens = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (word[1:] > last_word[:-1])))[: len(owner)]
             closes = np.append(opens[1:], len(owner))[: len(opens)] - 1
             holders = [kept_in[a : b + 1].unique().to_pylist() for a, b in zip(opens, closes, strict=True)]
+            own_id, text_hash = (batch.column(c).take(pa.array(owner[opens])) for c in _DOCUMENT)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(owner[opens])), start.take(pa.array(opens)), end.take(pa.array(closes)),
-                 pa.array(last_word[closes] - word[opens]), pa.array(holders, pa.list_(kept_in.type))],
-                ["id", "start", "end", "words", "kept_in"],
+                [own_id, start.take(pa.array(opens)), end.take(pa.array(closes)),
+                 pa.array(last_word[closes] - word[opens]), pa.array(holders, pa.list_(kept_in.type)), text_hash],
+                ["id", "start", "end", "words", "kept_in", "text_hash"],
             )
 
-    return own.mapInArrow(unite, f"id {kind}, start int, end int, words int, kept_in array<{kind}>").withColumnRenamed("id", doc_id)
+    return own.mapInArrow(unite, f"id {kind}, start int, end int, words int, kept_in array<{kind}>, text_hash int").withColumnRenamed("id", doc_id)
 
 
 def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """The documents without the repeated passages, with all their columns; those left without a word go."""
-    spans = repeated_spans(documents, doc_id, text, min_words).groupBy(doc_id).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_spans"))
-    raw = F.col(text).cast("binary")
-    size = F.octet_length(text)
+    spans = repeated_spans(documents, doc_id, text, min_words).withColumnRenamed(doc_id, "id")
+    spans = spans.groupBy(*_DOCUMENT).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    # The rows' own columns stay in a struct, so that none clashes with those made here.
+    rows = documents.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.hash(text).alias("text_hash"))
+    before = F.col("row")[text]
+    raw = before.cast("binary")
     # The text between the end of one span and the start of the next.
-    ends = F.concat(F.array(F.lit(0)), F.col("_spans.end"))
-    starts = F.concat(F.col("_spans.start"), F.array(size))
+    ends = F.concat(F.array(F.lit(0)), F.col("spans.end"))
+    starts = F.concat(F.col("spans.start"), F.array(F.octet_length(before)))
     parts = F.transform(F.arrays_zip(ends.alias("a"), starts.alias("b")), lambda x: F.substring(raw, x["a"] + 1, x["b"] - x["a"]).cast("string"))
-    joined = documents.join(spans, doc_id, "left").withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(F.array_join(parts, "")))
-    return joined.where(F.col("_spans").isNull() | F.col(text).rlike(r"[^\x20\x09-\x0D]")).select(documents.columns)
+    after = F.when(F.col("spans").isNull(), before).otherwise(F.array_join(parts, ""))
+    cut = rows.join(spans, _DOCUMENT, "left").select("row", "spans", after.alias("after"))
+    cut = cut.where(F.col("spans").isNull() | F.col("after").rlike(r"[^\x20\x09-\x0D]"))
+    return cut.select(*(F.col("after").alias(c) if c == text else F.col("row")[c].alias(c) for c in documents.columns))

@@ -87,6 +87,28 @@ def test_repeated_passages_leave_one_copy(documents):
     assert len(left[11].split()) < 40 and left[11].startswith("Intro of its own")
 
 
+def test_shared_passages_are_cut_once_wherever_they_stand(spark):
+    shared = " ".join(f"s{k}" for k in range(80))
+    rows = [(k, f"{' '.join(f'own{k}x{j}' for j in range(20 + k))} {shared} {' '.join(f'end{k}x{j}' for j in range(30))}", "x") for k in range(30)]
+    cleaned = texts_of(chunk_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, spans string")))
+    assert cleaned[0] == rows[0][1]
+    for k, text, _ in rows[1:]:
+        words = cleaned[k].split()
+        assert [w for w in words if w[0] != "s"] == [w for w in text.split() if w[0] != "s"]
+        assert len(words) < len(text.split()) - 50
+
+
+def test_texts_that_share_an_id_are_cut_at_their_own_places(spark):
+    passage = " ".join(f"p{k}" for k in range(60))
+    other, long = " ".join(f"o{k}" for k in range(90)), " ".join(f"q{k}" for k in range(25))
+    rows = [(1, passage), (2, f"{long} {passage}"), (2, other), (2, other), (None, passage)]
+    cleaned = chunk_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in cleaned if r.doc_id == 2 and r.text[0] == "o") == [other, other]
+    assert [r.text for r in cleaned if r.doc_id in (1, None)] == [passage, passage]
+    (cut,) = [r.text for r in cleaned if r.doc_id == 2 and r.text[0] == "q"]
+    assert cut.startswith(long) and len(cut.split()) < 25 + 60 / 2  # borders of chunks may leave some words of the passage
+
+
 def test_token_counts_and_chunks(documents, byte_tokenizer):
     tokenizer = Tokenizer.from_file(byte_tokenizer)
     expected = {i: len(tokenizer.encode(t or "", add_special_tokens=False).ids) for i, t in texts_of(documents).items()}
