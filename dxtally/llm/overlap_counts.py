@@ -77,4 +77,4 @@ def count_tokens(documents: DataFrame, tokenizer: str, doc_id: str = "doc_id", t
         return pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(t.encode()) if t else 0 for t in texts], pa.int64()), pa.array(counts, pa.int64())], ["id", "n_bytes", "n_tokens"])
 
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("_text"))
-    return map_texts(rows, "_text", f"id {id_type}, n_bytes bigint, n_tokens bigint", work).withColumnRenamed("id", doc_id)
+    return map_texts(rows, "_text", f"id {id_type}, n_bytes bigint, n_tokens bigint", work, keep_caches=True).withColumnRenamed("id", doc_id)

@@ -141,12 +141,28 @@ def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
         at = to
 
 
+#: Called to free what earlier tasks keep in a worker for the next of their kind.
+worker_caches: list[Callable[[], None]] = []
+
+
+def free_caches() -> None:
+    """Free the caches of this worker process; a function of its own, so that it sees the worker's list."""
+    for free in worker_caches:
+        free()
+
+
 def map_texts(
-    rows: DataFrame, text: str, schema: str, work: Callable[[pa.RecordBatch], pa.RecordBatch]
+    rows: DataFrame, text: str, schema: str, work: Callable[[pa.RecordBatch], pa.RecordBatch], keep_caches: bool = False
 ) -> DataFrame:
-    """Apply ``work`` to runs of rows of bounded size; needs no shuffle."""
+    """Apply ``work`` to runs of rows of bounded size; needs no shuffle.
+
+    Spark uses its Python workers again for other jobs. So that memory doesn't add up
+    over them, the caches in ``worker_caches`` are freed first, unless ``work`` needs them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not keep_caches:
+            free_caches()
         for batch in batches:
             for part in slices(batch, text):
                 yield work(part)

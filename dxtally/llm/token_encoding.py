@@ -9,6 +9,7 @@ gives for the whole text.
 
 from __future__ import annotations
 
+import gc
 import re
 from array import array
 from functools import lru_cache
@@ -16,6 +17,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
+from dxtally.llm.text_arrays import worker_caches
+
 #: Words that a worker remembers before it starts afresh, which bounds its memory.
 CACHE_WORDS = 800_000
 
@@ -129,3 +132,13 @@ class Encoder:
 def encoder(path: str) -> Encoder:
     """The worker's encoder for a tokenizer file; tasks that follow each other share its cache."""
     return Encoder(path)
+
+
+def free_encoders() -> None:
+    """Forget this worker's encoders with all their words."""
+    if encoder.cache_info().currsize:
+        encoder.cache_clear()
+        gc.collect()  # an encoder and its words refer to each other
+
+
+worker_caches.append(free_encoders)

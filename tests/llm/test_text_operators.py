@@ -22,6 +22,8 @@ from dxtally.llm import (
     retrieval_packing,
     revisits,
     suffix_decontamination,
+    text_arrays,
+    token_encoding,
     toxicity_cnn,
 )
 
@@ -117,6 +119,12 @@ def test_token_counts_and_chunks(documents, byte_tokenizer):
         assert {r.doc_id: r.n_tokens for r in found} == expected
 
 
+def test_encoders_are_freed_for_other_work(byte_tokenizer):
+    token_encoding.encoder(byte_tokenizer).packed("some words")
+    text_arrays.free_caches()
+    assert token_encoding.encoder.cache_info().currsize == 0
+
+
 def test_records_come_back_in_order(spark, documents, byte_tokenizer, tmp_path):
     assert record_files.crc32c(b"123456789") == 0xE3069283  # the check value of CRC-32C
     record_files.write_records(documents, f"{tmp_path}/records", byte_tokenizer, end_id=2)
