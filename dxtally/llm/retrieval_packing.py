@@ -24,7 +24,7 @@ from dxtally.llm.token_encoding import encoder
 
 WINDOW = 2048
 #: Tokens that are indexed and packed together, which bounds a task's memory.
-SHARD_TOKENS = 4 << 20
+SHARD_TOKENS = 1 << 20
 #: A seed's rarest tokens that are looked up, and the parameters of BM25.
 QUERY_TERMS, K1, B = 16, 1.2, 0.75
 
