@@ -1,6 +1,13 @@
 """Pack documents into training sequences, related ones together.
 
-The scan's rows are taken in shards of about ``SHARD_TOKENS`` tokens. Each shard has an
+First the whole corpus is put in an order in which related documents stand near each
+other. Each document's key is the tokens that come first in some fixed random orders;
+rare tokens tend to come early there, and those that one document alone holds come last.
+So two documents are the more likely to share a key the more of their rare tokens they
+share, wherever they were stored. Spark sorts the documents by key. A key with very many
+documents spreads over several tasks.
+
+The sorted documents are taken in shards of about ``SHARD_TOKENS`` tokens. Each shard has an
 inverted index from token to documents. A sequence begins with a seed document;
 BM25 over the seed's rarest tokens ranks the shard's unused documents, and the
 best ones fill the sequence. A document that is too long for the room left is cut,
@@ -20,11 +27,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dxtally.llm.staging import stage
+from dxtally.llm.text_arrays import free_caches, slices
 from dxtally.llm.token_encoding import encoder
 
 WINDOW = 2048
 #: Tokens that are indexed and packed together, which bounds a task's memory.
 SHARD_TOKENS = 1 << 20
+#: Shards that a task packs one after another, on average.
+TASK_SHARDS = 4
+#: Random orders of the tokens; each gives a document's key one more token of ``ORDER_BITS`` bits.
+ORDERS, ORDER_BITS = 3, 21
 #: A seed's rarest tokens that are looked up, and the parameters of BM25.
 QUERY_TERMS, K1, B = 16, 1.2, 0.75
 
@@ -88,6 +101,71 @@ def pack(documents: list[np.ndarray], window: int) -> list[tuple[int, int, int,
     return pieces
 
 
+def _arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The ids of each document, which are stored in 16 or 32 bits."""
+    return [np.frombuffer(body.as_buffer(), f"u{len(body.as_buffer()) // n}") for body, n in zip(batch.column("ids"), batch.column("size").to_pylist(), strict=True)]
+
+
+def encode(rows: DataFrame, tokenizer: str, end_id: int, id_type: str) -> DataFrame:
+    """``id, place, size, ids`` of the rows' ``id, _text``; the place tells rows apart that share an id."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(tokenizer)
+        end = np.array([end_id], own.kind).tobytes()
+        place = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for part in slices(batch, "_text"):
+                bodies = [own.packed(text) + end for text in part.column("_text").to_pylist()]
+                sizes = np.array([len(x) for x in bodies]) // own.kind.itemsize
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(place + np.arange(len(part))), pa.array(sizes), pa.array(bodies, pa.binary())], ["id", "place", "size", "ids"])
+                place += len(part)
+
+    return rows.mapInArrow(work, f"id {id_type}, place bigint, size bigint, ids binary")
+
+
+def token_orders(encoded: DataFrame, documents: int) -> np.ndarray:
+    """The place of each token in each random order. A token's chance to be early grows with its rarity."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_caches()
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            if len(batch):
+                held = np.bincount(np.concatenate([np.unique(x) for x in _arrays(batch)]), minlength=len(total))
+                held[: len(total)] += total
+                total = held
+        token = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(total[token])], ["token", "n"])
+
+    found = encoded.select("size", "ids").mapInArrow(work, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+    token, n = found["token"].to_numpy(), found["n"].to_numpy()
+    held = np.zeros(token.max(initial=0) + 1)
+    held[token] = n
+    weight = np.where(held > 1, np.log1p((documents - held + 0.5) / (held + 0.5)), 1e-9)
+    race = np.random.default_rng(7).exponential(size=(ORDERS, len(held))) / weight
+    return race.argsort(axis=1).argsort(axis=1).astype(np.int32)
+
+
+def related_together(encoded: DataFrame) -> DataFrame:
+    """The encoded documents of the whole corpus, sorted so that related ones are near each other."""
+    documents, tokens = encoded.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    orders = token_orders(encoded, documents)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                ids, key = _arrays(batch), np.zeros(len(batch), np.int64)
+                first = np.cumsum([0, *map(len, ids[:-1])])
+                whole = np.concatenate(ids)
+                for order in orders:
+                    key = key << ORDER_BITS | np.minimum.reduceat(order[whole], first)
+                yield batch.append_column("key", pa.array(key))
+
+    kinds = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in encoded.schema)
+    keyed = encoded.mapInArrow(work, f"{kinds}, key bigint")
+    return keyed.repartitionByRange(-(-tokens // (TASK_SHARDS * SHARD_TOKENS)) or 1, "key", "place").sortWithinPartitions("key", "place")
+
+
 def pack_documents(
     documents: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -109,16 +187,15 @@ def pack_documents(
             )
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(tokenizer)
-        end = np.array([end_id], own.kind).tobytes()
+        free_caches()
         first, ids, held, tokens = TaskContext.get().partitionId() << 32, [], [], 0
         kind = None
         for batch in batches:
             kind = batch.column("id").type
-            for name, value in zip(batch.column("id").to_pylist(), batch.column("_text"), strict=True):
+            for name, own in zip(batch.column("id").to_pylist(), _arrays(batch), strict=True):
                 ids.append(name)
-                held.append(np.frombuffer(own.packed(value.as_py()) + end, own.kind))
-                tokens += len(held[-1])
+                held.append(own)
+                tokens += len(own)
                 if tokens >= SHARD_TOKENS:
                     yield from packed(ids, held, first, kind)
                     first += -(-tokens // window)
@@ -127,5 +204,6 @@ def pack_documents(
             yield from packed(ids, held, first, kind)
 
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("_text"))
+    encoded = stage(encode(rows, tokenizer, end_id, id_type), "encoded")
     schema = f"id {id_type}, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
-    return rows.mapInArrow(work, schema).withColumnRenamed("id", doc_id)
+    return related_together(encoded).mapInArrow(work, schema).withColumnRenamed("id", doc_id)

@@ -153,6 +153,16 @@ def test_packing_places_every_id_once(documents, byte_tokenizer):
     assert sum(sum(n for _, n in own) < 64 for own in sequences.values()) <= documents.rdd.getNumPartitions()
 
 
+def test_related_documents_meet_from_anywhere_in_the_corpus(spark, byte_tokenizer, monkeypatch):
+    # Made-up texts: each topic has numbers of its own, and its two documents are stored far apart.
+    monkeypatch.setattr(retrieval_packing, "SHARD_TOKENS", 4000)
+    texts = [(k, " ".join(str(10_007 * (k % 100 + 1) + 389 * j) for j in range(20))) for k in range(200)]
+    sequences = defaultdict(set)
+    for r in retrieval_packing.pack_documents(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), byte_tokenizer, end_id=1, window=256).collect():
+        sequences[r.doc_id].add(r.sequence_id)
+    assert sum(bool(sequences[k] & sequences[k + 100]) for k in range(100)) >= 50
+
+
 def test_seed_is_packed_with_its_neighbour():
     related = [np.array([5, 6, 7, 8]), np.array([1, 2, 3, 4]), np.array([5, 6, 7, 9])]
     assert [p[0] for p in retrieval_packing.pack(related, 8)] == [0, 2, 1]
