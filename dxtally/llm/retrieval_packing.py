@@ -7,10 +7,9 @@ So two documents are the more likely to share a key the more of their rare token
 share, wherever they were stored. Spark sorts the documents by key. A key with very many
 documents spreads over several tasks.
 
-The sorted documents are taken in shards of about ``SHARD_TOKENS`` tokens. Each shard has an
-inverted index from token to documents. A sequence begins with a seed document;
-BM25 over the seed's rarest tokens ranks the shard's unused documents, and the
-best ones fill the sequence. A document that is too long for the room left is cut,
+The sorted documents are taken in shards of about ``SHARD_TOKENS`` tokens. A sequence
+begins with a seed document; BM25 over all of the seed's tokens ranks the shard's unused
+documents, and the best ones fill the sequence. A document that is too long for the room left is cut,
 and its rest is the next seed. So only a shard's last sequence may be short.
 
 Every document gives its ids and ``end_id``; null and empty texts give ``end_id``
@@ -38,36 +37,46 @@ SHARD_TOKENS = 1 << 20
 TASK_SHARDS = 4
 #: Random orders of the tokens; each gives a document's key one more token of ``ORDER_BITS`` bits.
 ORDERS, ORDER_BITS = 3, 21
-#: A seed's rarest tokens that are looked up, and the parameters of BM25.
-QUERY_TERMS, K1, B = 16, 1.2, 0.75
+#: The parameters of BM25.
+K1, B = 1.2, 0.75
 
 
 class Bm25Index:
-    """Postings of a shard: by token, the documents that hold it and what it adds to their scores."""
+    """The distinct tokens of each document of a shard, and what each adds to the document's score."""
 
     def __init__(self, documents: list[np.ndarray]):
         size = np.array([len(x) for x in documents])
         owner = np.repeat(np.arange(len(documents), dtype=np.uint64), size)
-        keys, count = np.unique(np.concatenate(documents).astype(np.uint64) << np.uint64(32) | owner, return_counts=True)
-        token, self.owner = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        self.first = np.searchsorted(token, np.arange(int(token[-1]) + 2))
-        self.held = np.diff(self.first)
-        idf = np.log1p((len(documents) - self.held + 0.5) / (self.held + 0.5))
-        self.weight = idf[token] * count * (K1 + 1) / (count + K1 * (1 - B + B * size[self.owner] / size.mean()))
-
-    def neighbours(self, document: np.ndarray, used: np.ndarray) -> np.ndarray:
-        """The unused documents that share a rare token with this one, best first."""
-        terms = np.unique(document)
-        terms = terms[self.held[terms] > 1]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(self.held[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        if not len(terms):
-            return terms
-        places = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in terms])
-        found, at = np.unique(self.owner[places], return_inverse=True)
-        score = np.bincount(at, self.weight[places])
-        free = ~used[found]
-        return found[free][np.argsort(-score[free], kind="stable")]
+        keys, count = np.unique(owner << np.uint64(32) | np.concatenate(documents).astype(np.uint64), return_counts=True)
+        owner, self.token = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        held = np.bincount(self.token)
+        idf = np.log1p((len(documents) - held + 0.5) / (held + 0.5))
+        self.weight = (idf[self.token] * count * (K1 + 1) / (count + K1 * (1 - B + B * size[owner] / size.mean()))).astype(np.float32)
+        self.documents, self.first = np.arange(len(documents)), np.searchsorted(owner, np.arange(len(documents)))
+        self.asked = np.zeros(len(held), np.float32)
+
+    def _forget(self, used: np.ndarray) -> None:
+        """Leave out the documents that are used by now."""
+        free = ~used[self.documents]
+        size = np.diff(self.first, append=len(self.token))
+        kept = np.repeat(free, size)
+        self.token, self.weight, self.documents = self.token[kept], self.weight[kept], self.documents[free]
+        self.first = np.cumsum(size[free]) - size[free]
+
+    def neighbours(self, document: np.ndarray, used: np.ndarray, most: int) -> np.ndarray:
+        """The unused documents that share a token with this one, best first, ``most`` at most."""
+        free = ~used[self.documents]
+        if free.sum() < 0.8 * len(free):
+            self._forget(used)
+            free = np.ones(len(self.documents), bool)
+        if not len(free):
+            return self.documents
+        self.asked[document] = 1
+        score = np.add.reduceat(self.asked[self.token] * self.weight, self.first) * free
+        self.asked[document] = 0
+        best = np.argpartition(-score, most)[:most] if most < len(score) else np.arange(len(score))
+        best = best[score[best] > 0]
+        return self.documents[best[np.lexsort((best, -score[best]))]]
 
 
 def pack(documents: list[np.ndarray], window: int) -> list[tuple[int, int, int, int, int]]:
@@ -91,8 +100,11 @@ def pack(documents: list[np.ndarray], window: int) -> list[tuple[int, int, int,
             begun = pieces[-1][0] if pieces and room else seed
             if begun == seed:
                 place(seed)
+                if not room:
+                    continue
             now = sequence
-            for k in index.neighbours(documents[begun], used):
+            # Each document fills one place at least, so no more than the free places can be needed.
+            for k in index.neighbours(documents[begun], used, room):
                 if sequence != now or not room:
                     break
                 place(int(k))

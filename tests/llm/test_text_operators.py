@@ -168,6 +168,15 @@ def test_seed_is_packed_with_its_neighbour():
     assert [p[0] for p in retrieval_packing.pack(related, 8)] == [0, 2, 1]
 
 
+def test_all_tokens_of_a_seed_count():
+    # Twenty rare tokens stand in one chance neighbour each; the related document shares forty that others hold too.
+    rare, common = np.arange(100, 120), np.arange(40)
+    chance = [np.append(np.full(59, 200 + k), t) for k, t in enumerate(rare)]
+    others = [np.append(common[k::4], np.full(50, 300 + k)) for k in range(4)]
+    shard = [np.concatenate([rare, common]), *chance, *others, np.append(common, np.full(20, 400))]
+    assert [p[0] for p in retrieval_packing.pack(shard, 120)][:2] == [0, len(shard) - 1]
+
+
 def test_quality_forest_rejects_marked_junk(spark):
     good = [(k, " ".join(f"word{(k * 7 + j * j) % 501}" for j in range(80)) + ".", 1) for k in range(300)]
     junk = [(1000 + k, " ".join(f"word{(k + j) % 401}$$$" for j in range(80)), 0) for k in range(60)]
