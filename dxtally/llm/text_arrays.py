@@ -43,6 +43,12 @@ def byte_table(members: Iterable[int]) -> np.ndarray:
 SPACE_SEPARATED = ~byte_table([0x20, *range(0x09, 0x0E)])
 ALPHANUMERIC = byte_table([*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
 
+#: The first two bytes (from 0xE000 on) of characters in scripts that put no spaces between words:
+#: Thai to Tibetan, Burmese, Khmer, kana and ideographs with their punctuation and wide forms.
+_SPACELESS = np.zeros(0x2000, bool)
+for _low, _high in ((0xE0B8, 0xE0BF), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE383), (0xE390, 0xE9BF), (0xEFA4, 0xEFAB), (0xEFBC, 0xEFBE), (0xF0A0, 0xF0B3)):
+    _SPACELESS[_low - 0xE000 : _high - 0xE000 + 1] = True
+
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _LOWER_CODES = _CODES.copy()
 _LOWER_CODES[0x41:0x5B] = _CODES[0x61:0x7B]
@@ -97,6 +103,22 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def cut_spaceless(self) -> None:
+        """Make each character a word of its own where a script has no spaces between words."""
+        at = np.flatnonzero(self.data >= 0xE0)
+        at = at[_SPACELESS[(self.data[at].astype(np.int64) << 8 | self.data[at + 1]) - 0xE000]] if len(at) else at
+        if len(at):
+            cuts = np.union1d(at, at + np.where(self.data[at] >= 0xF0, 4, 3))
+            self.start, self.end = np.union1d(self.start, np.setdiff1d(cuts, self.end)), np.union1d(self.end, np.setdiff1d(cuts, self.start))
+            self.first = np.searchsorted(self.start, self.offsets)
+            self.owner = np.repeat(np.arange(len(self)), np.diff(self.first))
+
+    def beginnings(self, letters: int) -> np.ndarray:
+        """Where the first ``letters`` characters of each word end."""
+        opens = (self.data & 0xC0) != 0x80
+        characters = np.append(np.flatnonzero(opens), np.full(letters, len(self.data)))
+        return np.minimum(self.end, characters[np.cumsum(opens)[self.start] - 1 + letters])
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words of each text."""

@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -205,6 +206,15 @@ def test_toxicity_is_learned_for_held_out_rows(spark):
     assert toxicity_cnn.fit_network(rows, labels.limit(0)).output.sum() == 0
 
 
+def test_toxicity_reads_whole_words_and_texts_without_spaces():
+    places, first = toxicity_cnn.word_buckets(pa.array(["worthless", "worthwhile", "привет", "приветы", "今日は良い天気", "今日は良い元気", None, "ab 天c", "天"]))
+    words = [places[a : b - toxicity_cnn.PAD].tolist() for a, b in zip(first[:-1], first[1:], strict=True)]
+    assert words[0][0][0] != words[1][0][0] and words[0][0][1] == words[1][0][1]
+    assert words[2][0][0] != words[3][0][0] and words[2][0][1] == words[3][0][1]
+    assert [len(x) for x in words] == [1, 1, 1, 1, 7, 7, 0, 3, 1]
+    assert [a == b for a, b in zip(words[4], words[5], strict=True)] == [True] * 5 + [False, True] and words[7][1] == words[8][0]
+
+
 def test_language_model_beats_word_shares(spark):
     # Two made-up languages that share no word: the context tells which one comes next.
     texts = [(k, " ".join(f"{'ab'[k % 2]}{(k * k + j * 3) % 50}{'xy'[k % 2]}" for j in range(60))) for k in range(400)]
