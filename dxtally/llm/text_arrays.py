@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Texts are taken together until they hold this many bytes, which bounds a task's memory.
 SLICE_BYTES = 2 << 20
@@ -190,3 +191,10 @@ def map_texts(
                 yield work(part)
 
     return rows.mapInArrow(run, schema)
+
+
+def one_per_id(rows: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """One row for each id: that with the smallest hash of its text, wherever it stands."""
+    rest = [c for c in rows.columns if c not in (doc_id, text)]
+    least = F.min(F.struct(F.xxhash64(text).alias("_hash"), text, *rest))
+    return rows.groupBy(doc_id).agg(least.alias("_row")).select(doc_id, *[F.col(f"_row.{c}") for c in (text, *rest)])

@@ -215,6 +215,17 @@ def test_toxicity_reads_whole_words_and_texts_without_spaces():
     assert [a == b for a, b in zip(words[4], words[5], strict=True)] == [True] * 5 + [False, True] and words[7][1] == words[8][0]
 
 
+def test_training_takes_one_row_for_each_id(spark, monkeypatch):
+    rows = spark.createDataFrame([(k % 5, f"Some text of words with the number {k} in it.", "en") for k in range(100)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(k, k % 2, k % 2) for k in range(5)], "doc_id long, quality int, toxic int")
+    sizes, train, calibrate = [], toxicity_cnn.train, quality_forest.calibrated_threshold
+    monkeypatch.setattr(toxicity_cnn, "train", lambda texts, toxic: sizes.append(len(texts)) or train(texts, toxic))
+    monkeypatch.setattr(quality_forest, "calibrated_threshold", lambda anomaly, good: sizes.append(len(good)) or calibrate(anomaly, good))
+    toxicity_cnn.fit_network(rows, labels)
+    quality_forest.fit_forest(rows, labels)
+    assert sizes == [5, 5]
+
+
 def test_language_model_beats_word_shares(spark):
     # Two made-up languages that share no word: the context tells which one comes next.
     texts = [(k, " ".join(f"{'ab'[k % 2]}{(k * k + j * 3) % 50}{'xy'[k % 2]}" for j in range(60))) for k in range(400)]
