@@ -80,8 +80,7 @@ def _chunk_rows(documents: DataFrame, doc_id: str, text: str, min_words: int, se
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = chunks(batch.column("_text"), min_words)
         if seen is not None:
-            bit = found[-1].view(np.uint64) % np.uint64(FILTER_BITS)
-            keep = seen[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
+            keep = in_filter(seen, found[-1])
             found = [x[keep] for x in found]
         owner = pa.array(found[0])
         return pa.RecordBatch.from_arrays([*(batch.column(c).take(owner) for c in _DOCUMENT), *map(pa.array, found[1:])], [*_DOCUMENT, *_FIELDS])
@@ -89,7 +88,13 @@ def _chunk_rows(documents: DataFrame, doc_id: str, text: str, min_words: int, se
     return map_texts(rows, "_text", _CHUNKS.format(documents.schema[doc_id].dataType.simpleString()), work)
 
 
-def _filter_of(repeated: DataFrame) -> np.ndarray:
+def in_filter(seen: np.ndarray, digest: np.ndarray) -> np.ndarray:
+    """Whether each digest's bit is set; also true, rarely, for a digest that was not put in."""
+    bit = digest.view(np.uint64) % np.uint64(FILTER_BITS)
+    return seen[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
+def filter_of(repeated: DataFrame) -> np.ndarray:
     """A bit for each digest's place among ``FILTER_BITS``, gathered as at most 2^21 integers."""
     bit = F.expr(f"digest & {FILTER_BITS - 1}")
     words = repeated.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("word"))
@@ -107,7 +112,7 @@ def repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     every = _chunk_rows(documents, doc_id, text, min_words)
     repeated = every.groupBy("digest").agg(F.min(F.struct(*_DOCUMENT, "start")).alias("first"), F.count("*").alias("n"))
     repeated = stage(repeated.where("n > 1").select("digest", "first"), "repeated-chunks")
-    again = _chunk_rows(documents, doc_id, text, min_words, _filter_of(repeated)).join(repeated, "digest")
+    again = _chunk_rows(documents, doc_id, text, min_words, filter_of(repeated)).join(repeated, "digest")
     again = again.where(F.struct(*_DOCUMENT, "start") != F.col("first"))
     run = F.struct("start", "end", "word", "last_word", F.col("first.id").alias("kept_in"))
     own = again.groupBy(*_DOCUMENT).agg(F.array_sort(F.collect_set(run)).alias("runs"))

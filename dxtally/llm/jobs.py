@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dxtally.llm import chunk_dedup, circulant_minhash, maxent_lm, overlap_counts, quality_forest, record_files, retrieval_packing, suffix_decontamination, toxicity_cnn
+from dxtally.llm import chunk_dedup, chunk_encoding, circulant_minhash, collocations, filter_paths, maxent_lm, overlap_counts, quality_forest, record_files, retrieval_packing, suffix_decontamination, toxicity_cnn
 from dxtally.llm.staging import stage_path
 
 CONTEXT_TOKENS = 1024
@@ -85,3 +85,20 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None
     """The pieces of documents in training sequences of 2048 tokens, related documents together."""
     pieces = retrieval_packing.pack_documents(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json", tokenizers), end_id=1)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in each order that they could run in."""
+    return filter_paths.audit_text_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and a digest of the text decoded from them."""
+    coded = chunk_encoding.encode_and_decode(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json", tokenizers))
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def collocations_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in each language."""
+    return collocations.mine_collocations(_table(spark, data_dir, "documents"))

@@ -40,13 +40,13 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes | None:
         if len(self) >= CACHE_WORDS:
             self.clear()
-        plain = _PLAIN.fullmatch(word)
+        plain, ids = _PLAIN.fullmatch(word), None
         if plain and plain[1].isalpha() and not (self.encoder.added_in_plain and self.encoder.added.search(word)):
             ids = self.encoder.letters(plain[1], bool(self.before))
-            if plain[2]:
+            if ids is not None and plain[2]:
                 ids += self.encoder.piece(plain[2])
-        else:
-            ids = self.encoder.pack(self.before + word) if word and word.strip() == word else None
+        if ids is None and word and word.strip() == word:
+            ids = self.encoder.pack(self.before + word)
         self[word] = ids
         return ids
 
@@ -84,14 +84,17 @@ class Encoder:
             ids = self.pieces[piece] = array(self.code, [t.id for t in self.merge(piece)]).tobytes()
         return ids
 
-    def letters(self, word: str, spaced: bool) -> bytes:
-        """The packed ids of a word of letters alone, with or without a space before it."""
+    def letters(self, word: str, spaced: bool) -> bytes | None:
+        """The packed ids of a word of letters alone, with or without a space before it.
+
+        None for a capital whose small form has a mark of its own, which goes with any punctuation behind it.
+        """
         if word.isascii():
             plain = self.normalize_ascii(word)
         else:
             plain = self.normalize(word)
-            if not plain.isalpha():  # a capital whose small form has a mark of its own
-                return self.pack(" " + word if spaced else word)
+            if not plain.isalpha():
+                return None
             plain = plain.encode().decode("latin-1").translate(_BYTE_LETTERS)
         return self.piece(self.space + plain if spaced else plain)
 
