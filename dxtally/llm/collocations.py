@@ -6,11 +6,11 @@ these are counted in groups, and only those of frequent groups are kept, written
 joined for the next length. A phrase is the join of two that overlap in all but its
 first and last word, so both must be frequent.
 
-A place is the number of a word in its run of texts, with a gap wherever a piece ends.
-Places are therefore adjacent within one piece alone, and as the relations are sorted, the
-only partner of a row is the next one. Each row of a stored relation holds one run of texts
-as packed arrays, whichever task reads it. Between the passes, counts are all that is
-shuffled, added up before and after; no phrase, however frequent, meets in one task.
+As the relations are sorted by place, the only partner of an occurrence is the next one, and
+only if it stands right behind it in the same piece of text. Each row of a stored relation holds
+the occurrences in a few pieces as packed arrays, so any task can join it. Between the passes,
+counts are all that is shuffled, added up before and after; no phrase, however frequent,
+meets in one task.
 
 The kept groups reach the tasks as a filter of fixed size. It may let a few
 occurrences of rare groups through, which the next count removes, as each count is exact.
@@ -47,11 +47,13 @@ _IN_WORD = ~_PIECE_ENDS & ~byte_table([0x20, 0x09])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
-_RELATION = "steps binary, keys binary"
+#: Occurrences in a few pieces of text: their keys, and how far each is from the one before (2: not adjacent).
+_RELATION = "keys binary, steps binary"
+ROW_WORDS = 128
 
 
-def _words(batch: pa.RecordBatch) -> tuple[Texts, np.ndarray, np.ndarray, pa.DictionaryArray]:
-    """The words of a run of texts, their keys and places, and the texts' languages."""
+def _words(batch: pa.RecordBatch) -> tuple[Texts, np.ndarray, pa.DictionaryArray]:
+    """The words of a run of texts, their keys, and the texts' languages."""
     texts = Texts(batch.column("_text"), _IN_WORD)
     languages = batch.column("_lang").dictionary_encode()
     salts = np.array([int.from_bytes(blake2b(v.encode(), digest_size=8).digest()) for v in languages.dictionary.to_pylist()], np.uint64)
@@ -59,11 +61,7 @@ def _words(batch: pa.RecordBatch) -> tuple[Texts, np.ndarray, np.ndarray, pa.Dic
     keys = texts.words(lower=True)
     if len(keys):
         keys = mix(keys + salts[languages.indices.to_numpy()[owner]])
-    ends = np.zeros(len(texts.data) + 1, np.int64)
-    np.cumsum(_PIECE_ENDS[texts.data], out=ends[1:])
-    step = np.ones(len(keys), np.int64)
-    step[1:] += (ends[texts.start[1:]] > ends[texts.end[:-1]]) | (owner[1:] != owner[:-1])
-    return texts, keys, np.cumsum(step), languages
+    return texts, keys, languages
 
 
 def _strings(texts: Texts, at: np.ndarray) -> pa.Array:
@@ -78,7 +76,7 @@ def _word_counts(rows: DataFrame) -> DataFrame:
     """``lang, key, word, n`` for each word; the row of a language without a word counts all its words."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts, keys, _, languages = _words(batch)
+        texts, keys, languages = _words(batch)
         key, at, n = np.unique(keys, return_index=True, return_counts=True)
         owner = languages.indices.to_numpy()
         every = np.bincount(owner, texts.counts, len(languages.dictionary)).astype(np.int64)
@@ -93,37 +91,58 @@ def _word_counts(rows: DataFrame) -> DataFrame:
     return found.groupBy("lang", "key", "word").agg(F.sum("n").alias("n"))
 
 
-def _pack(place: np.ndarray, keys: np.ndarray) -> list[bytes]:
-    return [np.diff(place, prepend=0).astype(np.int32).tobytes(), keys.tobytes()]
+def _kept(keys: np.ndarray, steps: np.ndarray, first: np.ndarray, keep: np.ndarray) -> pa.RecordBatch:
+    """A relation's rows, which begin at ``first``, with only the occurrences to keep."""
+    at = np.flatnonzero(keep)
+    place = np.cumsum(steps, dtype=np.int64)[at]
+    steps = np.minimum(np.diff(place, prepend=-1), 2).astype(np.uint8)
+    ends = np.append(0, np.cumsum(keep))[first]
+    ends = np.append(ends[:-1][np.diff(ends) > 0], len(at))
+    columns = [
+        pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((ends * x.itemsize).astype(np.int32)), pa.py_buffer(x)])
+        for x in (keys[at], steps)
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["keys", "steps"])
 
 
 def _frequent_words(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
     """The relation of all occurrences of frequent words."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, keys, place, _ = _words(batch)
-        keep = in_filter(frequent, keys)
-        return pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in _pack(place[keep], keys[keep])], ["steps", "keys"])
+        texts, keys, _ = _words(batch)
+        ends = np.append(0, np.cumsum(_PIECE_ENDS[texts.data], dtype=np.int32))
+        opens = np.ones(len(keys), bool)
+        opens[1:] = (ends[texts.start[1:]] > ends[texts.end[:-1]]) | (texts.owner[1:] != texts.owner[:-1])
+        begins = np.flatnonzero(opens)
+        begins = begins[np.unique(begins // ROW_WORDS, return_index=True)[1]]
+        return _kept(keys, opens + np.uint8(1), np.append(begins, len(keys)), in_filter(frequent, keys))
 
     return map_texts(rows, "_text", _RELATION, work)
 
 
-def _joined(place: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Adjacent occurrences as those of longer phrases: place, key, and the keys of both parts."""
-    at = np.flatnonzero(place[1:] == place[:-1] + 1)
-    left, right = keys[at], keys[at + 1]
-    return place[at], mix(left * np.uint64(3) + mix(right)), left, right
+def _occurrences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and steps of all rows of a relation, and where rows begin."""
+    keys, steps = batch.columns
+    first = np.frombuffer(steps.buffers()[1], np.int32)[steps.offset : steps.offset + len(steps) + 1]
+    keys = np.frombuffer(keys.buffers()[2] or b"", np.uint64)[first[0] : first[-1]]
+    steps = np.frombuffer(steps.buffers()[2] or b"", np.uint8)[first[0] : first[-1]].copy()
+    first = first - first[0]
+    steps[first[:-1]] = 2
+    return keys, steps, first
 
 
-def _each(relation: DataFrame, schema: str, work: Callable[[np.ndarray, np.ndarray], list]) -> DataFrame:
-    """Apply ``work`` to the places and keys of each stored run of texts."""
-    names = [field.split()[0] for field in schema.split(", ")]
+def _joined(keys: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The relation joined with itself on adjacent places: longer phrases at the place of their left part, and where one is."""
+    adjacent = np.append(steps[1:] == 1, False)
+    longer = np.zeros(len(keys), np.uint64)
+    at = np.flatnonzero(adjacent)
+    longer[at] = mix(keys[at] * np.uint64(3) + mix(keys[at + 1]))
+    return longer, adjacent
 
+
+def _each(relation: DataFrame, schema: str, work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for steps, keys in zip(batch.column("steps"), batch.column("keys"), strict=True):
-                place = np.cumsum(np.frombuffer(steps.as_buffer(), np.int32), dtype=np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in work(place, np.frombuffer(keys.as_buffer(), np.uint64))], names)
+        yield from (work(batch) for batch in batches if len(batch))
 
     return relation.mapInArrow(run, schema)
 
@@ -131,9 +150,10 @@ def _each(relation: DataFrame, schema: str, work: Callable[[np.ndarray, np.ndarr
 def _group_counts(relation: DataFrame) -> DataFrame:
     """``key, n`` of the phrases one word longer than those of the relation."""
 
-    def count(place: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
-        key, n = np.unique(_joined(place, keys)[1], return_counts=True)
-        return [key.view(np.int64), n]
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        longer, adjacent = _joined(*_occurrences(batch)[:2])
+        key, n = np.unique(longer[adjacent], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
     return _each(relation, "key bigint, n bigint", count).groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -141,10 +161,10 @@ def _group_counts(relation: DataFrame) -> DataFrame:
 def _frequent_groups(relation: DataFrame, frequent: np.ndarray) -> DataFrame:
     """The relation of the next longer phrases, without the rare ones."""
 
-    def join(place: np.ndarray, keys: np.ndarray) -> list[list[bytes]]:
-        place, longer, _, _ = _joined(place, keys)
-        keep = in_filter(frequent, longer)
-        return [[x] for x in _pack(place[keep], longer[keep])]
+    def join(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys, steps, first = _occurrences(batch)
+        longer, adjacent = _joined(keys, steps)
+        return _kept(longer, steps, first, adjacent & in_filter(frequent, longer))
 
     return _each(relation, _RELATION, join)
 
@@ -152,11 +172,12 @@ def _frequent_groups(relation: DataFrame, frequent: np.ndarray) -> DataFrame:
 def _parts(relation: DataFrame, frequent: np.ndarray) -> DataFrame:
     """``key, left, right``: the two overlapping parts of each longer phrase that isn't rare."""
 
-    def part(place: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
-        _, longer, left, right = _joined(place, keys)
-        key, at = np.unique(longer, return_index=True)
-        keep = in_filter(frequent, key)
-        return [x.view(np.int64) for x in (key[keep], left[at[keep]], right[at[keep]])]
+    def part(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys, steps, _ = _occurrences(batch)
+        longer, adjacent = _joined(keys, steps)
+        at = np.flatnonzero(adjacent & in_filter(frequent, longer))
+        at = at[np.unique(longer[at], return_index=True)[1]]
+        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (longer[at], keys[at], keys[at + 1])], ["key", "left", "right"])
 
     return _each(relation, "key bigint, left bigint, right bigint", part).distinct()
 
