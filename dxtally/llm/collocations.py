@@ -131,13 +131,15 @@ def _occurrences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndar
     return keys, steps, first
 
 
+def _longer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The key of a phrase that overlaps in all but its first and last word with two others."""
+    return mix(left * np.uint64(3) + mix(right))
+
+
 def _joined(keys: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The relation joined with itself on adjacent places: longer phrases at the place of their left part, and where one is."""
-    adjacent = np.append(steps[1:] == 1, False)
-    longer = np.zeros(len(keys), np.uint64)
-    at = np.flatnonzero(adjacent)
-    longer[at] = mix(keys[at] * np.uint64(3) + mix(keys[at + 1]))
-    return longer, adjacent
+    """The relation joined with itself on adjacent places: the places of left parts, and the keys of the longer phrases there."""
+    at = np.flatnonzero(steps[1:] == 1)
+    return at, _longer(keys[at], keys[at + 1])
 
 
 def _each(relation: DataFrame, schema: str, work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
@@ -147,15 +149,22 @@ def _each(relation: DataFrame, schema: str, work: Callable[[pa.RecordBatch], pa.
     return relation.mapInArrow(run, schema)
 
 
-def _group_counts(relation: DataFrame) -> DataFrame:
-    """``key, n`` of the phrases one word longer than those of the relation."""
+def _group_counts(relation: DataFrame, least: int) -> DataFrame:
+    """``key, left, right, n`` of the frequent phrases one word longer than those of the relation, with both their parts."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        longer, adjacent = _joined(*_occurrences(batch)[:2])
-        key, n = np.unique(longer[adjacent], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
+        keys, steps, _ = _occurrences(batch)
+        at, longer = _joined(keys, steps)
+        _, one, n = np.unique(longer, return_index=True, return_counts=True)
+        at = at[one]
+        return pa.RecordBatch.from_arrays([pa.array(keys[at].view(np.int64)), pa.array(keys[at + 1].view(np.int64)), pa.array(n)], ["left", "right", "n"])
 
-    return _each(relation, "key bigint, n bigint", count).groupBy("key").agg(F.sum("n").alias("n"))
+    def name(batch: pa.RecordBatch) -> pa.RecordBatch:
+        key = _longer(*(batch.column(c).to_numpy().view(np.uint64) for c in ("left", "right")))
+        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *batch.columns], ["key", *batch.schema.names])
+
+    counts = _each(relation, "left bigint, right bigint, n bigint", count).groupBy("left", "right").agg(F.sum("n").alias("n"))
+    return _each(counts.where(F.col("n") >= least), "key bigint, left bigint, right bigint, n bigint", name)
 
 
 def _frequent_groups(relation: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -163,33 +172,22 @@ def _frequent_groups(relation: DataFrame, frequent: np.ndarray) -> DataFrame:
 
     def join(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys, steps, first = _occurrences(batch)
-        longer, adjacent = _joined(keys, steps)
-        return _kept(longer, steps, first, adjacent & in_filter(frequent, longer))
+        at, found = _joined(keys, steps)
+        longer, keep = np.zeros(len(keys), np.uint64), np.zeros(len(keys), bool)
+        longer[at], keep[at] = found, in_filter(frequent, found)
+        return _kept(longer, steps, first, keep)
 
     return _each(relation, _RELATION, join)
 
 
-def _parts(relation: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``key, left, right``: the two overlapping parts of each longer phrase that isn't rare."""
-
-    def part(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keys, steps, _ = _occurrences(batch)
-        longer, adjacent = _joined(keys, steps)
-        at = np.flatnonzero(adjacent & in_filter(frequent, longer))
-        at = at[np.unique(longer[at], return_index=True)[1]]
-        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (longer[at], keys[at], keys[at + 1])], ["key", "left", "right"])
-
-    return _each(relation, "key bigint, left bigint, right bigint", part).distinct()
-
-
-def _named(counts: DataFrame, parts: DataFrame, shorter: DataFrame) -> DataFrame:
+def _named(counts: DataFrame, shorter: DataFrame) -> DataFrame:
     """Frequent phrases with their words and the counts of all they can be cut into.
 
     ``heads[j]`` and ``tails[j]`` count the phrase's first j + 1 words and the rest.
     """
     left = shorter.select(*(F.col(c).alias(f"l_{c}") for c in shorter.columns))
     right = shorter.select(*(F.col(c).alias(f"r_{c}") for c in shorter.columns))
-    whole = counts.join(parts, "key").join(left, F.col("left") == F.col("l_key")).join(right, F.col("right") == F.col("r_key"))
+    whole = counts.join(left, F.col("left") == F.col("l_key")).join(right, F.col("right") == F.col("r_key"))
     return whole.select(
         "key", F.col("l_lang").alias("lang"), "n",
         F.concat("l_words", F.slice("r_words", -1, 1)).alias("words"),
@@ -209,12 +207,11 @@ def frequent_phrases(documents: DataFrame, text: str = "text", lang: str = "lang
     relation = stage(_frequent_words(rows, filter_of(known.withColumnRenamed("key", "digest"))), "occurrences")
     phrases = None
     for size in range(2, longest + 1):
-        counts = stage(_group_counts(relation).where(F.col("n") >= least), "groups")
-        frequent = filter_of(counts.withColumnRenamed("key", "digest"))
-        known = stage(_named(counts, _parts(relation, frequent), known), "phrases")
+        counts = stage(_group_counts(relation, least), "groups")
+        known = stage(_named(counts, known), "phrases")
         phrases = known if phrases is None else phrases.union(known)
         if size < longest:
-            relation = stage(_frequent_groups(relation, frequent), "occurrences")
+            relation = stage(_frequent_groups(relation, filter_of(counts.withColumnRenamed("key", "digest"))), "occurrences")
     return phrases, totals
 
 
