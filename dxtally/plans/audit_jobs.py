@@ -23,10 +23,10 @@ from dxtally.profiles import CATALOGUE, CLEAN_SOURCE_COLUMNS, SERVICES
 from dxtally.sources.tables import (
     all_extracts,
     all_valid_encounters,
-    file_schema,
     read_columns,
     read_raw_catalogue,
     stored_table,
+    table_layouts,
 )
 from dxtally.workspace import table_path
 
@@ -170,16 +170,21 @@ def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per needed column of every input table: whether it exists by exact name.
+    """Per needed column of every input table: whether it exists by exact name in every part file.
 
-    Only table schemas are read, so this runs before any report.
+    Only file footers are read, so this runs before any report.
     """
+
+    def common(table: str) -> frozenset[str]:
+        layouts = table_layouts(spark, stored_table(spark, data_dir, table))
+        return frozenset.intersection(*[layout.columns for layout in layouts]) if layouts else frozenset()
+
     needs = []
     for p in SERVICES:
-        actual = file_schema(spark, stored_table(spark, data_dir, p.table)).fieldNames()
+        actual = common(p.table)
         for role, column in zip(("flag", "code", "label"), p.columns):
             needs.append((p.table, role, column, actual))
-    actual = file_schema(spark, stored_table(spark, data_dir, CATALOGUE.table)).fieldNames()
+    actual = common(CATALOGUE.table)
     catalogue_roles = (
         ("order", CATALOGUE.order),
         ("code", CATALOGUE.code),

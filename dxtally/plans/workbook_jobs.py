@@ -29,10 +29,11 @@ from dxtally.sources.storage import (
 from dxtally.sources.tables import all_valid_encounters, table_location
 from dxtally.sources.workbooks import (
     CATALOGUE_FILE,
+    DECODED_SCHEMA,
+    decode_workbooks,
     identify_workbooks,
     ingest_workbooks,
     one_file_per_batch,
-    read_catalogue_workbook,
     rejected_files,
     validate_workbooks,
 )
@@ -93,10 +94,10 @@ def workbook_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table and named in a warning. Rows of all files of a service pool
     together.
     """
-    listing = read_listing(spark, data_dir)
+    decoded = decoded_table(spark, read_listing(spark, data_dir))
+    files = decoded.where("kind = 'file'").select("source_file", "service", "data_rows", "missing_columns")
     rejected_path = table_path(spark, "rejected_workbooks")
-    with one_file_per_batch(spark):
-        save_table(rejected_files(validate_workbooks(listing, count_rows=False)), rejected_path)
+    save_table(rejected_files(files), rejected_path)
     rejected = load_table(spark, rejected_path)
     count = rejected.count()
     if count:
@@ -105,54 +106,62 @@ def workbook_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{count} workbook(s) left out (unknown layout or missing headers), all listed in {rejected_path}; the first are {names}",
             stacklevel=2,
         )
-        listing = listing.join(rejected.select(F.col("source_file").alias("path")), "path", "left_anti")
-    rows = ingested_table(spark, listing)
-    valid = rows.where(F.col("flag") == keep_value_of(F.col("service")))
+    valid = _valid_extracts(decoded)
     report = category_report(valid, catalogue_lookup_table(spark, data_dir), by=("service",))
     path = table_path(spark, "workbook_category_report")
     write_service_results(report, path, list(SERVICE_NAMES))
     return read_service_results(spark, path, schema=report.schema).select("service", "pos", *REPORT_FIELDS)
 
 
-def _identified(spark: SparkSession, listing: DataFrame) -> DataFrame:
-    """What each file of a mixed folder holds, stored as one small row per file."""
-    path = run_path(spark, "workbook_contents")
+def decoded_table(spark: SparkSession, listing: DataFrame) -> DataFrame:
+    """Every workbook decoded once into a table of this run, by kind of row (see ``decode_workbooks``)."""
+    path = run_path(spark, "decoded_workbooks")
     with one_file_per_batch(spark):
-        save_table(identify_workbooks(listing), path)
-    return load_table(spark, path)
+        decode_workbooks(listing).write.partitionBy("kind").parquet(path)
+    return spark.read.schema(DECODED_SCHEMA).parquet(path)
+
 
+def _valid_extracts(decoded: DataFrame) -> DataFrame:
+    """The valid encounters of all whole extract workbooks."""
+    rows = decoded.where("kind = 'extract'").select(*INGEST_COLUMNS)
+    return rows.where(F.col("flag") == keep_value_of(F.col("service")))
 
-def _warn_left_out(contents: DataFrame) -> None:
+
+def _warn_left_out(decoded: DataFrame) -> None:
     """Name every file that gives no rows, with the reason."""
-    left_out = contents.where(F.col("reason").isNotNull()).orderBy("source_file").toLocalIterator()
+    left_out = decoded.where("kind = 'file'").where(F.col("reason").isNotNull()).orderBy("source_file").toLocalIterator()
     lines = [f"{r.source_file}: {r.reason}" for r in left_out]
     if lines:
         warnings.warn("workbooks left out:\n" + "\n".join(lines), stacklevel=3)
 
 
-def _folder_rows(spark: SparkSession, listing: DataFrame, contents: DataFrame) -> DataFrame:
-    """The valid encounters of all extract workbooks in a mixed folder, decoded once into a table of this run."""
-    extracts = contents.where(F.col("holds").isin(*SERVICE_NAMES)).select(F.col("source_file").alias("path"))
-    path = run_path(spark, "ingested_folder")
-    with one_file_per_batch(spark):
-        save_table(ingest_workbooks(listing.join(extracts, "path", "left_semi")), path)
-    return load_table(spark, path).where(F.col("flag") == keep_value_of(F.col("service")))
+def _the_catalogue(files: DataFrame) -> str | None:
+    """The one catalogue workbook among the files, if any; ``ValueError`` if there are several."""
+    names = [r.source_file for r in files.where(F.col("holds") == CATALOGUE_FILE).toLocalIterator()]
+    if len(names) > 1:
+        raise ValueError(f"more than one catalogue workbook: {', '.join(sorted(names))}")
+    return names[0] if names else None
 
 
-def save_workbook_catalogue(spark: SparkSession, listing: DataFrame, contents: DataFrame | None = None) -> None:
+def save_workbook_catalogue(spark: SparkSession, listing: DataFrame) -> None:
     """Save the clean catalogue from the catalogue workbook of a folder, replacing the one saved before.
 
-    A folder without a catalogue workbook leaves the saved one as it is. With
-    several, nothing is saved and a ``ValueError`` names them, because which
-    one is current can't be told.
+    Of the other files only the header row is read. A folder without a whole catalogue workbook
+    leaves the saved one as it is. With several, nothing is saved and a ``ValueError`` names
+    them, because which one is current can't be told.
     """
-    contents = _identified(spark, listing) if contents is None else contents
-    names = [r.source_file for r in contents.where(F.col("holds") == CATALOGUE_FILE).toLocalIterator()]
-    if len(names) > 1:
-        raise ValueError(f"more than one catalogue workbook: {', '.join(sorted(names))}")
-    if names:
-        clean = read_catalogue_workbook(listing.where(F.col("path") == names[0]))
-        store_catalogue(clean, table_path(spark, SAVED_CATALOGUE))
+    headers = run_path(spark, "workbook_headers")
+    with one_file_per_batch(spark):
+        save_table(identify_workbooks(listing), headers)
+    name = _the_catalogue(load_table(spark, headers))
+    if name is not None:
+        _save_decoded_catalogue(spark, decoded_table(spark, listing.where(F.col("path") == name)))
+
+
+def _save_decoded_catalogue(spark: SparkSession, decoded: DataFrame) -> None:
+    if _the_catalogue(decoded.where("kind = 'file'")) is not None:
+        rows = decoded.where(F.col("kind") == CATALOGUE_FILE)
+        store_catalogue(rows.select("source_row", "code", "category", "subcategory"), table_path(spark, SAVED_CATALOGUE))
 
 
 def load_workbook_catalogue(spark: SparkSession) -> DataFrame:
@@ -169,16 +178,16 @@ def catalogue_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def folder_reports(spark: SparkSession, listing: DataFrame) -> DataFrame:
     """Every service's category report from one folder of workbooks, the catalogue among them.
 
-    Files are told apart by their header row. Those that are damaged, lack a
+    Each file is opened and decoded once, and told apart by its header row. Those that are damaged, lack a
     needed header or hold something else are named in a warning. The catalogue
     is saved for later runs, and a folder without one uses the saved one. Each
     service's report replaces its previous one in ``workbook_folder_reports``.
     """
-    contents = _identified(spark, listing)
-    _warn_left_out(contents)
-    save_workbook_catalogue(spark, listing, contents)
+    decoded = decoded_table(spark, listing)
+    _warn_left_out(decoded)
+    _save_decoded_catalogue(spark, decoded)
     clean, rows = load_catalogue(spark, table_path(spark, SAVED_CATALOGUE))
-    report = category_report(_folder_rows(spark, listing, contents), lookup_table(clean, rows), by=("service",))
+    report = category_report(_valid_extracts(decoded), lookup_table(clean, rows), by=("service",))
     write_service_results(report, table_path(spark, "workbook_folder_reports"), list(SERVICE_NAMES))
     return report.select("service", "pos", *REPORT_FIELDS)
 
@@ -196,10 +205,10 @@ def workbook_vs_table_reconciliation(spark: SparkSession, data_dir: str) -> Data
     ``difference`` and the code's ``category`` in the stored catalogue.
     """
     listing = read_listing(spark, data_dir, FOLDER_TABLE)
-    contents = _identified(spark, listing)
-    _warn_left_out(contents)
+    decoded = decoded_table(spark, listing)
+    _warn_left_out(decoded)
     by = ("service",)
-    workbooks = code_frequency(_folder_rows(spark, listing, contents), by).withColumnRenamed("n", "workbook_n")
+    workbooks = code_frequency(_valid_extracts(decoded), by).withColumnRenamed("n", "workbook_n")
     stored = code_frequency(all_valid_encounters(spark, data_dir), by).withColumnRenamed("n", "stored_n")
     # Grouping, unlike a join, takes null labels as equal, and each side has a row at most once.
     both = workbooks.unionByName(stored, allowMissingColumns=True).groupBy("service", "code", "label")

@@ -4,9 +4,9 @@ Input tables are Parquet by default, or CSV with a header row when the
 session setting ``dxtally.input.format`` is ``csv``. Extracts are read with a
 declared schema of just the needed columns, so a Parquet scan reads three
 columns and the flag filter is pushed into it.
-Needed columns are checked against the file schema first, naming every
-missing one before any data is read; a declared schema alone would turn a
-missing column into silent nulls.
+Needed columns are checked in the footer of every part file first, naming each
+missing one and its file before any data is read; a declared schema alone would
+turn a missing column into silent nulls.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from dxtally.functions.columns import quoted
 from dxtally.operators.prepare import require_columns, valid_rows
 from dxtally.profiles import CATALOGUE, SERVICE_NAMES, SERVICES, ServiceProfile, service_profile
+from dxtally.sources.footers import Layout, file_layouts, require_in_every_file
 
 ENCOUNTER_COLUMNS = ("service", "flag", "code", "label")
 SERVICE_NAMES_SET = frozenset(SERVICE_NAMES)
@@ -89,14 +90,40 @@ def file_schema(spark: SparkSession, path: str) -> T.StructType:
     return _SCHEMAS[key]
 
 
+# Column sets already found in this process, by path, modification time and size of all files.
+_LAYOUTS: dict[tuple[str, int, int], list[Layout]] = {}
+
+
+def table_layouts(spark: SparkSession, path: str) -> list[Layout]:
+    """The different column sets among the files of a stored table.
+
+    Footers of many files are read in one Spark job, and again only once a file was added or replaced.
+    """
+    key = (path, *table_signature(spark, path, deep=True))
+    if key not in _LAYOUTS:
+        if path.endswith(".csv") or _is_file(spark, path):
+            _LAYOUTS[key] = [Layout(frozenset(file_schema(spark, path).fieldNames()), 1, path)]
+        else:
+            _LAYOUTS[key] = file_layouts(spark, path)
+    return _LAYOUTS[key]
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isFile()
+
+
 def read_columns(spark: SparkSession, path: str, columns: Sequence[str], table: str) -> DataFrame:
     """Read exactly ``columns`` of a stored table by a declared schema.
 
-    Missing columns are named before any data is read. Parquet columns keep
+    Columns that are missing, if only in one of many part files, are named before any data is read. Parquet columns keep
     their stored types and only they are read; CSV columns are text and the
     parser materialises only the selected ones.
     """
+    layouts = table_layouts(spark, path)
     stored = file_schema(spark, path)
+    if len(layouts) > 1:
+        require_in_every_file(layouts, columns, table)
     require_columns(stored.fieldNames(), columns, table)
     if path.endswith(".csv"):
         return read_stored(spark, path).select(*[quoted(c) for c in columns])

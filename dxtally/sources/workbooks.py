@@ -30,6 +30,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from decimal import Decimal
 from itertools import islice
+from typing import NamedTuple
 from xml.etree.ElementTree import ParseError, iterparse
 
 import pyarrow as pa
@@ -52,9 +53,12 @@ NULL_TOKENS = frozenset(
 INGEST_SCHEMA = (
     "source_file string, source_row bigint, service string, flag string, code string, label string"
 )
-CATALOGUE_SCHEMA = "source_row bigint, code string, category string, subcategory string"
 CONTENTS_SCHEMA = "source_file string, holds string, reason string"
 CATALOGUE_FILE = "catalogue"
+DECODED_SCHEMA = (
+    "kind string, source_file string, source_row bigint, service string, flag string, code string, label string, "
+    "category string, subcategory string, holds string, reason string, data_rows bigint, missing_columns array<string>"
+)
 VALIDATION_SCHEMA = "source_file string, service string, data_rows bigint, missing_columns array<string>"
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -179,28 +183,21 @@ def cell_text(kind: str | None, value: str | None, inline: str | None, shared: l
     return None if text is None or text in NULL_TOKENS else text
 
 
-# What opening a file raises that is cut off, damaged, encrypted or no workbook at all.
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, ParseError, KeyError, NotImplementedError, RuntimeError, EOFError)
-
-
-def _open_book(content: bytes) -> tuple[zipfile.ZipFile, str, str | None] | None:
-    """The archive and the part names of its first sheet and shared strings; None if it is no whole workbook."""
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        if zf.testzip() is not None:
-            return None
-        sheet, sst = _locate(zf)
-    except _UNREADABLE:
-        return None
-    return None if sheet is None or sheet not in zf.namelist() else (zf, sheet, sst)
+# What reading a file raises that is cut off, damaged, encrypted or no workbook at all.
+_UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, ParseError, LookupError, ValueError, ArithmeticError, NotImplementedError, RuntimeError, EOFError
+)
 
 
 def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str | None]]]:
-    """``(row number, {column index: text})`` for each row of the first sheet; none if it is no whole workbook."""
-    book = _open_book(content)
-    if book is None:
-        return
-    zf, sheet, sst = book
+    """``(row number, {column index: text})`` for each row of the first sheet.
+
+    Raises one of ``_UNREADABLE`` where the file turns out to be no whole workbook, which may be after many rows.
+    """
+    zf = zipfile.ZipFile(io.BytesIO(content))
+    sheet, sst = _locate(zf)
+    if sheet is None:
+        raise KeyError("no sheet")
     shared = _shared_strings(zf, sst)
     parent = None
     counter = 0
@@ -247,156 +244,117 @@ def _layout(header: dict[int, str | None]) -> tuple[str | None, dict[str, int],
     return None, positions, None
 
 
-def _headers_of(service: str) -> tuple[str, str, str]:
-    for flag_header, name, code_header, label_header in _LAYOUTS:
-        if name == service:
-            return flag_header, code_header, label_header
-    raise ValueError(service)
+class Contents(NamedTuple):
+    """What a file holds: a service's name, ``catalogue``, or None with the ``reason`` why it gives no report rows."""
 
+    source_file: str
+    holds: str | None
+    reason: str | None
+    service: str | None = None
+    data_rows: int | None = None
+    missing_columns: list[str] | None = None
 
-def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
-    """Ingested rows ``(source_file, source_row, service, flag, code, label)`` of one workbook."""
-    rows = sheet_rows(content)
-    header = None
-    for number, cells in rows:
-        if number == 1:
-            header = cells
-            break
-        if number > 1:
-            return
-    if header is None:
-        return
-    service, positions, _ = _layout(header)
-    if service is None:
-        return
-    flag_at, code_at, label_at = (positions.get(h) for h in _headers_of(service))
-    for number, cells in rows:
-        yield (
-            path,
-            number,
-            service,
-            cells.get(flag_at) if flag_at is not None else None,
-            cells.get(code_at) if code_at is not None else None,
-            cells.get(label_at) if label_at is not None else None,
-        )
-
-
-def decode_catalogue(content: bytes) -> Iterator[tuple]:
-    """Rows ``(source_row, code, category, subcategory)`` of a catalogue workbook; ``source_row`` starts at 1."""
-    columns: list[int] | None = None
-    for number, cells in sheet_rows(content):
-        if columns is not None:
-            yield (number - 1, *(cells.get(at) for at in columns))
-            continue
-        positions = _layout(cells)[1]
-        if number != 1 or not positions.keys() >= set(CATALOGUE_HEADERS):
-            return
-        columns = [positions[h] for h in CATALOGUE_HEADERS]
 
+def _contents_of(path: str, header: dict[int, str | None]) -> tuple[Contents, list[int | None]]:
+    """A file's contents by its header row, and where the columns of its rows stand."""
+    service, positions, missing = _layout(header)
+    if service is not None:
+        flag, code, label = next((f, c, x) for f, name, c, x in _LAYOUTS if name == service)
+        columns = [positions.get(h) for h in (flag, code, label)]
+        if missing:
+            return Contents(path, None, f"{service} without {', '.join(missing)}", service, None, missing), columns
+        return Contents(path, service, None, service, None, missing), columns
+    if positions.keys() >= set(CATALOGUE_HEADERS):
+        return Contents(path, CATALOGUE_FILE, None), [positions[h] for h in CATALOGUE_HEADERS]
+    return Contents(path, None, "neither an extract nor a catalogue"), []
 
-def identify_workbook(path: str, content: bytes) -> tuple[str, str | None, str | None]:
-    """``(source_file, holds, reason)``: a service's name or ``catalogue``, or else why the file is of no use."""
-    if _open_book(content) is None:
-        return path, None, "not a whole workbook"
-    number, header = next(sheet_rows(content), (0, {}))
-    service, positions, missing = _layout(header if number == 1 else {})
-    if missing:
-        return path, None, f"{service} without {', '.join(missing)}"
-    if service is None and positions.keys() >= set(CATALOGUE_HEADERS):
-        return path, CATALOGUE_FILE, None
-    return path, service, None if service else "neither an extract nor a catalogue"
-
-
-def check_workbook(path: str, content: bytes, count_rows: bool = True) -> tuple:
-    """``(source_file, service, data_rows, missing_columns)`` of one workbook.
-
-    Without ``count_rows`` parsing stops after the header and ``data_rows``
-    is null.
+
+def decode_file(path: str, content: bytes, with_rows: bool = True) -> tuple[Contents, list[pa.RecordBatch]]:
+    """A file's contents and its rows, read in one pass.
+
+    A file that turns out to be damaged, wherever that is, gives no rows. Without
+    ``with_rows`` reading stops after the header, and ``data_rows`` is null.
     """
-    header = None
-    data_rows = 0
-    for number, cells in sheet_rows(content):
-        if number == 1:
-            header = cells
-            if not count_rows:
-                break
-        elif number > 1:
-            data_rows += 1
-    service, _, missing = _layout(header or {})
-    return (path, service, data_rows if count_rows else None, missing)
+    done: list[pa.RecordBatch] = []
+    try:
+        rows = sheet_rows(content)
+        first = next(rows, None)
+        contents, columns = _contents_of(path, first[1] if first and first[0] == 1 else {})
+        if not with_rows:
+            return contents, done
+        count = 0 if first is None or first[0] == 1 else 1
+        kind = CATALOGUE_FILE if contents.holds == CATALOGUE_FILE else "extract" if contents.holds else "partial"
+        while block := list(islice(rows, _BATCH_ROWS)):
+            count += len(block)
+            if columns:
+                cells = [[row.get(at) for _, row in block] for at in columns]
+                done.append(_row_batch(path, kind, contents.service, [number for number, _ in block], cells))
+        return contents._replace(data_rows=count), done
+    except _UNREADABLE:
+        return Contents(path, None, "not a whole workbook", data_rows=0 if with_rows else None), []
+
+
+def identify_workbook(path: str, content: bytes) -> tuple[str, str | None, str | None]:
+    """``(source_file, holds, reason)`` by the header row alone."""
+    return tuple(decode_file(path, content, with_rows=False)[0][:3])
 
 
 _INGEST_FIELDS = ("source_file", "source_row", "service", "flag", "code", "label")
-_INGEST_ARROW = pa.schema(
-    [
-        ("source_file", pa.string()),
-        ("source_row", pa.int64()),
-        ("service", pa.string()),
-        ("flag", pa.string()),
-        ("code", pa.string()),
-        ("label", pa.string()),
-    ]
-)
-_VALIDATION_ARROW = pa.schema(
-    [
-        ("source_file", pa.string()),
-        ("service", pa.string()),
-        ("data_rows", pa.int64()),
-        ("missing_columns", pa.list_(pa.string())),
-    ]
-)
-_CATALOGUE_ARROW = pa.schema(
-    [("source_row", pa.int64()), ("code", pa.string()), ("category", pa.string()), ("subcategory", pa.string())]
+_CATALOGUE_FIELDS = ("source_row", "code", "category", "subcategory")
+_DECODED_ARROW = pa.schema(
+    [("kind", pa.string()), ("source_file", pa.string()), ("source_row", pa.int64())]
+    + [(name, pa.string()) for name in ("service", "flag", "code", "label", "category", "subcategory", "holds", "reason")]
+    + [("data_rows", pa.int64()), ("missing_columns", pa.list_(pa.string()))]
 )
-_CONTENTS_ARROW = pa.schema([("source_file", pa.string()), ("holds", pa.string()), ("reason", pa.string())])
 
 
-def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    columns = list(zip(*rows)) if rows else [[] for _ in schema.names]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(list(col), type=field.type) for col, field in zip(columns, schema)], schema=schema
-    )
+def _batch(size: int, columns: dict[str, list]) -> pa.RecordBatch:
+    """Rows of a decoded table; columns that aren't given are null."""
+    arrays = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in _DECODED_ARROW]
+    return pa.RecordBatch.from_arrays(arrays, schema=_DECODED_ARROW)
 
 
-def ingest_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending: list[tuple] = []
-    for batch in batches:
-        paths = batch.column("path")
-        contents = batch.column("content")
-        for i in range(batch.num_rows):
-            for row in decode_workbook(paths[i].as_py(), contents[i].as_py()):
-                pending.append(row)
-                if len(pending) >= _BATCH_ROWS:
-                    yield _to_batch(pending, _INGEST_ARROW)
-                    pending = []
-    if pending:
-        yield _to_batch(pending, _INGEST_ARROW)
-
-
-def _checker(count_rows: bool):
-    def check_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            paths = batch.column("path")
-            contents = batch.column("content")
-            rows = [check_workbook(paths[i].as_py(), contents[i].as_py(), count_rows) for i in range(batch.num_rows)]
-            if rows:
-                yield _to_batch(rows, _VALIDATION_ARROW)
-
-    return check_partition
-
-
-def _catalogue_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for content in batch.column("content"):
-            rows = decode_catalogue(content.as_py())
-            while block := list(islice(rows, _BATCH_ROWS)):
-                yield _to_batch(block, _CATALOGUE_ARROW)
+def _row_batch(path: str, kind: str, service: str | None, numbers: list[int], cells: list[list[str | None]]) -> pa.RecordBatch:
+    n = len(numbers)
+    if kind == CATALOGUE_FILE:  # the first data row of a catalogue is number 1
+        own = {"source_row": [number - 1 for number in numbers], **dict(zip(_CATALOGUE_FIELDS[1:], cells, strict=True))}
+    else:
+        own = {"source_row": numbers, "service": [service] * n, **dict(zip(_INGEST_FIELDS[3:], cells, strict=True))}
+    return _batch(n, {"kind": [kind] * n, "source_file": [path] * n, **own})
 
 
-def _identify_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _files(batches: Iterator[pa.RecordBatch], with_rows: bool = True) -> Iterator[tuple[Contents, list[pa.RecordBatch]]]:
     for batch in batches:
-        files = zip(batch.column("path"), batch.column("content"))
-        yield _to_batch([identify_workbook(path.as_py(), content.as_py()) for path, content in files], _CONTENTS_ARROW)
+        for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
+            yield decode_file(path.as_py(), content.as_py(), with_rows)
+
+
+def _chosen(kinds: tuple[str, ...], fields: tuple[str, ...]):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, decoded in _files(batches):
+            for batch in decoded:
+                if batch.column("kind")[0].as_py() in kinds:
+                    yield batch.select(fields)
+
+    return rows
+
+
+#: Rows of extracts, also of those that lack a code or label column.
+ingest_partition = _chosen(("extract", "partial"), _INGEST_FIELDS)
+
+
+def _decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for contents, decoded in _files(batches):
+        yield from decoded
+        yield _batch(1, {"kind": ["file"], **{name: [value] for name, value in contents._asdict().items()}})
+
+
+def _describe(with_rows: bool, fields: tuple[str, ...]):
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for contents, _ in _files(batches, with_rows):
+            yield _batch(1, {name: [value] for name, value in contents._asdict().items()}).select(fields)
+
+    return describe
 
 
 def ship_decoder() -> None:
@@ -453,19 +411,25 @@ def validate_workbooks(listing: DataFrame, count_rows: bool = True) -> DataFrame
     all a check of layouts needs.
     """
     ship_decoder()
-    return spread_files(listing).mapInArrow(_checker(count_rows), VALIDATION_SCHEMA)
+    return spread_files(listing).mapInArrow(_describe(count_rows, ("source_file", "service", "data_rows", "missing_columns")), VALIDATION_SCHEMA)
 
 
-def read_catalogue_workbook(listing: DataFrame) -> DataFrame:
-    """The clean catalogue of a listing that holds the one catalogue workbook, every data row in sheet order."""
+def identify_workbooks(listing: DataFrame) -> DataFrame:
+    """One row per file: the service whose extract it holds, or ``catalogue``, or the reason to leave it out."""
     ship_decoder()
-    return listing.select("path", "content").mapInArrow(_catalogue_partition, CATALOGUE_SCHEMA)
+    return spread_files(listing).mapInArrow(_describe(False, ("source_file", "holds", "reason")), CONTENTS_SCHEMA)
 
 
-def identify_workbooks(listing: DataFrame) -> DataFrame:
-    """One row per file: the service whose extract it holds, or ``catalogue``, or the reason to leave it out."""
+def decode_workbooks(listing: DataFrame) -> DataFrame:
+    """Everything that a mixed folder of workbooks holds, each file opened once.
+
+    ``kind`` tells rows apart: ``extract`` rows as ``ingest_workbooks`` gives them (``partial`` where a needed header is missing),
+    ``catalogue`` rows with ``source_row, code, category, subcategory`` in sheet order;
+    one ``file`` row for each file says what it ``holds``, or the ``reason`` why it gives no rows.
+    Run the action inside ``one_file_per_batch``.
+    """
     ship_decoder()
-    return spread_files(listing).mapInArrow(_identify_partition, CONTENTS_SCHEMA)
+    return spread_files(listing).mapInArrow(_decode_partition, DECODED_SCHEMA)
 
 
 def rejected_files(validation: DataFrame) -> DataFrame:

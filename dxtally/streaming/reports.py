@@ -26,7 +26,8 @@ from dxtally.operators.frequency import frequency_from_label_counts, label_count
 from dxtally.plans.catalogue_jobs import catalogue_lookup_table
 from dxtally.plans.reports import shares_table
 from dxtally.profiles import SERVICES, ServiceProfile
-from dxtally.sources.tables import file_schema, normalise, table_location
+from dxtally.sources.footers import require_in_every_file
+from dxtally.sources.tables import file_schema, normalise, table_layouts, table_location
 from dxtally.workspace import run_path
 
 BY = ("service",)
@@ -47,13 +48,16 @@ def extract_stream(
     """Valid rows of one service's extract files as they land in ``folder``, normalised.
 
     The schema is declared from the service's three columns; ``file_glob``
-    picks the service's files when several extracts share a folder.
+    picks the service's files when several extracts share a folder. Files that are there at
+    the start must all have the three columns; else a ``ValueError`` names what is missing where.
     """
     reader = spark.readStream
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if file_glob is None:
-        stored = {f.name: f.dataType for f in file_schema(spark, table_location(folder, profile.table)).fields}
+        path = table_location(folder, profile.table)
+        require_in_every_file(table_layouts(spark, path), profile.columns, profile.table)
+        stored = {f.name: f.dataType for f in file_schema(spark, path).fields}
     else:
         stored = {}
     declared = T.StructType([T.StructField(c, stored.get(c, T.StringType()), True) for c in profile.columns])

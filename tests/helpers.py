@@ -8,12 +8,20 @@ import os
 
 import duckdb
 
+from dxtally.sources.workbooks import decode_file
+
 
 def data_root() -> str:
     """The folder holding the sf0.001, sf0.01 and sf0.1 tables."""
     return os.environ["TEST_DATA_DIR"]
 
 
+def ingested_rows(path: str, content: bytes) -> list[tuple]:
+    """The rows of one workbook as the ingest gives them."""
+    fields = ["source_file", "source_row", "service", "flag", "code", "label"]
+    return [tuple(row.values()) for batch in decode_file(path, content)[1] for row in batch.select(fields).to_pylist()]
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with one view per stored table of ``data_dir``."""
     con = duckdb.connect()

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from dxtally.plans import audit_jobs, service_jobs, workbook_jobs
 from dxtally.plans.service_sql import CATEGORY_REPORT_SQL
-from dxtally.sources.workbooks import check_workbook, decode_workbook
+from dxtally.sources.workbooks import decode_file
 
-from helpers import duck, normalised
+from helpers import duck, ingested_rows, normalised
 
 
 def _exact_code_counts(sf001):
@@ -110,10 +110,11 @@ def test_require_columns(spark, sf001):
 
 def test_workbook_jobs_match_a_decoder_run_without_spark(spark, sf001):
     listing = duckdb.connect().execute(f"SELECT path, content FROM '{sf001}/extract_workbooks.parquet'").fetchall()
-    rows = [r for path, content in listing for r in decode_workbook(path, content)]
+    rows = [r for path, content in listing for r in ingested_rows(path, content)]
     got = workbook_jobs.workbook_ingest(spark, sf001).collect()
     assert normalised(got) == normalised(rows)
-    checks = [check_workbook(path, content) for path, content in listing]
+    files = [decode_file(path, content)[0] for path, content in listing]
+    checks = [(f.source_file, f.service, f.data_rows, f.missing_columns) for f in files]
     assert normalised(workbook_jobs.workbook_validation(spark, sf001).collect()) == normalised(checks)
 
     con = duck(sf001)

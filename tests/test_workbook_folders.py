@@ -5,10 +5,15 @@ All workbooks, codes and labels here are made up for the tests.
 
 from __future__ import annotations
 
+import io
+import zipfile
+
 import pytest
 
 from dxtally.plans import catalogue_jobs, hospital_jobs, service_jobs, workbook_jobs
+from dxtally.sources import workbooks
 from dxtally.sources.workbooks import identify_workbook
+from dxtally.streaming.workbooks import streaming_workbook_ingest
 
 from helpers import normalised
 from xlsx_builder import build_xlsx
@@ -94,6 +99,60 @@ def test_damaged_contents_are_recognised():
     assert identify_workbook("x", FIRST)[1:] == ("Cirugia", None)
 
 
+def _with_part_cut_off(content: bytes, part: str) -> bytes:
+    """The workbook with the end of one part missing, in an archive that is sound; made up for the tests."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as before, zipfile.ZipFile(out, "w") as after:
+        for name in before.namelist():
+            data = before.read(name)
+            after.writestr(name, data[: len(data) * 2 // 3] if name.endswith(part) else data)
+    return out.getvalue()
+
+
+def test_a_damaged_file_gives_no_rows_and_stops_no_job(spark, tmp_path, own_output):
+    many = _sheet(SURGERY_HEADER, *[("gripe", "NO REPETIDO", f"J{k:03d}") for k in range(10_000)])
+    files = {
+        "whole.xlsx": FIRST, "catalogue.xlsx": CATALOGUE, "sheet.xlsx": _with_part_cut_off(many, "sheet2.xml"),
+        "strings.xlsx": _with_part_cut_off(SECOND, "sharedStrings.xml"), "empty.xlsx": b"",
+    }
+    damaged = {"sheet.xlsx", "strings.xlsx", "empty.xlsx"}
+    listing = spark.createDataFrame([(name, bytearray(content)) for name, content in files.items()], "path string, content binary")
+    with pytest.warns(UserWarning, match="left out") as caught:
+        report = workbook_jobs.folder_reports(spark, listing).collect()
+    message = next(str(w.message) for w in caught if w.category is UserWarning)
+    assert {name for name in files if f"{name}: not a whole workbook" in message} == damaged
+    assert {(r.code, r.n, r.category) for r in report} == {("J111", 1, "Respiratorio"), ("J459", 1, None)}
+
+    listing.write.parquet(f"{tmp_path}/data/extract_workbooks.parquet")
+    data_dir = f"{tmp_path}/data"
+    assert {r.source_file for r in workbook_jobs.workbook_ingest(spark, data_dir).collect()} == {"whole.xlsx"}
+    assert {r.source_file for r in streaming_workbook_ingest(spark, data_dir).collect()} == {"whole.xlsx"}
+    checked = {r.source_file: (r.service, r.data_rows, r.missing_columns) for r in workbook_jobs.workbook_validation(spark, data_dir).collect()}
+    assert checked == {"whole.xlsx": ("Cirugia", 3, []), "catalogue.xlsx": (None, 3, None)} | dict.fromkeys(damaged, (None, 0, None))
+
+
+def test_a_damaged_catalogue_leaves_the_saved_one(spark, own_output):
+    listing = lambda content: spark.createDataFrame([("catalogue.xlsx", bytearray(content))], "path string, content binary")
+    workbook_jobs.save_workbook_catalogue(spark, listing(CATALOGUE))
+    long = _sheet(("SUBCATEGORÍA", "COD_4", "CATEGORÍA"), *[("a", f"{k}", "b") for k in range(9000)])
+    workbook_jobs.save_workbook_catalogue(spark, listing(_with_part_cut_off(long, "sheet2.xml")))
+    assert workbook_jobs.load_workbook_catalogue(spark).count() == 3
+
+
+def test_each_file_is_decoded_once(spark, own_output, monkeypatch):
+    """Counted by an accumulator in the function that opens a file."""
+    opened, decode = spark.sparkContext.accumulator(0), workbooks.decode_file
+
+    def counting(*args):
+        opened.add(1)
+        return decode(*args)
+
+    monkeypatch.setattr(workbooks, "decode_file", counting)
+    listing = spark.createDataFrame([("a.xlsx", bytearray(FIRST)), ("b.xlsx", bytearray(SECOND)), ("c.xlsx", bytearray(CATALOGUE))], "path string, content binary")
+    assert workbook_jobs.folder_reports(spark, listing).count() == 3
+    assert opened.value == 3
+
+
 def test_differences_add_up_to_the_gap_between_reports(spark, sf0001):
     differences = workbook_jobs.workbook_vs_table_reconciliation(spark, sf0001).collect()
     assert differences and all(r.difference != 0 or r.workbook_n is None or r.stored_n is None for r in differences)

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from dxtally.plans.reports import category_report
 from dxtally.operators.catalogue import first_per_code
 from dxtally.functions.services import keep_value_of
-from dxtally.sources.workbooks import NULL_TOKENS, decode_workbook, ingest_workbooks, validate_workbooks
+from dxtally.sources.workbooks import NULL_TOKENS, ingest_workbooks, validate_workbooks
 from dxtally.plans import workbook_jobs
 
+from helpers import ingested_rows
 from xlsx_builder import build_xlsx
 
 def S(text):
@@ -183,7 +184,7 @@ def test_decoder_round_trip(rows):
             return ("n", str(v))
         return I(v) if inline else S(v)
     data = [[S("Urgencias"), cell(code, inline), cell(label, not inline)] for code, label, inline in rows]
-    decoded = [r[4:] for r in decode_workbook("file:/t.xlsx", build_xlsx([("Datos", [header, *data])]))]
+    decoded = [r[4:] for r in ingested_rows("file:/t.xlsx", build_xlsx([("Datos", [header, *data])]))]
 
     def expect(v):
         if v is None:
