@@ -32,7 +32,7 @@ from dxtally.operators.layout import run_spans as find_run_spans
 from dxtally.operators.prepare import keep_columns as keep_wanted_columns
 from dxtally.operators.prepare import rename_columns
 from dxtally.operators.prepare import valid_rows as keep_valid_rows
-from dxtally.operators.shares import attach_category_totals, grand_totals, with_shares
+from dxtally.operators.shares import attach_category_totals, attach_report_totals, grand_totals, report_totals, with_shares
 from dxtally.operators.shares import attach_total as attach_grand_total
 from dxtally.operators.shares import category_totals as totals_per_category
 from dxtally.operators.shares import join_category_totals as pair_with_category_totals
@@ -40,12 +40,12 @@ from dxtally.plans.catalogue_jobs import CLEAN_CATALOGUE, catalogue_lookup_table
 from dxtally.plans.reports import REPORT_FIELDS
 from dxtally.plans.reports import category_report as build_report
 from dxtally.profiles import EMERGENCY, REPORT_HEADERS, service_profile
-from dxtally.sources.storage import read_service_results, write_service_results
+from dxtally.sources.storage import write_service_results
 from dxtally.sources.tables import read_extract, read_stored, stored_table, valid_encounters
 from dxtally.sources.tables import CLEAN_CATALOGUE_NAME
 from dxtally.sources.tables import named_scan as scan_dataset
 from dxtally.sources.tables import normalized_extract as resolve_extract
-from dxtally.workspace import table_path
+from dxtally.workspace import run_path, table_path
 
 DEFAULT_SERVICE = EMERGENCY.name
 BY = ("service",)
@@ -65,14 +65,6 @@ def _with_category_sums(categorised: DataFrame) -> DataFrame:
     return attach_category_totals(categorised, totals_per_category(categorised, BY), BY)
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str, service: str) -> DataFrame:
-    """Write ``df`` as this service's result in table ``name`` and read it back."""
-    path = table_path(spark, name)
-    write_service_results(df, path, [service])
-    stored = read_service_results(spark, path, schema=df.schema)
-    return stored.where(F.col("service") == service).drop("service")
-
-
 def _published(spark: SparkSession, ranked: DataFrame, name: str, service: str) -> DataFrame:
     """Write ``ranked`` as this service's result in table ``name`` and return its rows.
 
@@ -157,8 +149,8 @@ def grand_total(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVI
 
 def attach_total(spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE) -> DataFrame:
     """Category-summed rows with the service's grand total on each."""
-    summed = _with_category_sums(_categorised(spark, data_dir, service))
-    out = attach_grand_total(summed, grand_totals(summed, BY), BY)
+    categorised = _categorised(spark, data_dir, service)
+    out = attach_report_totals(categorised, report_totals(categorised, BY), BY)
     return out.select("code", "n", "label", "category", "subcategory", "sum_count", "total_count")
 
 
@@ -277,46 +269,36 @@ STAGES = ("frequency", "categorised", "ordered", "totalled")
 STAGE_COLUMNS = ("code", "n", "label", "category", "subcategory", "sum_count", "percentage_group", "total_count")
 
 
-def _snapshot(stage: DataFrame) -> DataFrame:
-    """A stage under the common snapshot columns; columns it lacks are null."""
-    present = set(stage.columns)
-    types = {"n": "bigint", "sum_count": "bigint", "total_count": "bigint", "percentage_group": "double"}
-    cols = [
-        (F.col(c) if c in present else F.lit(None)).cast(types.get(c, "string")).alias(c) for c in STAGE_COLUMNS
-    ]
-    return stage.select("service", *cols)
+# The columns that each stage adds to those of the stage before.
+STAGE_ADDS = (("code", "n", "label"), ("category", "subcategory"), ("sum_count",), ("percentage_group", "total_count"))
 
 
 def stage_snapshots(
     spark: SparkSession, data_dir: str, service: str = DEFAULT_SERVICE, write: bool = False
 ) -> DataFrame:
-    """The four intermediate stages of the report, unioned with a ``stage`` column.
+    """The four intermediate stages of the report, with a ``stage`` column.
 
-    With ``write`` each stage is stored as its own table, partitioned by
-    service, and the next stage is built from the stored one, so no stage is
-    computed twice. Without it nothing is written.
+    Every stage has the same rows and more columns than the one before; those it
+    lacks are null. So the last stage is computed once, and each of its rows is shown
+    as it was in all four. With ``write`` the stages are also stored, each as a
+    table of its own partitioned by service.
     """
-    lookup = catalogue_lookup_table(spark, data_dir)
-
-    def keep(name: str, stage: DataFrame) -> DataFrame:
-        if not write:
-            return stage
-        stored = _stored(spark, _snapshot(stage), f"stage_{name}", service).withColumn("service", F.lit(service))
-        return stored.select("service", *[c for c in STAGE_COLUMNS if c in stage.columns])
-
-    freq = keep("frequency", frequency_table(_valid(spark, data_dir, service), BY))
-    categorised = keep("categorised", lookup_codes(freq, lookup))
-    ordered = keep("ordered", _with_category_sums(categorised))
-    totalled = attach_grand_total(ordered, grand_totals(ordered, BY), BY)
-    totalled = keep("totalled", with_shares(totalled).drop("group_percentage"))
-    parts = [
-        _snapshot(stage).select(F.lit(name).alias("stage"), *STAGE_COLUMNS)
-        for name, stage in zip(STAGES, (freq, categorised, ordered, totalled))
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    categorised = _categorised(spark, data_dir, service)
+    totalled = with_shares(attach_report_totals(categorised, report_totals(categorised, BY), BY))
+    stages, shown = [], set()
+    for name, added in zip(STAGES, STAGE_ADDS, strict=True):
+        shown.update(added)
+        values = [(F.col(c) if c in shown else F.lit(None).cast(totalled.schema[c].dataType)).alias(c) for c in STAGE_COLUMNS]
+        stages.append(F.struct(F.lit(name).alias("stage"), *values))
+    rows = totalled.select("service", F.explode(F.array(*stages)).alias("row")).select("service", "row.*")
+    if write:
+        path = run_path(spark, "stages")
+        rows.write.partitionBy("stage").parquet(path)
+        rows = spark.read.schema(rows.schema).parquet(path)
+        for name in STAGES:
+            one = rows.where(F.col("stage") == name).select("service", *STAGE_COLUMNS)
+            write_service_results(one, table_path(spark, f"stage_{name}"), [service])
+    return rows.select("stage", *STAGE_COLUMNS)
 
 
 def named_scan(spark: SparkSession, data_dir: str, name: str = DEFAULT_SERVICE) -> DataFrame:

@@ -53,8 +53,10 @@ def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _by_spark(spark: SparkSession, files: Iterable[str]) -> list[tuple[str, list[str]]]:
     """The same through Spark's own reader, for stores that only it can open."""
+    # Read alone, a file of a partition folder must not take on the folder's column.
+    reader = lambda: spark.read.option("recursiveFileLookup", True)
     with ThreadPool(16) as pool:
-        return pool.map(lambda file: (file, spark.read.parquet(file).schema.fieldNames()), files)
+        return pool.map(lambda file: (file, reader().parquet(unquote(file)).schema.fieldNames()), files)
 
 
 def file_layouts(spark: SparkSession, path: str) -> list[Layout]:

@@ -75,7 +75,9 @@ def test_landing_stream_starts(spark, tmp_path):
     assert landing_stream(spark, str(tmp_path)).isStreaming
 
 
-@pytest.mark.parametrize("job", [service_jobs.attach_labels, service_jobs.catalogue_lookup, service_jobs.category_totals])
+@pytest.mark.parametrize("job", [
+    service_jobs.attach_labels, service_jobs.catalogue_lookup, service_jobs.category_totals, service_jobs.attach_total, service_jobs.stage_snapshots,
+])
 def test_single_steps_scan_the_extract_once(spark, sf001, job):
     rows = job(spark, sf001)
     rows.collect()
