@@ -15,10 +15,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dxtally.plans import audit_jobs, catalogue_jobs, encounter_jobs, hospital_jobs, service_jobs, workbook_jobs
+from dxtally.plans import audit_jobs, catalogue_jobs, delivery_jobs, encounter_jobs, hospital_jobs, service_jobs, workbook_jobs
 from dxtally.session import build_session
 
-JOB_MODULES = (service_jobs, hospital_jobs, catalogue_jobs, audit_jobs, encounter_jobs, workbook_jobs)
+JOB_MODULES = (service_jobs, hospital_jobs, catalogue_jobs, audit_jobs, encounter_jobs, workbook_jobs, delivery_jobs)
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:

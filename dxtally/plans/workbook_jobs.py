@@ -106,7 +106,7 @@ def workbook_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{count} workbook(s) left out (unknown layout or missing headers), all listed in {rejected_path}; the first are {names}",
             stacklevel=2,
         )
-    valid = _valid_extracts(decoded)
+    valid = valid_extracts(decoded)
     report = category_report(valid, catalogue_lookup_table(spark, data_dir), by=("service",))
     path = table_path(spark, "workbook_category_report")
     write_service_results(report, path, list(SERVICE_NAMES))
@@ -121,7 +121,7 @@ def decoded_table(spark: SparkSession, listing: DataFrame) -> DataFrame:
     return spark.read.schema(DECODED_SCHEMA).parquet(path)
 
 
-def _valid_extracts(decoded: DataFrame) -> DataFrame:
+def valid_extracts(decoded: DataFrame) -> DataFrame:
     """The valid encounters of all whole extract workbooks."""
     rows = decoded.where("kind = 'extract'").select(*INGEST_COLUMNS)
     return rows.where(F.col("flag") == keep_value_of(F.col("service")))
@@ -155,10 +155,11 @@ def save_workbook_catalogue(spark: SparkSession, listing: DataFrame) -> None:
         save_table(identify_workbooks(listing), headers)
     name = _the_catalogue(load_table(spark, headers))
     if name is not None:
-        _save_decoded_catalogue(spark, decoded_table(spark, listing.where(F.col("path") == name)))
+        save_decoded_catalogue(spark, decoded_table(spark, listing.where(F.col("path") == name)))
 
 
-def _save_decoded_catalogue(spark: SparkSession, decoded: DataFrame) -> None:
+def save_decoded_catalogue(spark: SparkSession, decoded: DataFrame) -> None:
+    """Save the clean catalogue among decoded workbooks, if there is one, for later runs."""
     if _the_catalogue(decoded.where("kind = 'file'")) is not None:
         rows = decoded.where(F.col("kind") == CATALOGUE_FILE)
         store_catalogue(rows.select("source_row", "code", "category", "subcategory"), table_path(spark, SAVED_CATALOGUE))
@@ -185,9 +186,9 @@ def folder_reports(spark: SparkSession, listing: DataFrame) -> DataFrame:
     """
     decoded = decoded_table(spark, listing)
     _warn_left_out(decoded)
-    _save_decoded_catalogue(spark, decoded)
+    save_decoded_catalogue(spark, decoded)
     clean, rows = load_catalogue(spark, table_path(spark, SAVED_CATALOGUE))
-    report = category_report(_valid_extracts(decoded), lookup_table(clean, rows), by=("service",))
+    report = category_report(valid_extracts(decoded), lookup_table(clean, rows), by=("service",))
     write_service_results(report, table_path(spark, "workbook_folder_reports"), list(SERVICE_NAMES))
     return report.select("service", "pos", *REPORT_FIELDS)
 
@@ -208,7 +209,7 @@ def workbook_vs_table_reconciliation(spark: SparkSession, data_dir: str) -> Data
     decoded = decoded_table(spark, listing)
     _warn_left_out(decoded)
     by = ("service",)
-    workbooks = code_frequency(_valid_extracts(decoded), by).withColumnRenamed("n", "workbook_n")
+    workbooks = code_frequency(valid_extracts(decoded), by).withColumnRenamed("n", "workbook_n")
     stored = code_frequency(all_valid_encounters(spark, data_dir), by).withColumnRenamed("n", "stored_n")
     # Grouping, unlike a join, takes null labels as equal, and each side has a row at most once.
     both = workbooks.unionByName(stored, allowMissingColumns=True).groupBy("service", "code", "label")

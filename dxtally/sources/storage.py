@@ -168,6 +168,11 @@ def write_service_results(
             return
 
 
+def has_results(spark: SparkSession, path: str) -> bool:
+    """Whether any run has stored results in the table at ``path``."""
+    return bool(_log_entries(spark, path.rstrip("/")))
+
+
 def read_service_results(
     spark: SparkSession, path: str, fmt: str | None = None, schema: T.StructType | None = None, column: str = "service"
 ) -> DataFrame:

@@ -113,8 +113,10 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isFile()
 
 
-def read_columns(spark: SparkSession, path: str, columns: Sequence[str], table: str) -> DataFrame:
-    """Read exactly ``columns`` of a stored table by a declared schema.
+def read_columns(
+    spark: SparkSession, path: str, columns: Sequence[str], table: str, files: Sequence[str] | None = None
+) -> DataFrame:
+    """Read exactly ``columns`` of a stored table by a declared schema; with ``files``, of these part files alone.
 
     Columns that are missing, if only in one of many part files, are named before any data is read. Parquet columns keep
     their stored types and only they are read; CSV columns are text and the
@@ -129,17 +131,21 @@ def read_columns(spark: SparkSession, path: str, columns: Sequence[str], table:
         return read_stored(spark, path).select(*[quoted(c) for c in columns])
     fields = {f.name: f for f in stored.fields}
     declared = T.StructType([T.StructField(c, fields[c].dataType, True) for c in columns])
-    return spark.read.schema(declared).parquet(path)
+    reader = spark.read.schema(declared)
+    if files is None:
+        return reader.parquet(path)
+    return (reader if _is_file(spark, path) else reader.option("basePath", path)).parquet(*files)
 
 
-def read_extract(spark: SparkSession, data_dir: str, profile: ServiceProfile) -> DataFrame:
+def read_extract(spark: SparkSession, data_dir: str, profile: ServiceProfile, files: Sequence[str] | None = None) -> DataFrame:
     """The service's flag, code and label columns under their stored names."""
-    return read_columns(spark, stored_table(spark, data_dir, profile.table), profile.columns, profile.table)
+    return read_columns(spark, stored_table(spark, data_dir, profile.table), profile.columns, profile.table, files)
 
 
-def normalise(df: DataFrame, profile: ServiceProfile) -> DataFrame:
-    """Rows of one extract as ``service, flag, code, label`` (values as text, unchanged)."""
+def normalise(df: DataFrame, profile: ServiceProfile, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows of one extract as ``service, flag, code, label`` (values as text, unchanged), behind columns to ``keep``."""
     return df.select(
+        *keep,
         F.lit(profile.name).alias("service"),
         quoted(profile.flag_column).cast("string").alias("flag"),
         quoted(profile.code_column).cast("string").alias("code"),
