@@ -1,15 +1,15 @@
 """Structured Streaming: keep frequencies, reports and ingested workbooks current.
 
 Encounter rows stream in from the four extracts (Parquet files landing in
-folders). The only state is one count per (service, code, label): a
-streaming aggregation whose state store lives in the checkpoint folder with
-the source offsets. Each micro-batch hands the complete aggregate to
-``foreachBatch``, which rebuilds the result table from it and overwrites
-it. Rewriting a result from the same state is idempotent, so a batch that is
-replayed after a stop gives the same table: rows are neither lost nor
-counted twice. Per-code counts and category totals cannot be streaming
-aggregates of an aggregate, which is why they are derived in the batch
-function.
+folders). The stream's state is one count per (service, code, label), kept in
+the checkpoint folder with the source offsets. A micro-batch hands only the counts that
+it changed to ``foreachBatch``. They are merged into the stored counts of their
+services, from which those services' results are built anew; the others are
+neither read nor written. Counts are totals that only grow, so merging keeps the
+largest, and a batch that is replayed after a stop changes nothing.
+
+Results are stored in versions (see ``dxtally.sources.storage``): read them with
+``read_service_results``. The merged counts lie beside them in ``_label_counts``.
 """
 
 from __future__ import annotations
@@ -27,10 +27,12 @@ from dxtally.plans.catalogue_jobs import catalogue_lookup_table
 from dxtally.plans.reports import shares_table
 from dxtally.profiles import SERVICES, ServiceProfile
 from dxtally.sources.footers import require_in_every_file
+from dxtally.sources.storage import has_results, read_service_results, write_service_results
 from dxtally.sources.tables import file_schema, normalise, table_layouts, table_location
 from dxtally.workspace import run_path
 
 BY = ("service",)
+COUNTS_SCHEMA = "service string, code string, label string, label_n bigint"
 FREQUENCY_SCHEMA = "service string, code string, label string, n bigint"
 REPORT_SCHEMA = (
     "service string, code string, n bigint, label string, category string, subcategory string, "
@@ -81,45 +83,45 @@ def encounter_streams(
 
 
 def _read_result(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """A result table read back by its declared schema (empty when no rows were written)."""
+    """The newest results (empty when no rows were ever written)."""
     declared = T.StructType.fromDDL(schema)
-    return spark.read.schema(declared).parquet(output).select(*declared.fieldNames())
+    if not has_results(spark, output):
+        return spark.createDataFrame([], declared)
+    return read_service_results(spark, output, "parquet", declared)
+
+
+def _merged_counts(changed: DataFrame, services: list[str], path: str) -> DataFrame:
+    """Store the changed counts with the others of the given services; all their counts as stored."""
+    spark = changed.sparkSession
+    stored = _read_result(spark, path, COUNTS_SCHEMA).where(F.col("service").isin(services))
+    both = stored.unionByName(changed).groupBy("service", "code", "label").agg(F.max("label_n").alias("label_n"))
+    write_service_results(both, path, services, "parquet")
+    return _read_result(spark, path, COUNTS_SCHEMA).where(F.col("service").isin(services))
 
 
 def _run(
-    counts: DataFrame, refresh: Callable[[DataFrame, int], None], checkpoint: str, once: bool
+    counts: DataFrame, build: Callable[[DataFrame], DataFrame], output: str, checkpoint: str, once: bool
 ) -> StreamingQuery:
-    def refresh_once(pairs: DataFrame, epoch_id: int) -> None:
-        # The refresh reads the counts several times; they come out of the state store once.
-        pairs.persist()
+    """Keep the results that ``build`` makes of label counts current at ``output``, service by service."""
+
+    def refresh(changed: DataFrame, epoch_id: int) -> None:
+        changed.persist()
         try:
-            refresh(pairs, epoch_id)
+            services = sorted(r.service for r in changed.select("service").distinct().collect())
+            if services:
+                merged = _merged_counts(changed.select("service", "code", "label", "label_n"), services, f"{output}/_label_counts")
+                write_service_results(build(merged), output, services, "parquet")
         finally:
-            pairs.unpersist()
+            changed.unpersist()
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(refresh_once).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("update").foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def frequency_refresher(output: str) -> Callable[[DataFrame, int], None]:
-    """Batch function: rebuild the frequency table from the complete label counts."""
-
-    def refresh(pairs: DataFrame, epoch_id: int) -> None:
-        freq = frequency_from_label_counts(pairs, BY).select("service", "code", "label", "n")
-        freq.write.mode("overwrite").partitionBy("service").parquet(output)
-
-    return refresh
-
-
-def report_refresher(output: str, lookup: DataFrame) -> Callable[[DataFrame, int], None]:
-    """Batch function: rebuild the category report (no ``pos``) from the complete label counts."""
-
-    def refresh(pairs: DataFrame, epoch_id: int) -> None:
-        categorised = catalogue_lookup(frequency_from_label_counts(pairs, BY), lookup)
-        shares_table(categorised, BY).write.mode("overwrite").partitionBy("service").parquet(output)
-
-    return refresh
+def frequencies(pairs: DataFrame) -> DataFrame:
+    """The frequency table from label counts."""
+    return frequency_from_label_counts(pairs, BY).select("service", "code", "label", "n")
 
 
 def start_code_frequency(
@@ -132,7 +134,7 @@ def start_code_frequency(
 ) -> StreamingQuery:
     """Start keeping the per-service frequency table at ``output`` current."""
     counts = label_counts(encounter_streams(spark, folder, files_per_trigger=files_per_trigger), BY)
-    return _run(counts, frequency_refresher(output), checkpoint, once)
+    return _run(counts, frequencies, output, checkpoint, once)
 
 
 def start_category_report(
@@ -146,7 +148,8 @@ def start_category_report(
 ) -> StreamingQuery:
     """Start keeping the per-service category report at ``output`` current against a static lookup."""
     counts = label_counts(encounter_streams(spark, folder, files_per_trigger=files_per_trigger), BY)
-    return _run(counts, report_refresher(output, lookup), checkpoint, once)
+    build = lambda pairs: shares_table(catalogue_lookup(frequency_from_label_counts(pairs, BY), lookup), BY)  # no ``pos``
+    return _run(counts, build, output, checkpoint, once)
 
 
 def streaming_code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

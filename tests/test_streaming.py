@@ -11,6 +11,7 @@ from dxtally.operators.frequency import code_frequency
 from dxtally.plans.catalogue_jobs import catalogue_lookup_table
 from dxtally.plans.reports import shares_table, categorised_frequency
 from dxtally.profiles import SERVICES
+from dxtally.sources.storage import _log_entries, _log_entry, read_service_results
 from dxtally.sources.tables import all_valid_encounters, table_location
 from dxtally.streaming.reports import start_category_report, start_code_frequency
 from dxtally.streaming.workbooks import listing_stream, start_ingest
@@ -45,7 +46,7 @@ def test_code_frequency_survives_restart(spark, sf001):
     _split_extracts(spark, sf001, landing, 4, first_only=False)
     start_code_frequency(spark, landing, output, checkpoint, files_per_trigger=3).awaitTermination()
     expected = code_frequency(all_valid_encounters(spark, sf001), ("service",)).select("service", "code", "label", "n")
-    assert normalised(spark.read.parquet(output).select("service", "code", "label", "n").collect()) == normalised(
+    assert normalised(read_service_results(spark, output, "parquet").select("service", "code", "label", "n").collect()) == normalised(
         expected.collect()
     )
 
@@ -60,7 +61,7 @@ def test_category_report_stream_equals_batch(spark, sf001):
     start_category_report(spark, landing, lookup, os.path.join(work, "t"), os.path.join(work, "c"), files_per_trigger=1).awaitTermination()
     expected = shares_table(categorised_frequency(all_valid_encounters(spark, sf001), lookup, ("service",)), ("service",))
     cols = expected.columns
-    got = spark.read.parquet(os.path.join(work, "t")).select(*cols)
+    got = read_service_results(spark, os.path.join(work, "t"), "parquet").select(*cols)
     assert normalised(got.collect()) == normalised(expected.collect())
 
 
@@ -94,5 +95,23 @@ def test_category_report_stream_survives_restart(spark, sf001):
     _split_extracts(spark, sf001, landing, 4, first_only=False)
     start_category_report(spark, landing, lookup, output, checkpoint, files_per_trigger=2).awaitTermination()
     expected = shares_table(categorised_frequency(all_valid_encounters(spark, sf001), lookup, ("service",)), ("service",))
-    got = spark.read.parquet(output).select(*expected.columns)
+    got = read_service_results(spark, output, "parquet").select(*expected.columns)
+    assert normalised(got.collect()) == normalised(expected.collect())
+
+
+def test_a_batch_rewrites_only_its_own_services(spark, sf0001):
+    landing, work = tempfile.mkdtemp(prefix="dxtally-stream-"), tempfile.mkdtemp(prefix="dxtally-stream-out-")
+    output, checkpoint = os.path.join(work, "t"), os.path.join(work, "c")
+    for p in SERVICES:
+        spark.read.parquet(table_location(sf0001, p.table)).write.parquet(table_location(landing, p.table))
+    versions = lambda: _log_entry(spark, output, _log_entries(spark, output)[-1])["services"]
+    start_code_frequency(spark, landing, output, checkpoint).awaitTermination()
+    before = versions()
+    late = table_location(landing, "surgery_extract")
+    spark.read.parquet(table_location(sf0001, "surgery_extract")).where("codigo_dx_principal is not null").limit(50).write.mode("append").parquet(late)
+    start_code_frequency(spark, landing, output, checkpoint).awaitTermination()
+    after = versions()
+    assert len(before) == 4 and {name for name in before if before[name] != after[name]} == {"Cirugia"}
+    expected = code_frequency(all_valid_encounters(spark, landing), ("service",)).select("service", "code", "label", "n")
+    got = read_service_results(spark, output, "parquet").select("service", "code", "label", "n")
     assert normalised(got.collect()) == normalised(expected.collect())
