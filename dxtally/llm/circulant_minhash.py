@@ -33,8 +33,8 @@ from dxtally.llm.text_arrays import Texts, map_texts, mix, windows
 #: Bands and coordinates in each: a pair at a similarity of 0.8 is missed about once in 200,000 times.
 BANDS, BAND_ROWS = 40, 6
 SHINGLE, PERCENT = 5, 80
-#: Shingles in one side of a block of comparisons.
-BLOCK_SHINGLES = 1 << 17
+#: Shingles and documents in one side of a block of comparisons, which bound its memory.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1 << 17, 1 << 11
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +48,7 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         if len(few):
             whole, _ = windows(words[np.isin(texts.owner, few)], np.arange(len(few) + 1) * short, short)
             value, owner = np.append(value, whole), np.append(owner, few)
-    # With the text in the upper bits one plain sort orders all sets; batches have fewer than 65,536 rows.
+    # With the text in the upper bits one plain sort orders all sets; slices have fewer than 65,536 rows.
     keys = np.unique(owner.astype(np.uint64) << np.uint64(48) | value.astype(np.uint64) >> np.uint64(16))
     first = np.searchsorted(keys, np.arange(len(column) + 1, dtype=np.uint64) << np.uint64(48))
     return keys & np.uint64((1 << 48) - 1), first
@@ -152,8 +152,8 @@ def _linked_across(members: DataFrame, found: DataFrame, sets: DataFrame, percen
     """Links ``a, b`` between the components that a bucket still has after its leader's comparisons.
 
     At least one side of such a link is outside the leader's component. These
-    outsiders and all members are cut into blocks by their number of shingles,
-    and each pair of blocks is compared on its own.
+    outsiders and all members are cut into blocks by their number and that of their
+    shingles, and each pair of blocks is compared on its own.
     """
     id_type = members.schema["id"].dataType.simpleString()
     now = members.join(found.select(F.col("node").alias("id"), "component"), "id", "left")
@@ -162,7 +162,7 @@ def _linked_across(members: DataFrame, found: DataFrame, sets: DataFrame, percen
     leaders = members.select("bucket", "leader").distinct().join(main, "leader", "left")
     now = now.join(leaders.select("bucket", F.coalesce("main", "leader").alias("main")), "bucket")
     now = now.withColumn("outside", F.col("component") != F.col("main"))
-    blocks = lambda size: F.ceil(F.coalesce(F.sum(size), F.lit(0)) / BLOCK_SHINGLES).cast("int")
+    blocks = lambda size: F.ceil(F.greatest(F.coalesce(F.sum(size), F.lit(0)) / BLOCK_SHINGLES, F.count(size) / BLOCK_DOCUMENTS)).cast("int")
     several = (
         now.groupBy("bucket")
         .agg(F.count("*").alias("size"), blocks("n_shingles").alias("all"), blocks(F.when(F.col("outside"), F.col("n_shingles"))).alias("some"))

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: Texts are taken together until they hold this many bytes, which bounds a task's memory.
 SLICE_BYTES = 2 << 20
+#: Rows taken together at most, so that a row's number fits in 16 bits.
+SLICE_ROWS = 50_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -154,12 +156,13 @@ def windows(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray
 
 
 def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``SLICE_BYTES`` of text; one longer text stays whole."""
+    """Cut a batch into runs of up to ``SLICE_ROWS`` rows with about ``SLICE_BYTES`` of text; one longer text stays whole."""
     length = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
     total, at = np.cumsum(length), 0
     while at < len(total):
         before = total[at - 1] if at else 0
         to = max(at + 1, int(np.searchsorted(total, before + SLICE_BYTES, side="right")))
+        to = min(to, at + SLICE_ROWS)
         yield batch.slice(at, to - at)
         at = to
 

@@ -274,3 +274,20 @@ def test_empty_tables(spark, documents, byte_tokenizer, tmp_path):
     assert maxent_lm.score_texts(none, *maxent_lm.fit_model(none)).count() == 0
     record_files.write_records(none, f"{tmp_path}/none", byte_tokenizer, end_id=1)
     assert record_files.read_records(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_sets_of_very_many_short_rows_in_one_batch(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100000")
+    try:
+        rows = spark.range(0, 70_000, 1, 1).select(F.col("id").alias("doc_id"), F.concat(F.lit("a b "), F.col("id").cast("string")).alias("text"))
+        sizes = circulant_minhash.signatures(rows, "doc_id", "text", 2).groupBy("n_shingles").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [tuple(r) for r in sizes] == [(2, 70_000)]
+
+
+def test_links_are_the_same_in_blocks_of_few_documents(spark, monkeypatch):
+    rows = [(k, " ".join(f"w{j}" for j in range(3 * k, 3 * k + 60))) for k in range(40)]
+    monkeypatch.setattr(circulant_minhash, "BLOCK_DOCUMENTS", 3)
+    found = circulant_minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=2).collect()
+    assert {r.component_id for r in found} == {0}
