@@ -9,9 +9,10 @@ occurrence (by id, then place) is kept, the words of the others are removed. One
 copy of every chunk always remains.
 
 A long run of words without a cut is cut every ``MAX_WORDS`` words. Words are
-separated by ASCII white space. Null texts and texts of fewer than ``min_words``
-words are left alone, as are rows without an id. Rows that share an id and a text are
-one document; rows that share an id alone are documents of their own.
+separated by ASCII white space; in scripts without spaces each character is a word.
+Null texts and texts of fewer than ``min_words`` words are left alone, as are rows
+without an id. Rows that share an id and a text are one document; rows that share an id
+alone are documents of their own.
 """
 
 from __future__ import annotations
@@ -53,6 +54,7 @@ def rolling_hash(data: np.ndarray) -> np.ndarray:
 def chunks(column: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
     """Each run of chunks: its text, then the bytes and words it spans there, and its digest."""
     texts = Texts(column)
+    texts.cut_spaceless()
     n = len(texts.start)
     # The text before this one must not reach into its first bytes.
     far = texts.start - texts.offsets[texts.owner] >= 16
