@@ -7,9 +7,9 @@ So two documents are the more likely to share a key the more of their rare token
 share, wherever they were stored. Spark sorts the documents by key. A key with very many
 documents spreads over several tasks.
 
-The sorted documents are taken in shards of about ``SHARD_TOKENS`` tokens. A sequence
-begins with a seed document; BM25 over all of the seed's tokens ranks the shard's unused
-documents, and the best ones fill the sequence. A document that is too long for the room left is cut,
+The sorted documents are taken in shards of about ``SHARD_TOKENS`` tokens, each with an
+inverted index. A sequence begins with a seed document; the postings of all its tokens give
+the BM25 scores of the shard's unused documents, and the best ones fill the sequence. A document that is too long for the room left is cut,
 and its rest is the next seed. So only a shard's last sequence may be short.
 
 Every document gives its ids and ``end_id``; null and empty texts give ``end_id``
@@ -35,6 +35,8 @@ WINDOW = 2048
 SHARD_TOKENS = 1 << 20
 #: Shards that a task packs one after another, on average.
 TASK_SHARDS = 4
+#: Documents drawn for each task to find the borders between tasks, and the most drawn for all.
+TASK_SAMPLES, MOST_SAMPLES = 100, 1_000_000
 #: Random orders of the tokens; each gives a document's key one more token of ``ORDER_BITS`` bits.
 ORDERS, ORDER_BITS = 3, 21
 #: The parameters of BM25.
@@ -42,41 +44,41 @@ K1, B = 1.2, 0.75
 
 
 class Bm25Index:
-    """The distinct tokens of each document of a shard, and what each adds to the document's score."""
+    """An inverted index of a shard: the documents that hold each token, and what it adds to their scores."""
 
     def __init__(self, documents: list[np.ndarray]):
         size = np.array([len(x) for x in documents])
-        owner = np.repeat(np.arange(len(documents), dtype=np.uint64), size)
-        keys, count = np.unique(owner << np.uint64(32) | np.concatenate(documents).astype(np.uint64), return_counts=True)
-        owner, self.token = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        held = np.bincount(self.token)
+        holder = np.repeat(np.arange(len(documents), dtype=np.uint64), size)
+        postings, count = np.unique(np.concatenate(documents).astype(np.uint64) << np.uint64(32) | holder, return_counts=True)
+        token, self.document = (postings >> np.uint64(32)).astype(np.int64), (postings & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        held = np.bincount(token)
         idf = np.log1p((len(documents) - held + 0.5) / (held + 0.5))
-        self.weight = (idf[self.token] * count * (K1 + 1) / (count + K1 * (1 - B + B * size[owner] / size.mean()))).astype(np.float32)
-        self.documents, self.first = np.arange(len(documents)), np.searchsorted(owner, np.arange(len(documents)))
-        self.asked = np.zeros(len(held), np.float32)
+        self.weight = idf[token] * count * (K1 + 1) / (count + K1 * (1 - B + B * size[self.document] / size.mean()))
+        #: The postings of token t are those from ``first[t]`` up to ``first[t + 1]``.
+        self.first = np.append(0, np.cumsum(held))
+        self.listed = len(documents)
 
     def _forget(self, used: np.ndarray) -> None:
-        """Leave out the documents that are used by now."""
-        free = ~used[self.documents]
-        size = np.diff(self.first, append=len(self.token))
-        kept = np.repeat(free, size)
-        self.token, self.weight, self.documents = self.token[kept], self.weight[kept], self.documents[free]
-        self.first = np.cumsum(size[free]) - size[free]
+        """Take the documents that are used by now out of the postings."""
+        kept = ~used[self.document]
+        self.first = np.append(0, np.cumsum(kept))[self.first]
+        self.document, self.weight = self.document[kept], self.weight[kept]
 
     def neighbours(self, document: np.ndarray, used: np.ndarray, most: int) -> np.ndarray:
         """The unused documents that share a token with this one, best first, ``most`` at most."""
-        free = ~used[self.documents]
-        if free.sum() < 0.8 * len(free):
+        free = len(used) - np.count_nonzero(used)
+        if free < 0.8 * self.listed:
             self._forget(used)
-            free = np.ones(len(self.documents), bool)
-        if not len(free):
-            return self.documents
-        self.asked[document] = 1
-        score = np.add.reduceat(self.asked[self.token] * self.weight, self.first) * free
-        self.asked[document] = 0
-        best = np.argpartition(-score, most)[:most] if most < len(score) else np.arange(len(score))
-        best = best[score[best] > 0]
-        return self.documents[best[np.lexsort((best, -score[best]))]]
+            self.listed = free
+        token = np.flatnonzero(np.bincount(document))
+        size = self.first[token + 1] - self.first[token]
+        postings = np.repeat(self.first[token + 1] - np.cumsum(size), size) + np.arange(size.sum())
+        score = np.bincount(self.document[postings], self.weight[postings], len(used))
+        score[used] = 0
+        best = np.flatnonzero(score)
+        if most < len(best):
+            best = best[np.argpartition(-score[best], most)[:most]]
+        return best[np.lexsort((best, -score[best]))]
 
 
 def pack(documents: list[np.ndarray], window: int) -> list[tuple[int, int, int, int, int]]:
@@ -158,24 +160,53 @@ def token_orders(encoded: DataFrame, documents: int) -> np.ndarray:
     return race.argsort(axis=1).argsort(axis=1).astype(np.int32)
 
 
+def _sortable(key: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Each pair of numbers, none negative, as 16 bytes that sort as the pairs do."""
+    return np.column_stack([key, place]).astype(">i8").view("S16").ravel()
+
+
 def related_together(encoded: DataFrame) -> DataFrame:
-    """The encoded documents of the whole corpus, sorted so that related ones are near each other."""
+    """The encoded documents of the whole corpus, sorted so that related ones are near each other.
+
+    Each task gets about as many tokens as any other. The borders between tasks come from a
+    sample in which long documents weigh more; they decide where a document is packed, never whether.
+    """
     documents, tokens = encoded.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     orders = token_orders(encoded, documents)
+    tasks = -(-tokens // (TASK_SHARDS * SHARD_TOKENS)) or 1
+
+    def keys(batch: pa.RecordBatch) -> np.ndarray:
+        ids, key = _arrays(batch), np.zeros(len(batch), np.int64)
+        first = np.cumsum([0, *map(len, ids[:-1])])
+        whole = np.concatenate(ids)
+        for order in orders:
+            key = key << ORDER_BITS | np.minimum.reduceat(order[whole], first)
+        return key
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(keys(batch)), batch.column("place"), batch.column("weight")], ["key", "place", "weight"])
+
+    borders = np.zeros(0, "S16")
+    if tasks > 1:
+        weight = F.col("size") * (min(TASK_SAMPLES * tasks, MOST_SAMPLES) / tokens)
+        drawn = encoded.withColumn("weight", F.greatest(weight, F.lit(1.0))).where(F.rand(7) < weight)
+        drawn = drawn.mapInArrow(sample, "key bigint, place bigint, weight double").toArrow().sort_by([("key", "ascending"), ("place", "ascending")])
+        total = np.cumsum(drawn["weight"].to_numpy())
+        cuts = np.searchsorted(total, total[-1:] * np.arange(1, tasks) / tasks) if len(total) else []
+        borders = _sortable(drawn["key"].to_numpy()[cuts], drawn["place"].to_numpy()[cuts]) if len(cuts) else borders
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                ids, key = _arrays(batch), np.zeros(len(batch), np.int64)
-                first = np.cumsum([0, *map(len, ids[:-1])])
-                whole = np.concatenate(ids)
-                for order in orders:
-                    key = key << ORDER_BITS | np.minimum.reduceat(order[whole], first)
-                yield batch.append_column("key", pa.array(key))
+                key = keys(batch)
+                task = np.searchsorted(borders, _sortable(key, batch.column("place").to_numpy())).astype(np.int32)
+                yield batch.append_column("key", pa.array(key)).append_column("task", pa.array(task))
 
     kinds = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in encoded.schema)
-    keyed = encoded.mapInArrow(work, f"{kinds}, key bigint")
-    return keyed.repartitionByRange(-(-tokens // (TASK_SHARDS * SHARD_TOKENS)) or 1, "key", "place").sortWithinPartitions("key", "place")
+    keyed = encoded.mapInArrow(work, f"{kinds}, key bigint, task int")
+    return keyed.repartitionById(tasks, "task").sortWithinPartitions("key", "place")
 
 
 def pack_documents(

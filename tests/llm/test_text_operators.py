@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -169,6 +170,38 @@ def test_seed_is_packed_with_its_neighbour():
     assert [p[0] for p in retrieval_packing.pack(related, 8)] == [0, 2, 1]
 
 
+def test_neighbours_are_ranked_as_by_plain_bm25():
+    draw = np.random.default_rng(3)
+    shard = [draw.zipf(1.4, draw.integers(1, 80)).clip(max=65_535).astype(np.uint16) for _ in range(150)]
+    index, used = retrieval_packing.Bm25Index(shard), np.zeros(150, bool)
+    held, mean = Counter(t for x in shard for t in set(x.tolist())), sum(map(len, shard)) / 150
+
+    def score(seed, other):
+        total = 0
+        for t in set(seed.tolist()) & set(other.tolist()):
+            n = other.tolist().count(t)
+            total += math.log(1 + (150 - held[t] + 0.5) / (held[t] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(other) / mean))
+        return total
+
+    for k in range(0, 150, 3):
+        used[k : k + 3] = True
+        scores = {i: score(shard[k], x) for i, x in enumerate(shard) if not used[i]}
+        found = index.neighbours(shard[k], used, 20).tolist()
+        best = sorted((round(-s, 9), i) for i, s in scores.items() if s)[:20]
+        assert [round(-scores[i], 9) for i in found] == [s for s, _ in best]
+
+
+def test_tasks_pack_about_equally_many_tokens(spark, byte_tokenizer, monkeypatch):
+    # Made-up texts: one in ten is fifty times as long as the others, and a third are equal.
+    monkeypatch.setattr(retrieval_packing, "SHARD_TOKENS", 1000)
+    texts = [(k, "same words here" if k % 3 == 0 else " ".join(str(k * 31 + j) for j in range(100 if k % 10 == 1 else 2))) for k in range(1500)]
+    rows = spark.createDataFrame(texts, "id long, _text string")
+    encoded = retrieval_packing.encode(rows, byte_tokenizer, 1, "bigint")
+    tasks = retrieval_packing.related_together(encoded).groupBy("task").agg(F.sum("size").alias("n"), F.count("*").alias("rows")).collect()
+    sizes = [r.n for r in tasks]
+    assert sum(r.rows for r in tasks) == 1500 and len(sizes) > 5 and max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
 def test_all_tokens_of_a_seed_count():
     # Twenty rare tokens stand in one chance neighbour each; the related document shares forty that others hold too.
     rare, common = np.arange(100, 120), np.arange(40)
@@ -291,3 +324,17 @@ def test_links_are_the_same_in_blocks_of_few_documents(spark, monkeypatch):
     monkeypatch.setattr(circulant_minhash, "BLOCK_DOCUMENTS", 3)
     found = circulant_minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=2).collect()
     assert {r.component_id for r in found} == {0}
+
+
+def test_repeats_are_found_in_text_without_spaces(spark):
+    # Made-up strings of ideographs; the first two documents share 120 of them behind different beginnings.
+    draw = np.random.default_rng(11)
+
+    def some(n):
+        return "".join(map(chr, draw.integers(0x4E00, 0x9FA5, n)))
+
+    shared = some(120)
+    texts = [(1, some(50) + shared + some(40)), (2, some(37) + shared + some(60)), (3, some(150))]
+    left = {r.doc_id: r.text for r in chunk_dedup.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert left[1] == texts[0][1] and left[3] == texts[2][1]
+    assert left[2].startswith(texts[1][1][:37]) and left[2].endswith(texts[1][1][-60:]) and len(left[2]) <= 97 + 30
