@@ -44,6 +44,9 @@ def category_totals_order() -> tuple[Column, ...]:
     return (F.col("sum_count").desc_nulls_last(), F.col("category").asc_nulls_last())
 
 
+#: Positions that one task looks through at a time for runs of a category.
+SPAN_BLOCK_ROWS = 1 << 16
+
 _PART = "_rank_part"
 _SEQ = "_rank_seq"
 _FIRST = "_rank_first"
@@ -111,34 +114,40 @@ def _previous_category(report: DataFrame, by: Sequence[str], pos: str) -> DataFr
     return report.join(prev, [*by, pos], "left")
 
 
-def run_spans(report: DataFrame, by: Sequence[str] = (), pos: str = "pos") -> DataFrame:
+def _join_touching(runs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Within each ``by`` group, runs of one category that follow each other without a gap become one run."""
+    ordered = Window.partitionBy(*by).orderBy("first_pos")
+    touches = F.lag("last_pos").over(ordered) == F.col("first_pos") - 1
+    goes_on = touches & (F.lag("category").over(ordered) == F.col("category"))
+    numbered = runs.withColumn("_begins", F.when(goes_on, 0).otherwise(1)).withColumn(
+        "_run", F.sum("_begins").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return numbered.groupBy(*by, "_run", "category").agg(
+        F.min("first_pos").alias("first_pos"), F.max("last_pos").alias("last_pos")
+    )
+
+
+def run_spans(
+    report: DataFrame, by: Sequence[str] = (), pos: str = "pos", block_rows: int = SPAN_BLOCK_ROWS
+) -> DataFrame:
     """Spans that a merged-cell layout joins: ``(*by, kind, category, first_pos, last_pos)``.
 
     Kind ``category``: every maximal run of two or more consecutive rows with
     the same non-null category. Kind ``total``: one span over all rows of the
-    group. A row starts a run when its category differs from the previous
-    row's, and ends one when it differs from the next row's; found by joining
-    each row to its neighbour on ``pos``. Starts and ends alternate in
-    ``pos`` order, so numbering them together pairs each start with its end.
+    group. Runs are found inside blocks of ``block_rows`` positions, so that a
+    large group spreads over many tasks. Only runs that reach the edge of
+    their block, two for each block at most, are then joined across blocks.
     """
-    rows = report.select(*by, pos, "category")
-    nxt = rows.select(*by, (F.col(pos) - 1).alias(pos), F.col("category").alias("_next_category"))
-    marked = _previous_category(rows, by, pos).join(nxt, [*by, pos], "left").where(
-        F.col("category").isNotNull()
-    )
-    starts = marked.where(~F.col("_prev_category").eqNullSafe(F.col("category"))).select(
-        *by, pos, "category", F.lit(0).alias("_end")
-    )
-    ends = marked.where(~F.col("_next_category").eqNullSafe(F.col("category"))).select(
-        *by, pos, "category", F.lit(1).alias("_end")
-    )
-    bounds = rank_rows(starts.unionByName(ends), [F.col(pos).asc(), F.col("_end").asc()], by, "_bound")
-    first = bounds.where(F.col("_end") == 0).select(
-        *by, "category", F.col(pos).alias("first_pos"), (F.col("_bound") + 1).alias("_pair")
+    block = F.floor(F.col(pos) / block_rows).alias("_block")
+    rows = report.where(F.col("category").isNotNull()).select(
+        *by, block, "category", F.col(pos).alias("first_pos"), F.col(pos).alias("last_pos")
     )
-    last = bounds.where(F.col("_end") == 1).select(*by, F.col(pos).alias("last_pos"), F.col("_bound").alias("_pair"))
+    runs = _join_touching(rows, [*by, "_block"])
+    at_edge = (F.col("first_pos") % block_rows == 0) | ((F.col("last_pos") + 1) % block_rows == 0)
+    columns = [*by, "category", "first_pos", "last_pos"]
+    inner, outer = runs.where(~at_edge).select(columns), runs.where(at_edge).select(columns)
     category_runs = (
-        first.join(last, [*by, "_pair"], "inner")
+        inner.unionByName(_join_touching(outer, by).select(columns))
         .where(F.col("last_pos") > F.col("first_pos"))
         .select(*by, F.lit("category").alias("kind"), "category", "first_pos", "last_pos")
     )

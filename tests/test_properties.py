@@ -80,11 +80,12 @@ def test_rank_rows_matches_row_number(spark, data):
 
 
 @settings(max_examples=6, deadline=None)
-@given(st.lists(st.one_of(st.none(), st.sampled_from(["P", "Q", "R"])), max_size=25))
-def test_run_spans_match_brute_force(spark, categories):
+@given(st.lists(st.one_of(st.none(), st.sampled_from(["P", "Q", "R"])), max_size=25), st.sampled_from([1, 3, 1 << 16]))
+def test_run_spans_match_brute_force(spark, categories, block_rows):
     # A made-up sequence of categories in pos order.
     df = spark.createDataFrame([("s", i + 1, c) for i, c in enumerate(categories)], "service string, pos int, category string")
-    got = {tuple(r) for r in run_spans(df, ("service",)).select("kind", "category", "first_pos", "last_pos").collect()}
+    spans = run_spans(df, ("service",), block_rows=block_rows)
+    got = {tuple(r) for r in spans.select("kind", "category", "first_pos", "last_pos").collect()}
     expected = set()
     i = 0
     while i < len(categories):
@@ -99,6 +100,16 @@ def test_run_spans_match_brute_force(spark, categories):
     assert got == expected
 
 
+def test_one_run_over_many_blocks(spark):
+    # Made-up positions: one category fills all but the first and the last row.
+    df = spark.range(1, 5001).select(
+        F.col("id").cast("int").alias("pos"), F.when(F.col("id").isin(1, 5000), "edge").otherwise("long").alias("category")
+    )
+    found = run_spans(df, block_rows=64)
+    assert sorted(found.collect(), key=lambda r: r.kind) == [("category", "long", 2, 4999), ("total", None, 1, 5000)]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rank_rows_on_one_large_group(spark):
     # One group holds every row, so its rows span all range partitions.
     df = spark.range(20000).select(F.lit("only").alias("g"), (F.col("id") * 7919 % 20011).alias("k"), "id")
