@@ -239,6 +239,24 @@ def test_toxicity_is_learned_for_held_out_rows(spark):
     assert toxicity_cnn.fit_network(rows, labels.limit(0)).output.sum() == 0
 
 
+def test_toxicity_is_learned_from_all_labelled_rows(spark):
+    # Made-up texts; each language has its own stand-in for an insult, and one is too rare for the first rows.
+    def text(k):
+        return " ".join(f"w{(k * 13 + j * 7) % 300}" for j in range(30)) + (f" {'grumble' if k % 40 else 'snarl'} you" if k % 4 == 0 else "")
+
+    rows = spark.createDataFrame([(k, text(k), "en" if k % 3 else "de") for k in range(1600)], "doc_id long, text string, lang string")
+    labels = rows.where("doc_id < 1200").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    net = toxicity_cnn.fit_network(rows, labels, sample_rows=150)
+    assert net.held[:, toxicity_cnn.BUCKETS].tolist() == [900, 300]
+    snarl = toxicity_cnn.word_buckets(pa.array(["snarl"]))[0][0, 0]
+    assert net.held[:, snarl].tolist() == [0, 30] and set(net.thresholds) == {None, "en", "de"}
+    found = {r.doc_id: r for r in toxicity_cnn.score_toxicity(rows, net).collect()}
+    assert np.mean([(found[k].score >= 0.3) == found[k].flagged == (k % 4 == 0) for k in range(1200, 1600)]) > 0.95
+    assert all(found[k].flagged for k in range(1200, 1600, 40))
+    only_clean = toxicity_cnn.fit_network(rows, labels.where("toxic = 0"), sample_rows=150)
+    assert only_clean.output.sum() == 0 and not only_clean.thresholds
+
+
 def test_toxicity_reads_whole_words_and_texts_without_spaces():
     places, first = toxicity_cnn.word_buckets(pa.array(["worthless", "worthwhile", "привет", "приветы", "今日は良い天気", "今日は良い元気", None, "ab 天c", "天"]))
     words = [places[a : b - toxicity_cnn.PAD].tolist() for a, b in zip(first[:-1], first[1:], strict=True)]
