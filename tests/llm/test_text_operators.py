@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -227,6 +229,23 @@ def test_quality_counts(documents):
     assert found[10].n_repeat_words == 30_000 and found[10].base_failed and found[12].n_symbols == 4
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_many_texts_are_encoded_at_once_and_each_word_is_looked_up_once(name, monkeypatch):
+    # Made-up texts with odd white space at and between their ends.
+    odd = [" ", "\n", "\t", "\u00a0", "\u3000", "\u2028", "\x85", "\x1c", "a", "é", "天", "\u2019s", "İ.", "<|endoftext|>", "x" * 70]
+    texts = [None, "", *odd, *(f"{a}{b}{c}" for a in odd for b in odd for c in odd), "", None]
+    own = token_encoding.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    ids, first = own.encode(pa.array(["cut off", *texts])[1:], 2)
+    want = [[*own.tokenizer.encode(x or "", add_special_tokens=False).ids, 2] for x in texts]
+    assert [ids[a:b].tolist() for a, b in pairwise(first)] == want
+    assert own.encode(pa.array([], pa.string()), 2)[1].tolist() == [0]
+    own.stretches.clear()
+    looked_up, stretch = [], own.stretch
+    monkeypatch.setattr(own, "stretch", lambda x: looked_up.append(x) or stretch(x))
+    own.encode(pa.array(["some words and some words\nand words"] * 50), 2)
+    assert sorted(looked_up) == sorted(["some", " words", " and", " some", "\n", "and"])
+
+
 def test_toxicity_is_learned_for_held_out_rows(spark):
     # Made-up texts; "grumble" stands for an insult.
     texts = [(k, " ".join(f"w{(k * 13 + j * 7) % 300}" for j in range(30)) + (" grumble you" if k % 4 == 0 else ""), "en" if k % 3 else None) for k in range(800)]
