@@ -315,6 +315,45 @@ def test_language_model_beats_word_shares(spark):
     assert found[0].train_tokens == total and found[0].base_score == pytest.approx(expected) and found[999].n_tokens == 1
 
 
+def test_tokens_take_one_pass_over_the_bytes(monkeypatch):
+    hashes, calls = text_arrays.Texts.hashes, []
+    monkeypatch.setattr(text_arrays.Texts, "hashes", lambda *given, **more: calls.append(1) or hashes(*given, **more))
+    word, shape, first = maxent_lm.tokens(pa.array(["One more thing", None, "one THING"]))
+    assert len(calls) == 1 and first.tolist() == [0, 4, 5, 8]
+    assert word[0] == word[5] and word[2] == word[6] and word[3] == word[4] == word[7] == maxent_lm.END and shape[2] == shape[6]
+
+
+def test_runs_add_up_as_numpy_adds_them():
+    draw = np.random.default_rng(4)
+    values = draw.normal(size=(300, 5)).astype(np.float32)
+    for most in (1, 2, 8, 9, 400):
+        opens = np.append(0, np.cumsum(draw.integers(1, most + 1, 60)))
+        rows = draw.integers(0, 300, opens[-1] + 1)
+        assert np.array_equal(maxent_lm.sum_runs(values, rows, opens), np.add.reduceat(values[rows], opens, axis=0))
+
+
+def test_each_feature_moves_by_the_sum_of_its_errors():
+    draw = np.random.default_rng(5)
+    for tokens in (1, 5000):
+        last = np.minimum(draw.zipf(1.3, tokens), maxent_lm.CONTEXTS) - 1
+        rows, classes = maxent_lm.Model.features(last, np.array([0, tokens])), draw.integers(0, maxent_lm.CLASSES, tokens)
+        weights = draw.normal(size=(3 * maxent_lm.CONTEXTS + maxent_lm.PAIRS + 1, maxent_lm.CLASSES)).astype(np.float32)
+        weights[-1, 0] = 100 * (tokens > 1)  # its power doesn't fit in 32 bits
+        expected, squares = weights.astype(float), np.ones(weights.shape)
+        for at in range(0, tokens, maxent_lm.BATCH):
+            own = np.vstack([rows[:, at : at + maxent_lm.BATCH], np.full(len(classes[at : at + maxent_lm.BATCH]), len(weights) - 1)])
+            power = expected[own].sum(0)
+            power = np.exp(power - power.max(1, keepdims=True))
+            error = power / power.sum(1, keepdims=True) - np.eye(maxent_lm.CLASSES)[classes[at : at + maxent_lm.BATCH]]
+            step = np.zeros(weights.shape)
+            for row in own:
+                np.add.at(step, row, error)
+            squares += step**2
+            expected -= maxent_lm.RATE * step / np.sqrt(squares)
+        maxent_lm.follow_gradient(weights, np.ones_like(weights), rows, classes)
+        assert np.abs(weights - expected).max() < 1e-3
+
+
 def test_revisits(spark):
     h = lambda **x: {k.replace("_", "-"): v for k, v in x.items()}
     rows = [
