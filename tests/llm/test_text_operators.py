@@ -144,6 +144,21 @@ def test_records_come_back_in_order(spark, documents, byte_tokenizer, tmp_path):
         record_files.unframe(record_files.frame(b"abc")[:-1] + b"x")
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_closing_punctuation_makes_no_new_words(byte_tokenizer, name):
+    path = os.path.join(os.path.dirname(byte_tokenizer), name)
+    own, tokenizer = token_encoding.Encoder(path), Tokenizer.from_file(path)
+    # Made-up texts with marks in every place where they could belong to the word before them.
+    texts = ["word word, word. word! word;", "word?", None, "", "don't, they'll. dogs' 's, a' b", "<|endoftext|>, x<|endoftext|> y|", "İ, aİ. é, é. ß! x², 5, 5a.",
+             "a.\nb,\nc ,\n. d\t, e", "so... what?! (this) $$$ ab$$$ a_ _b_ a-b- \u4e2d\u6587, \u2026, e\u0301, x\u0301.", ",", "a,", ". a"]
+    ids, first = own.encode(pa.array(texts), 2)
+    for k, text in enumerate(texts):
+        assert ids[first[k] : first[k + 1]].tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+    fresh = token_encoding.Encoder(path)
+    fresh.encode(pa.array(["x word word, word. word! word"]), 2)
+    assert set(fresh.stretches) == {"x", " word", ",", ".", "!"}
+
+
 def test_packing_places_every_id_once(documents, byte_tokenizer):
     tokenizer, pieces, sequences = Tokenizer.from_file(byte_tokenizer), defaultdict(list), defaultdict(list)
     for r in retrieval_packing.pack_documents(documents, byte_tokenizer, end_id=1, window=64).collect():
