@@ -159,6 +159,26 @@ def test_closing_punctuation_makes_no_new_words(byte_tokenizer, name):
     assert set(fresh.stretches) == {"x", " word", ",", ".", "!"}
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_merged_in_one_call(byte_tokenizer, name, monkeypatch):
+    own = token_encoding.Encoder(os.path.join(os.path.dirname(byte_tokenizer), name))
+    words = ["".join(chr(97 + k * j % 26) for j in range(1, 9)) for k in range(1, 26)]
+    text, calls, merged = " ".join([*words, "\u00fcber", "na\u00efve", "\u5929"]), [], own.merged
+    monkeypatch.setattr(own, "merged", lambda pieces: calls.append(len(pieces)) or merged(pieces))
+    monkeypatch.setattr(own, "merge", lambda piece: pytest.fail(f"{piece} was merged alone"))
+    for _ in range(2):
+        assert own.encode(pa.array([text]), 2)[0].tolist() == [*own.tokenizer.encode(text, add_special_tokens=False).ids, 2]
+    assert calls == [len(set(text.split()))]
+
+
+def test_words_with_one_place_or_equal_ends_are_told_apart(byte_tokenizer, monkeypatch):
+    monkeypatch.setattr(token_encoding, "PLACE_BITS", 1)
+    own = token_encoding.Encoder(byte_tokenizer)
+    for middle in ("one", "two", "one", "six"):
+        text = f"beginning{middle}endingword a bc beginning{middle[::-1]}endingword, a {middle}"
+        assert own.encode(pa.array([text, None]), 2)[0].tolist() == [*own.tokenizer.encode(text, add_special_tokens=False).ids, 2, 2]
+
+
 def test_packing_places_every_id_once(documents, byte_tokenizer):
     tokenizer, pieces, sequences = Tokenizer.from_file(byte_tokenizer), defaultdict(list), defaultdict(list)
     for r in retrieval_packing.pack_documents(documents, byte_tokenizer, end_id=1, window=64).collect():
